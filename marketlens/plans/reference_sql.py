@@ -1,0 +1,265 @@
+"""DuckDB statements that restate what the plan functions compute.
+
+They serve as an independent check of the Spark jobs: each statement runs
+over the landed tables registered as views under their own names
+(``quote_messages``, ``markets``, ``listings``, ``tick_history``,
+``indicator_responses``, ``countries``, ``indicator_codes``) and returns the
+same rows as the job of the same name. The statements are written from the
+meaning of each job, not from the Spark plans, and use DuckDB's JSON
+functions instead of schema-driven parsing.
+"""
+
+# Ticks of the landed quote topic: one row per usable result element.
+TICKS_CTE = """
+rec AS (
+    SELECT msg_id, any_value(value) AS raw FROM quote_messages GROUP BY msg_id
+),
+valid AS (
+    SELECT msg_id, CASE WHEN json_valid(raw) THEN raw END AS value FROM rec
+),
+env AS (
+    SELECT msg_id,
+           CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.quoteResponse') = 'OBJECT'
+                THEN json_extract(value, '$.quoteResponse') END AS qr
+    FROM valid
+),
+arr AS (
+    SELECT msg_id,
+           CASE WHEN json_type(qr, '$.result') = 'ARRAY' THEN json_extract(qr, '$.result') END AS result
+    FROM env
+),
+idx AS (
+    SELECT msg_id, result, unnest(range(json_array_length(result)::BIGINT)) AS i
+    FROM arr WHERE result IS NOT NULL
+),
+elems AS (
+    SELECT msg_id, i::INTEGER AS pos, json_extract(result, '$[' || i || ']') AS q FROM idx
+),
+fields AS (
+    SELECT msg_id, pos,
+           json_extract_string(q, '$.symbol') AS symbol,
+           CASE WHEN json_type(q, '$.regularMarketPrice') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(q, '$.regularMarketPrice') AS DOUBLE) END AS raw_price,
+           CASE WHEN json_type(q, '$.regularMarketTime') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(q, '$.regularMarketTime') AS BIGINT) END AS raw_epoch,
+           CASE WHEN json_type(q, '$.regularMarketChangePercent') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(q, '$.regularMarketChangePercent') AS DOUBLE) END AS percent_change,
+           json_extract_string(q, '$.exchangeTimezoneName') AS zone
+    FROM elems
+),
+all_elements AS (
+    SELECT msg_id, pos, symbol,
+           CASE WHEN isfinite(raw_price) THEN raw_price END AS price,
+           CASE WHEN raw_epoch BETWEEN -62135596800 AND 253402300799 THEN raw_epoch END AS epoch,
+           percent_change, zone
+    FROM fields
+),
+ticks AS (
+    SELECT msg_id, pos, symbol, price, epoch, to_timestamp(epoch) AS ts, percent_change, zone
+    FROM all_elements WHERE symbol IS NOT NULL AND epoch IS NOT NULL
+)
+"""
+
+QUOTE_TICKS_SQL = "WITH " + TICKS_CTE + """
+SELECT msg_id, pos, symbol, price, ts AS "timestamp", ts AS timestamp_utc, percent_change, zone
+FROM ticks
+"""
+
+REJECTED_QUOTES_SQL = """
+WITH rec AS (
+    SELECT msg_id, any_value(value) AS raw FROM quote_messages GROUP BY msg_id
+),
+valid AS (
+    SELECT msg_id, CASE WHEN json_valid(raw) THEN raw END AS value FROM rec
+),
+env AS (
+    SELECT msg_id,
+           coalesce(json_type(value) = 'OBJECT', false) AS is_object,
+           CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.quoteResponse') = 'OBJECT'
+                THEN json_extract(value, '$.quoteResponse') END AS qr
+    FROM valid
+),
+arr AS (
+    SELECT msg_id, is_object, qr,
+           CASE WHEN json_type(qr, '$.result') = 'ARRAY' THEN json_extract(qr, '$.result') END AS result,
+           CASE WHEN json_type(qr, '$.error') NOT IN ('NULL') THEN json_extract_string(qr, '$.error') END AS error
+    FROM env
+),
+records AS (
+    SELECT msg_id, -1 AS pos,
+           CASE WHEN NOT is_object THEN 'unparsable'
+                WHEN qr IS NULL THEN 'no_envelope'
+                ELSE 'no_quotes' END AS reason,
+           error
+    FROM arr
+    WHERE result IS NULL OR json_array_length(result) = 0
+),
+idx AS (
+    SELECT msg_id, result, error, unnest(range(json_array_length(result)::BIGINT)) AS i
+    FROM arr WHERE result IS NOT NULL
+),
+elems AS (
+    SELECT msg_id, i::INTEGER AS pos, error, json_extract(result, '$[' || i || ']') AS q FROM idx
+),
+element_rows AS (
+    SELECT msg_id, pos,
+           CASE WHEN json_extract_string(q, '$.symbol') IS NULL THEN 'no_symbol'
+                WHEN json_type(q, '$.regularMarketTime') NOT IN ('BIGINT', 'UBIGINT')
+                     OR json_type(q, '$.regularMarketTime') IS NULL
+                     OR TRY_CAST(json_extract(q, '$.regularMarketTime') AS BIGINT) IS NULL
+                THEN 'no_time' END AS reason,
+           error
+    FROM elems
+)
+SELECT msg_id, pos, reason, error FROM records
+UNION ALL
+SELECT msg_id, pos, reason, error FROM element_rows WHERE reason IS NOT NULL
+"""
+
+# Windows of 300 s sliding by 60 s: five per tick, aligned to the epoch.
+WINDOWS_CTE = """
+windows AS (
+    SELECT t.*, (floor(epoch / 60)::BIGINT - k) * 60 AS ws
+    FROM ticks t, range(5) r(k)
+),
+stats AS (
+    SELECT symbol, ws, avg(price) AS avg_price, stddev_samp(price) AS stddev_price
+    FROM windows GROUP BY symbol, ws
+)
+"""
+
+SLIDING_PRICE_STATS_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + """
+SELECT symbol, to_timestamp(ws) AS window_start, to_timestamp(ws + 300) AS window_end,
+       avg_price, stddev_price
+FROM stats
+"""
+
+TICK_DEDUP_SQL = "WITH " + TICKS_CTE + """
+SELECT symbol, ts AS "timestamp",
+       arg_max(msg_id, (msg_id, pos)) AS msg_id,
+       arg_max(pos, (msg_id, pos)) AS pos,
+       arg_max(price, (msg_id, pos)) AS price,
+       arg_max(ts, (msg_id, pos)) AS timestamp_utc,
+       arg_max(percent_change, (msg_id, pos)) AS percent_change
+FROM ticks GROUP BY symbol, ts
+"""
+
+_WINNERS_CTE = """
+winners AS (
+    SELECT symbol, epoch,
+           arg_max(price, (msg_id, pos)) AS price,
+           arg_max(percent_change, (msg_id, pos)) AS percent_change
+    FROM ticks GROUP BY symbol, epoch
+)
+"""
+
+QUOTE_ANOMALIES_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + """
+SELECT w.symbol, w.price, to_timestamp(w.epoch) AS "timestamp", to_timestamp(w.epoch) AS timestamp_utc,
+       w.percent_change,
+       coalesce(abs(CASE WHEN s.stddev_price <> 0 THEN (w.price - s.avg_price) / s.stddev_price END) >= 3,
+                false) AS is_anomaly
+FROM winners w
+JOIN stats s ON s.symbol = w.symbol AND s.ws = floor(w.epoch / 60)::BIGINT * 60
+"""
+
+QUOTE_ANOMALIES_ANY_VERDICT_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + """
+SELECT w.symbol, w.price, to_timestamp(w.epoch) AS "timestamp", to_timestamp(w.epoch) AS timestamp_utc,
+       w.percent_change,
+       coalesce(bool_or(abs(CASE WHEN s.stddev_price <> 0
+                                 THEN (w.price - s.avg_price) / s.stddev_price END) >= 3), false)
+           AS is_anomaly
+FROM winners w, range(5) r(k)
+JOIN stats s ON s.symbol = w.symbol AND s.ws = (floor(w.epoch / 60)::BIGINT - k) * 60
+GROUP BY w.symbol, w.epoch, w.price, w.percent_change
+"""
+
+INDICATOR_ETL_SQL = """
+WITH valid AS (
+    SELECT request_id, country, indicator_code, status,
+           CASE WHEN json_valid(body) THEN body END AS body
+    FROM indicator_responses
+),
+accepted AS (
+    SELECT request_id, country, indicator_code, json_extract(body, '$[1]') AS obs
+    FROM valid
+    WHERE status = 200 AND json_type(body) = 'ARRAY'
+          AND json_array_length(body) > 1 AND json_type(body, '$[1]') = 'ARRAY'
+),
+idx AS (
+    SELECT *, unnest(range(json_array_length(obs)::BIGINT)) AS i FROM accepted
+),
+rows AS (
+    SELECT json_extract_string(obs, '$[' || i || '].date') AS date,
+           CASE WHEN json_type(obs, '$[' || i || '].value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(obs, '$[' || i || '].value') AS DOUBLE) END AS value,
+           country,
+           CASE WHEN strpos(indicator_code, '.') > 0 THEN split_part(indicator_code, '.', 2) END AS indicator
+    FROM idx
+)
+SELECT date, value, country, indicator FROM rows WHERE value IS NOT NULL AND NOT isnan(value)
+"""
+
+INDICATOR_COVERAGE_SQL = """
+WITH valid AS (
+    SELECT country, indicator_code, status, CASE WHEN json_valid(body) THEN body END AS body
+    FROM indicator_responses
+),
+checked AS (
+    SELECT country, indicator_code,
+           coalesce(status = 200 AND json_type(body) = 'ARRAY'
+                    AND json_array_length(body) > 1 AND json_type(body, '$[1]') = 'ARRAY', false)
+               AS accepted
+    FROM valid
+),
+counts AS (
+    SELECT country, indicator_code, count(*) AS responses, count(*) FILTER (WHERE accepted) AS accepted
+    FROM checked GROUP BY ALL
+)
+SELECT c.country_code AS country, i.indicator_code,
+       coalesce(n.responses, 0) AS responses, coalesce(n.accepted, 0) AS accepted,
+       CASE WHEN coalesce(n.accepted, 0) > 0 THEN 'ok'
+            WHEN coalesce(n.responses, 0) > 0 THEN 'failed' ELSE 'missing' END AS outcome
+FROM countries c CROSS JOIN indicator_codes i
+LEFT JOIN counts n ON n.country = c.country_code AND n.indicator_code = i.indicator_code
+"""
+
+MARKET_SYMBOLS_SQL = """
+WITH idx AS (
+    SELECT symbol, min(name) AS market
+    FROM (SELECT name, unnest(indices) AS symbol FROM markets) WHERE symbol IS NOT NULL
+    GROUP BY symbol
+),
+lst AS (
+    SELECT l.symbol, l.market FROM listings l JOIN markets m ON m.name = l.market
+    WHERE l.symbol IS NOT NULL AND l.symbol NOT IN (SELECT symbol FROM idx)
+),
+syms AS (SELECT * FROM idx UNION ALL SELECT * FROM lst)
+SELECT s.symbol, s.market, m.timezone, m.start_hour, m.end_hour
+FROM syms s JOIN markets m ON m.name = s.market
+"""
+
+MARKET_SESSION_FILTER_SQL = "WITH " + TICKS_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+local AS (
+    SELECT t.msg_id, t.pos, t.symbol, c.market, t.ts, c.start_hour, c.end_hour,
+           timezone(c.timezone, t.ts) AS local_time
+    FROM ticks t JOIN cal c ON c.symbol = t.symbol
+)
+SELECT msg_id, pos, symbol, market, ts AS "timestamp", local_time
+FROM local
+WHERE start_hour <= end_hour
+  AND hour(local_time) * 3600 + minute(local_time) * 60 + second(local_time)
+      BETWEEN start_hour * 3600 AND end_hour * 3600
+"""
+
+ALL = {
+    "quote_ticks": QUOTE_TICKS_SQL,
+    "rejected_quotes": REJECTED_QUOTES_SQL,
+    "sliding_price_stats": SLIDING_PRICE_STATS_SQL,
+    "tick_dedup": TICK_DEDUP_SQL,
+    "quote_anomalies": QUOTE_ANOMALIES_SQL,
+    "quote_anomalies_any_verdict": QUOTE_ANOMALIES_ANY_VERDICT_SQL,
+    "indicator_etl": INDICATOR_ETL_SQL,
+    "indicator_coverage": INDICATOR_COVERAGE_SQL,
+    "market_symbols": MARKET_SYMBOLS_SQL,
+    "market_session_filter": MARKET_SESSION_FILTER_SQL,
+}
