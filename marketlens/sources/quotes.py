@@ -44,10 +44,15 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     value, text that is not JSON, and objects without a quoteResponse object.
     ``error`` holds the JSON text of a non-null error value.
     """
-    parsed = F.from_json(F.col("value"), ENVELOPE)
+    parsed = F.from_json(_non_blank(F.col("value")), ENVELOPE)
     return records.withColumn("envelope", F.struct(parsed["quoteResponse"].alias("quoteResponse")))
 
 
+def _non_blank(value: Column) -> Column:
+    """``value``, or NULL for empty or all-blank text (which holds no JSON value)."""
+    return F.when(F.length(F.trim(value)) > 0, value)
+
+
 def _record_reason(value: Column, quote_response: Column) -> Column:
     """Why a record holds no quote, or NULL when its result array has elements.
 
@@ -56,7 +61,7 @@ def _record_reason(value: Column, quote_response: Column) -> Column:
     records whose envelope is missing.
     """
     result = quote_response["result"]
-    is_object = F.from_json(value, "map<string,string>").isNotNull()
+    is_object = F.from_json(_non_blank(value), "map<string,string>").isNotNull()
     return (F.when(value.isNull(), F.lit(UNPARSABLE))
              .when(quote_response.isNull(),
                    F.when(is_object, F.lit(NO_ENVELOPE)).otherwise(F.lit(UNPARSABLE)))
