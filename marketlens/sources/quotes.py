@@ -7,8 +7,8 @@ the response's ``result`` array yields either a tick or a reject; each record
 without elements yields one reject, so no input disappears silently.
 
 Everything here is a narrow (per-row) projection except the removal of
-exact record copies, which is one aggregation on ``(msg_id, pos)`` with a
-map-side partial step.
+exact record copies, which is one hash aggregation with a map-side partial
+step.
 """
 
 from __future__ import annotations
@@ -32,9 +32,26 @@ NO_TIME = "no_time"          # the quote's time is NULL, fractional or not a num
 
 
 def read_quote_records(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
-    """The landed quote topic in folder ``source`` (only the needed columns)."""
+    """The landed quote topic in folder ``source`` (only the needed columns).
+
+    JSON parsing is the costliest step per record, so a topic whose scan
+    yields fewer splits than the cluster has cores (a small table landed as
+    one large row group) is first spread over the cores, hashed on msg_id.
+    Copies of a record then share a partition, and removing them later needs
+    no further shuffle. Large tables scan in many splits and are left as they
+    are: shuffling raw text would cost more than it saves.
+    """
     df = spark.read.parquet(table_path(source, "quote_messages"))
-    return df.select(*(columns or ["msg_id", "value"]))
+    df = df.select(*(columns or ["msg_id", "value"]))
+    return spread_small_input(df, "msg_id")
+
+
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
@@ -104,13 +121,14 @@ def classify_elements(records: DataFrame) -> DataFrame:
 def ticks_from_records(records: DataFrame) -> DataFrame:
     """Ticks of usable quotes, one per ``(msg_id, pos)``.
 
-    Records sharing a msg_id are exact copies, so their elements are
-    dropped once after parsing; re-sent copies carry new ids and stay.
+    Records sharing a msg_id are exact copies, so their elements are equal
+    rows and ``distinct`` removes them after parsing (a hash aggregation
+    with a map-side partial step); re-sent copies carry new ids and stay.
     """
     return (classify_elements(records)
             .where(F.col("reason").isNull())
             .select(*TICK_COLUMNS)
-            .dropDuplicates(["msg_id", "pos"]))
+            .distinct())
 
 
 def rejects_from_records(records: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def rejects_from_records(records: DataFrame) -> DataFrame:
     return (classify_elements(records)
             .where(F.col("reason").isNotNull())
             .select(*REJECT_COLUMNS)
-            .dropDuplicates(["msg_id", "pos"]))
+            .distinct())
 
 
 def exploded_quotes(records: DataFrame) -> DataFrame:
