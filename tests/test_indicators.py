@@ -94,7 +94,7 @@ def test_repeatable_load_latest_request_wins(spark):
     assert got == {("FP.CPI.TOTL.ZG", "2024"): ("CPI", 1.5, 2), ("FP.CPI.TOTL.ZG", "2023"): ("CPI", 2.0, 1),
                    ("FP.CPI.CORE.ZX", "2024"): ("CPI", 9.0, 3)}
     again = latest_observations(label_observations(df.unionByName(df).repartition(3)))
-    assert sorted(map(tuple, again.collect())) == sorted(
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(
         map(tuple, latest_observations(label_observations(df)).collect()))
 
 

@@ -108,7 +108,7 @@ def test_encode_then_parse_is_identity(spark):
     again = ticks_from_records(relabelled).selectExpr("msg_id DIV 100 AS msg_id", "symbol", "price",
                                                       "timestamp", "percent_change", "zone")
     cols = ["msg_id", "symbol", "price", "timestamp", "percent_change", "zone"]
-    assert sorted(map(tuple, ticks.select(cols).collect())) == sorted(
+    assert sorted(map(tuple, ticks.select(cols).collect()), key=repr) == sorted(
         map(tuple, again.select(cols).collect()))
     keys = {(r.msg_id, r.key) for r in messages.collect()}
     assert (1, "A") in keys and (6, "C") in keys

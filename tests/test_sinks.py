@@ -67,7 +67,7 @@ def test_reclock_and_replace_in_place(spark, scratch):
                                SCORED_TICK)
     once = reclock(df)
     assert all(r.timestamp_utc == r.timestamp for r in once.collect())
-    assert sorted(map(tuple, reclock(once).collect())) == sorted(map(tuple, once.collect()))
+    assert sorted(map(tuple, reclock(once).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     path = f"{scratch}/history"
     df.write.parquet(path)
     replace_table(reclock, path)

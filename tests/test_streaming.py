@@ -66,7 +66,7 @@ def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
     land(spark, f"{one}/landed", files)
     run_anomaly_stream(spark, f"{one}/landed", f"{one}/scored", f"{one}/ck",
                        max_files_per_trigger=1).awaitTermination()
-    want = sorted(map(tuple, read_partitioned(spark, f"{one}/scored").collect()))
+    want = sorted(map(tuple, read_partitioned(spark, f"{one}/scored").collect()), key=repr)
 
     two = f"{scratch}/two"
     next_id = 0
@@ -75,7 +75,7 @@ def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
         run_anomaly_stream(spark, f"{two}/landed", f"{two}/scored", f"{two}/ck",
                            alerts_target=f"{two}/alerts", audit_target=f"{two}/audit",
                            max_files_per_trigger=1).awaitTermination()
-    got = sorted(map(tuple, read_partitioned(spark, f"{two}/scored").collect()))
+    got = sorted(map(tuple, read_partitioned(spark, f"{two}/scored").collect()), key=repr)
     assert got == want
     # Twelve A ticks plus the Z ticks at +1 h and +2 h; the one at +3 h is still open.
     assert len(want) == 14 and sum(r[-1] for r in want) == 1
@@ -144,10 +144,10 @@ def test_tick_stream_is_exactly_once_across_restarts(spark, sf001, scratch):
     streamed = read_batch_parts(spark, f"{scratch}/ticks", cols)
     batch = ticks_from_records(records.select("msg_id", "value")).select(cols)
     assert streamed.count() == batch.count()
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     rejects = read_batch_parts(spark, f"{scratch}/rejects", ["msg_id", "pos", "reason"])
     want = rejects_from_records(records.select("msg_id", "value")).select("msg_id", "pos", "reason")
-    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, rejects.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
 def test_record_stream_counts_copies_once(spark, sf001, scratch):
