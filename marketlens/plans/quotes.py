@@ -17,6 +17,7 @@ from marketlens.functions.time import epoch_to_timestamp, exchange_time_to_utc,
 from marketlens.operators.anomalies import (ANY_WINDOW, LAST_WINDOW, score_pairs, score_ticks,
                                             tick_window_pairs)
 from marketlens.operators.dedup import tick_dedup as dedup_ticks
+from marketlens.operators.learned import DEFAULT_K, DEFAULT_MIN_SCALE, learned_anomalies
 from marketlens.operators.sessions import in_session, session_counts
 from marketlens.operators.sessions import unmapped_symbols as unmapped
 from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, tumbling_stats, window_stats
@@ -199,3 +200,16 @@ def session_quote_anomalies(spark: SparkSession, source: str, size=DEFAULT_SIZE,
     """Scoring over in-session ticks only, the feed's original end-to-end flow."""
     ticks = gated_ticks(spark, source).select(*TICK_COLUMNS)
     return score_ticks(ticks, size, slide, threshold, LAST_WINDOW)
+
+
+# Learned detection ---------------------------------------------------------
+
+def ml_price_anomaly(spark: SparkSession, source: str, k: float = DEFAULT_K,
+                     min_scale: float = DEFAULT_MIN_SCALE) -> DataFrame:
+    """Scored ticks flagged by a per-symbol model learned from the load's own ticks.
+
+    One row per (symbol, timestamp) with the winning tick's values, its log
+    deviation from the rest of its verdict window, the robust score and the
+    flag.
+    """
+    return learned_anomalies(quote_ticks(spark, source), k=k, min_scale=min_scale)
