@@ -17,7 +17,8 @@ from marketlens.functions.time import epoch_to_timestamp, exchange_time_to_utc,
 from marketlens.operators.anomalies import (ANY_WINDOW, LAST_WINDOW, score_pairs, score_ticks,
                                             tick_window_pairs)
 from marketlens.operators.dedup import tick_dedup as dedup_ticks
-from marketlens.operators.learned import DEFAULT_K, DEFAULT_MIN_SCALE, learned_anomalies
+from marketlens.operators.learned import (DEFAULT_K, DEFAULT_MIN_SCALE, deviation_features,
+                                          fit_price_model, learned_anomalies)
 from marketlens.operators.sessions import in_session, session_counts
 from marketlens.operators.sessions import unmapped_symbols as unmapped
 from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, tumbling_stats, window_stats
@@ -213,3 +214,13 @@ def ml_price_anomaly(spark: SparkSession, source: str, k: float = DEFAULT_K,
     flag.
     """
     return learned_anomalies(quote_ticks(spark, source), k=k, min_scale=min_scale)
+
+
+def exchange_local_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Ticks the exchange-local clock leaves out: NULL or unknown zone, with the reason."""
+    return zone_rejects(quote_ticks(spark, source))
+
+
+def price_model(spark: SparkSession, source: str) -> DataFrame:
+    """The learned per-symbol deviation model: symbol, center, scale, training_ticks."""
+    return fit_price_model(deviation_features(quote_ticks(spark, source)))
