@@ -136,24 +136,24 @@ FROM stats
 
 TICK_DEDUP_SQL = "WITH " + TICKS_CTE + """
 SELECT symbol, ts AS "timestamp",
-       arg_max(msg_id, (msg_id, pos)) AS msg_id,
-       arg_max(pos, (msg_id, pos)) AS pos,
-       arg_max(price, (msg_id, pos)) AS price,
-       arg_max(ts, (msg_id, pos)) AS timestamp_utc,
-       arg_max(percent_change, (msg_id, pos)) AS percent_change
+       arg_max_null(msg_id, (msg_id, pos)) AS msg_id,
+       arg_max_null(pos, (msg_id, pos)) AS pos,
+       arg_max_null(price, (msg_id, pos)) AS price,
+       arg_max_null(ts, (msg_id, pos)) AS timestamp_utc,
+       arg_max_null(percent_change, (msg_id, pos)) AS percent_change
 FROM ticks GROUP BY symbol, ts
 """
 
 _WINNERS_CTE = """
 winners AS (
     SELECT symbol, epoch,
-           arg_max(price, (msg_id, pos)) AS price,
-           arg_max(percent_change, (msg_id, pos)) AS percent_change
+           arg_max_null(price, (msg_id, pos)) AS price,
+           arg_max_null(percent_change, (msg_id, pos)) AS percent_change
     FROM ticks GROUP BY symbol, epoch
 )
 """
 
-QUOTE_ANOMALIES_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + """
+_SCORED_SELECT = """
 SELECT w.symbol, w.price, to_timestamp(w.epoch) AS "timestamp", to_timestamp(w.epoch) AS timestamp_utc,
        w.percent_change,
        coalesce(abs(CASE WHEN s.stddev_price <> 0 THEN (w.price - s.avg_price) / s.stddev_price END) >= 3,
@@ -162,6 +162,11 @@ FROM winners w
 JOIN stats s ON s.symbol = w.symbol AND s.ws = floor(w.epoch / 60)::BIGINT * 60
 """
 
+# Scored rows (last-window verdict) as a CTE named ``scored``.
+SCORED_CTE = TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + ", scored AS (" + _SCORED_SELECT + ")"
+
+QUOTE_ANOMALIES_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + _SCORED_SELECT
+
 QUOTE_ANOMALIES_ANY_VERDICT_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + """
 SELECT w.symbol, w.price, to_timestamp(w.epoch) AS "timestamp", to_timestamp(w.epoch) AS timestamp_utc,
        w.percent_change,
@@ -251,6 +256,160 @@ WHERE start_hour <= end_hour
       BETWEEN start_hour * 3600 AND end_hour * 3600
 """
 
+TICK_PROJECT_SQL = "WITH " + TICKS_CTE + """
+SELECT msg_id, pos, symbol, price, to_timestamp(epoch) AS "timestamp", to_timestamp(epoch) AS timestamp_utc,
+       percent_change
+FROM all_elements
+"""
+
+EPOCH_TO_TIMESTAMP_SQL = "WITH " + TICKS_CTE + """
+SELECT msg_id, pos, raw_epoch AS epoch_seconds,
+       CASE WHEN raw_epoch BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(raw_epoch) END
+           AS "timestamp"
+FROM fields
+"""
+
+TUMBLING_PRICE_STATS_SQL = "WITH " + TICKS_CTE + """
+SELECT symbol, to_timestamp(floor(epoch / 300)::BIGINT * 300) AS window_start,
+       to_timestamp(floor(epoch / 300)::BIGINT * 300 + 300) AS window_end,
+       avg(price) AS avg_price, stddev_samp(price) AS stddev_price, count(*) AS ticks
+FROM ticks GROUP BY symbol, floor(epoch / 300)::BIGINT
+"""
+
+TICK_WINDOW_JOIN_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + """
+SELECT w.msg_id, w.pos, w.symbol, w.price, to_timestamp(w.epoch) AS timestamp_utc,
+       to_timestamp(w.ws) AS window_start, to_timestamp(w.ws + 300) AS window_end,
+       s.avg_price, s.stddev_price
+FROM windows w JOIN stats s ON s.symbol = w.symbol AND s.ws = w.ws
+"""
+
+KEYED_UPSERT_SQL = "WITH " + SCORED_CTE + """
+SELECT symbol, price, "timestamp", timestamp_utc, percent_change, is_anomaly FROM scored
+UNION ALL
+SELECT DISTINCT h.symbol, h.price, h."timestamp", h.timestamp_utc, h.percent_change, h.is_anomaly
+FROM tick_history h
+WHERE NOT EXISTS (SELECT 1 FROM scored s WHERE s.symbol = h.symbol AND s."timestamp" = h."timestamp")
+"""
+
+LATEST_PRICE_PER_SYMBOL_SQL = "WITH merged AS (" + KEYED_UPSERT_SQL + """)
+SELECT symbol, max("timestamp") AS "timestamp", arg_max_null(price, "timestamp") AS price,
+       arg_max_null(percent_change, "timestamp") AS percent_change,
+       arg_max_null(is_anomaly, "timestamp") AS is_anomaly
+FROM merged GROUP BY symbol
+"""
+
+DAILY_ANOMALY_SUMMARY_SQL = "WITH " + SCORED_CTE + """
+SELECT symbol, ("timestamp" AT TIME ZONE 'UTC')::DATE AS day, count(*) AS ticks,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies
+FROM scored GROUP BY ALL
+"""
+
+TICK_HISTORY_RECLOCK_SQL = """
+SELECT symbol, price, "timestamp", "timestamp" AS timestamp_utc, percent_change, is_anomaly
+FROM tick_history
+"""
+
+# Watermark each record sees when every record is its own micro-batch.
+STREAM_LATE_DATA_SQL = "WITH " + TICKS_CTE + """,
+record_max AS (SELECT msg_id, max(epoch) AS m FROM ticks GROUP BY msg_id),
+marks AS (
+    SELECT msg_id, max(m) OVER (ORDER BY msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS wm
+    FROM record_max
+),
+lost AS (
+    SELECT t.msg_id, t.pos, t.symbol, t.epoch, k.wm, count(*) AS dropped
+    FROM ticks t JOIN marks k USING (msg_id), range(5) r(i)
+    WHERE k.wm IS NOT NULL AND (floor(t.epoch / 60)::BIGINT - i) * 60 + 300 <= k.wm
+    GROUP BY ALL
+)
+SELECT msg_id, pos, symbol, to_timestamp(epoch) AS timestamp_utc, to_timestamp(wm) AS watermark,
+       dropped::INTEGER AS dropped_windows
+FROM lost
+"""
+
+UNMAPPED_SYMBOLS_SQL = "WITH " + TICKS_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """)
+SELECT symbol, count(*) AS ticks, min(ts) AS first_seen, max(ts) AS last_seen
+FROM ticks t WHERE NOT EXISTS (SELECT 1 FROM cal c WHERE c.symbol = t.symbol)
+GROUP BY symbol
+"""
+
+MARKET_SESSION_COUNTS_SQL = "WITH " + TICKS_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+local AS (
+    SELECT c.market, c.start_hour, c.end_hour, timezone(c.timezone, t.ts) AS local_time
+    FROM ticks t JOIN cal c ON c.symbol = t.symbol
+)
+SELECT market, local_time::DATE AS local_date, count(*) AS ticks,
+       count(*) FILTER (WHERE start_hour <= end_hour
+                        AND hour(local_time) * 3600 + minute(local_time) * 60 + second(local_time)
+                            BETWEEN start_hour * 3600 AND end_hour * 3600) AS in_session
+FROM local GROUP BY ALL
+"""
+
+# Observations of accepted indicator responses, one row per array element.
+OBSERVATIONS_CTE = """
+valid AS (
+    SELECT request_id, country, indicator_code, requested_at, status,
+           CASE WHEN json_valid(body) THEN body END AS body
+    FROM indicator_responses
+),
+checked AS (
+    SELECT *, coalesce(status = 200 AND json_type(body) = 'ARRAY' AND json_array_length(body) > 1
+                       AND json_type(body, '$[1]') = 'ARRAY', false) AS accepted
+    FROM valid
+),
+idx AS (
+    SELECT request_id, country, indicator_code, requested_at, json_extract(body, '$[1]') AS obs,
+           unnest(range(json_array_length(json_extract(body, '$[1]'))::BIGINT)) AS i
+    FROM checked WHERE accepted
+),
+observations AS (
+    SELECT request_id, i::INTEGER AS obs_pos, country, indicator_code, requested_at,
+           json_extract_string(obs, '$[' || i || '].date') AS date,
+           CASE WHEN json_type(obs, '$[' || i || '].value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(obs, '$[' || i || '].value') AS DOUBLE) END AS value,
+           json_extract_string(obs, '$[' || i || '].country.id') AS obs_country,
+           CASE WHEN strpos(indicator_code, '.') > 0 THEN split_part(indicator_code, '.', 2) END AS indicator
+    FROM idx
+)
+"""
+
+INDICATOR_RESPONSE_CHECK_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT request_id, country, indicator_code, accepted FROM checked
+"""
+
+INDICATOR_PARSE_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT request_id, obs_pos, date, value, obs_country FROM observations
+"""
+
+INDICATOR_LABEL_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT request_id, obs_pos, date, value, country, indicator_code, indicator FROM observations
+"""
+
+INDICATOR_CLEAN_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT request_id, obs_pos, date, value, country, indicator FROM observations
+WHERE value IS NOT NULL AND NOT isnan(value)
+"""
+
+INDICATOR_UNION_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT date, value, country, indicator FROM observations
+"""
+
+INDICATOR_REPEATABLE_LOAD_SQL = "WITH " + OBSERVATIONS_CTE + """
+SELECT country, indicator_code, date,
+       arg_max_null(indicator, (requested_at, request_id, obs_pos)) AS indicator,
+       arg_max_null(value, (requested_at, request_id, obs_pos)) AS value,
+       arg_max_null(request_id, (requested_at, request_id, obs_pos)) AS request_id
+FROM observations WHERE value IS NOT NULL AND NOT isnan(value)
+GROUP BY country, indicator_code, date
+"""
+
+INDICATOR_SHORT_NAME_SQL = """
+SELECT indicator_code,
+       CASE WHEN strpos(indicator_code, '.') > 0 THEN split_part(indicator_code, '.', 2) END AS short_name
+FROM (SELECT indicator_code FROM indicator_codes UNION SELECT indicator_code FROM indicator_responses)
+WHERE indicator_code IS NOT NULL
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -262,4 +421,22 @@ ALL = {
     "indicator_coverage": INDICATOR_COVERAGE_SQL,
     "market_symbols": MARKET_SYMBOLS_SQL,
     "market_session_filter": MARKET_SESSION_FILTER_SQL,
+    "tick_project": TICK_PROJECT_SQL,
+    "epoch_to_timestamp": EPOCH_TO_TIMESTAMP_SQL,
+    "tumbling_price_stats": TUMBLING_PRICE_STATS_SQL,
+    "tick_window_join": TICK_WINDOW_JOIN_SQL,
+    "keyed_upsert": KEYED_UPSERT_SQL,
+    "latest_price_per_symbol": LATEST_PRICE_PER_SYMBOL_SQL,
+    "daily_anomaly_summary": DAILY_ANOMALY_SUMMARY_SQL,
+    "tick_history_reclock": TICK_HISTORY_RECLOCK_SQL,
+    "stream_late_data": STREAM_LATE_DATA_SQL,
+    "unmapped_symbols": UNMAPPED_SYMBOLS_SQL,
+    "market_session_counts": MARKET_SESSION_COUNTS_SQL,
+    "indicator_response_check": INDICATOR_RESPONSE_CHECK_SQL,
+    "indicator_parse": INDICATOR_PARSE_SQL,
+    "indicator_label": INDICATOR_LABEL_SQL,
+    "indicator_clean": INDICATOR_CLEAN_SQL,
+    "indicator_union": INDICATOR_UNION_SQL,
+    "indicator_repeatable_load": INDICATOR_REPEATABLE_LOAD_SQL,
+    "indicator_short_name": INDICATOR_SHORT_NAME_SQL,
 }
