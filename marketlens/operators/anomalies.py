@@ -36,17 +36,30 @@ PAIR_COLUMNS = ["msg_id", "pos", "symbol", "price", "timestamp_utc", "window_sta
 
 
 def tick_window_pairs(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
-                      stats: DataFrame | None = None) -> DataFrame:
+                      stats: DataFrame | None = None, salt_buckets: int = 1) -> DataFrame:
     """Each tick with the statistics of every window of its symbol that holds it.
 
     Ticks are expanded to their windows and equi-joined on
     ``(symbol, window_start)``, which is linear in ticks; every tick gets
     ``ceil(size / slide)`` rows when size is a multiple of slide.
+
+    Every tick of a window is output, so a window flooded with re-sent
+    copies is one hot join key. With ``salt_buckets`` > 1 the ticks are
+    spread over that many salts (a hash of msg_id and pos) and each window's
+    statistics row is replicated once per salt, so a hot window is split
+    over as many tasks at the price of ``salt_buckets`` copies of the (much
+    smaller) statistics.
     """
     stats = stats if stats is not None else window_stats(ticks, size, slide)
     expanded = assign_windows(ticks.select("msg_id", "pos", "symbol", "price", "timestamp_utc"),
                               size, slide)
-    return expanded.join(stats, ["symbol", "window_start"], "inner").select(*PAIR_COLUMNS)
+    keys = ["symbol", "window_start"]
+    if salt_buckets > 1:
+        n = int(salt_buckets)
+        expanded = expanded.withColumn("salt", F.pmod(F.xxhash64("msg_id", "pos"), F.lit(n)))
+        stats = stats.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+        keys = keys + ["salt"]
+    return expanded.join(stats, keys, "inner").select(*PAIR_COLUMNS)
 
 
 def score_pairs(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

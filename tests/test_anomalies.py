@@ -69,6 +69,13 @@ def test_single_tick_flat_window_and_missing_prices(spark):
     assert stats[("N", at(T0))].avg_price == 2.0
 
 
+def test_salted_pairs_equal_unsalted(spark):
+    ticks = spike(spark)
+    plain = sorted(map(tuple, tick_window_pairs(ticks).collect()), key=repr)
+    salted = sorted(map(tuple, tick_window_pairs(ticks, salt_buckets=4).collect()), key=repr)
+    assert plain == salted and len(plain) == 60
+
+
 def test_tick_at_window_end_is_outside(spark):
     ticks = ticks_df(spark, [(1, "A", 1.0, T0 - T0 % 60 + 300)])
     starts = {r.window_start for r in tick_window_pairs(ticks).collect()}
