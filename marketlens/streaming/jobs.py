@@ -58,10 +58,30 @@ def _await(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+# With several stateful operators allowed, Spark filters late rows by the
+# previous micro-batch's watermark. The windowed jobs have one stateful
+# operator and drop a tick-window pair exactly when its window ended by the
+# current watermark, so they start with this setting off.
+_ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def _start(writer, checkpoint: str, trigger: dict | None,
+           current_watermark: bool = False) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if not current_watermark:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_ALLOW_MULTIPLE, None)
+    spark.conf.set(_ALLOW_MULTIPLE, "false")
+    try:
+        # The query keeps a copy of the session settings taken at start.
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_ALLOW_MULTIPLE)
+        else:
+            spark.conf.set(_ALLOW_MULTIPLE, previous)
 
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
@@ -199,7 +219,8 @@ def run_window_stats_stream(spark: SparkSession, records_path: str, target: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_part(closed_window_stats(batch), target, batch_id)
 
-    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
+                  current_watermark=True)
 
 
 def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
@@ -217,7 +238,8 @@ def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, c
             "is_anomaly")
         write_batch_part(pairs, target, batch_id)
 
-    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
+                  current_watermark=True)
 
 
 def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
@@ -249,7 +271,8 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
         finally:
             rows.unpersist()
 
-    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger)
+    return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
+                  current_watermark=True)
 
 
 def run_scored_upsert_stream(spark: SparkSession, scored_path: str, target: str, checkpoint: str,

@@ -95,7 +95,7 @@ def test_repeatable_load_latest_request_wins(spark):
                    ("FP.CPI.CORE.ZX", "2024"): ("CPI", 9.0, 3)}
     again = latest_observations(label_observations(df.unionByName(df).repartition(3)))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(
-        map(tuple, latest_observations(label_observations(df)).collect()))
+        map(tuple, latest_observations(label_observations(df)).collect()), key=repr)
 
 
 def test_short_names(spark):

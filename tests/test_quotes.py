@@ -109,7 +109,7 @@ def test_encode_then_parse_is_identity(spark):
                                                       "timestamp", "percent_change", "zone")
     cols = ["msg_id", "symbol", "price", "timestamp", "percent_change", "zone"]
     assert sorted(map(tuple, ticks.select(cols).collect()), key=repr) == sorted(
-        map(tuple, again.select(cols).collect()))
+        map(tuple, again.select(cols).collect()), key=repr)
     keys = {(r.msg_id, r.key) for r in messages.collect()}
     assert (1, "A") in keys and (6, "C") in keys
 

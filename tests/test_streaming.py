@@ -168,3 +168,36 @@ def test_late_report_matches_one_record_per_batch(spark, scratch):
     query.awaitTermination()
     late_batch = [d["batch_id"] for d in dropped_by_watermark(query) if d["dropped"]]
     assert late_batch == [r.msg_id for r in late]
+
+
+def test_one_record_per_batch_drops_exactly_the_counted_pairs(spark, scratch):
+    # Made-up ticks; the three late ones have some windows already closed on arrival.
+    ticks = [("A", 100.0 + i, T0 + 30 * i) for i in range(21)]            # 0 .. 10 min
+    ticks += [("A", 150.0, T0 + 390), ("A", 151.0, T0 + 500), ("A", 152.0, T0 + 100)]
+    ticks += [("Z", 1.0, T0 + 3600)]                                        # closes every window
+    src = f"{scratch}/landed"
+    land(spark, src, [[t] for t in ticks])
+    query = run_pair_score_stream(spark, src, f"{scratch}/pairs", f"{scratch}/ck",
+                                  max_files_per_trigger=1)
+    query.awaitTermination()
+    got = sorted((r.symbol, r.price, int((r.window_start - dt.datetime(1970, 1, 1)).total_seconds()))
+                 for r in read_batch_parts(spark, f"{scratch}/pairs",
+                                           ["symbol", "price", "window_start"]).collect())
+    final_wm = max(e for _, _, e in ticks) - 60
+    want, seen = [], None
+    for symbol, price, epoch in ticks:
+        watermark = None if seen is None else seen - 60
+        last = epoch - epoch % 60
+        for k in range(5):
+            start = last - 60 * k
+            end = start + 300
+            if end > final_wm:
+                continue  # still open at the end of the input
+            if watermark is not None and end <= watermark:
+                continue  # closed on arrival: dropped as late
+            want.append((symbol, price, start))
+        seen = epoch if seen is None else max(seen, epoch)
+    assert got == sorted(want)
+    records = spark.read.parquet(src).select("msg_id", "value")
+    counted = {(r.symbol, r.dropped_windows) for r in late_ticks(ticks_from_records(records)).collect()}
+    assert ("A", 5) in counted and any(d < 5 for s, d in counted if s == "A")
