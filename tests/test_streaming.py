@@ -201,3 +201,38 @@ def test_one_record_per_batch_drops_exactly_the_counted_pairs(spark, scratch):
     records = spark.read.parquet(src).select("msg_id", "value")
     counted = {(r.symbol, r.dropped_windows) for r in late_ticks(ticks_from_records(records)).collect()}
     assert ("A", 5) in counted and any(d < 5 for s, d in counted if s == "A")
+
+
+def test_replayed_upsert_batch_rewrites_the_same_rows(spark, scratch):
+    import os
+    from marketlens.schemas import SCORED_TICK
+    from marketlens.sinks.tables import upsert_table
+    from marketlens.streaming.jobs import run_scored_upsert_stream
+    t0 = dt.datetime(2024, 1, 15, 14, 30)
+    target = f"{scratch}/target"
+    upsert_table(spark.createDataFrame([("A", 1.0, t0, t0, 0.0, False), ("C", 9.0, t0, t0, 0.0, False)],
+                                       SCORED_TICK), target)
+    src = f"{scratch}/scored"
+    batches = [[("A", 2.0, t0, t0, 0.0, True)], [("B", 3.0, t0, t0, 0.0, False)]]
+    for rows in batches:
+        spark.createDataFrame(rows, SCORED_TICK).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    ck = f"{scratch}/ck"
+    run_scored_upsert_stream(spark, src, target, ck, audit_target=f"{scratch}/audit",
+                             max_files_per_trigger=1).awaitTermination()
+    first = sorted(map(tuple, read_partitioned(spark, target).collect()), key=repr)
+    # Forget that the last micro-batch committed (this test's own checkpoint),
+    # so the restart replays it.
+    commits = sorted(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    os.remove(f"{ck}/commits/{commits[-1]}")
+    if os.path.exists(f"{ck}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{ck}/commits/.{commits[-1]}.crc")
+    query = run_scored_upsert_stream(spark, src, target, ck, audit_target=f"{scratch}/audit",
+                                     max_files_per_trigger=1)
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress][:1] == [commits[-1]]
+    again = sorted(map(tuple, read_partitioned(spark, target).collect()), key=repr)
+    assert again == first
+    assert {(r[0], r[1]) for r in again} == {("A", 2.0), ("B", 3.0), ("C", 9.0)}
+    audit = spark.read.parquet(f"{scratch}/audit").collect()
+    assert sorted((r.batch_id, r.rows, r.outcome) for r in audit) == [(0, 1, "written"), (1, 1, "written")]
