@@ -36,21 +36,30 @@ def read_quote_records(spark: SparkSession, source: str, columns: list[str] | No
 
     JSON parsing is the costliest step per record, so a topic whose scan
     yields fewer splits than the cluster has cores (a small table landed as
-    one large row group) is first spread over the cores, hashed on msg_id.
-    Copies of a record then share a partition, and removing them later needs
-    no further shuffle. Large tables scan in many splits and are left as they
-    are: shuffling raw text would cost more than it saves.
+    one large row group) is first dealt out over the cores. Large tables scan
+    in many splits and are left as they are: shuffling raw text would cost
+    more than it saves.
     """
     df = spark.read.parquet(table_path(source, "quote_messages"))
     df = df.select(*(columns or ["msg_id", "value"]))
-    return spread_small_input(df, "msg_id")
+    return spread_small_input(df)
 
 
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than there are cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal ``df`` out over the cores when its scan has fewer splits than there are cores.
+
+    A round-robin repartition keeps the plan shape of large inputs: the
+    parse runs once and the copy-removal exchange after it is shared by
+    every consumer of the ticks. Spark sorts rows before a round-robin
+    repartition, so a retried task redistributes them the same way.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan as they are
+        return df
+    if splits < cores:
+        return df.repartition(cores)
     return df
 
 
@@ -125,8 +134,13 @@ def ticks_from_records(records: DataFrame) -> DataFrame:
     rows and ``distinct`` removes them after parsing (a hash aggregation
     with a map-side partial step); re-sent copies carry new ids and stay.
     """
+    # Ticks have a symbol and a time by construction; saying so lets every
+    # consumer's inferred not-NULL filters fold away, so plans that use the
+    # ticks twice share one parse and one copy-removal exchange.
     return (classify_elements(records)
             .where(F.col("reason").isNull())
+            .where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
+                   & F.col("timestamp_utc").isNotNull())
             .select(*TICK_COLUMNS)
             .distinct())
 

@@ -171,3 +171,13 @@ def test_scoring_plan_has_no_python_or_product_joins(spark):
     plan = score_ticks(spike(spark))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_scoring_parses_each_record_once(spark, sf001):
+    from marketlens.sources.quotes import read_quote_records, ticks_from_records
+    df = score_ticks(ticks_from_records(read_quote_records(spark, sf001)))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Both branches (window statistics and winners) read one shared exchange.
+    assert "ReusedExchange" in final
+    assert final.count("FileScan") == 1
