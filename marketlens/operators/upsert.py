@@ -10,29 +10,39 @@ from marketlens.schemas import SCORED_TICK_COLUMNS, SCORED_TICK_KEY
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: list[str] = SCORED_TICK_KEY,
-                 columns: list[str] = SCORED_TICK_COLUMNS) -> DataFrame:
+                 columns: list[str] = SCORED_TICK_COLUMNS, keep_flag: str | None = None) -> DataFrame:
     """The target after an upsert: every batch row, plus target rows whose key is not in the batch.
 
-    Batch rows overwrite all columns of existing keys. The batch must hold one
-    row per key. Copies of a key in the target (equal rows) are kept once.
-    Both sides shuffle on the key once; the anti-join and the copy removal
-    share that partitioning.
+    Batch rows overwrite all columns of existing keys; with ``keep_flag`` the
+    stored value of that boolean column is ORed in, so a set flag stays set.
+    The batch must hold one row per key. Copies of a key in the target (equal
+    rows) are kept once.
+
+    One full outer join on the key: each side shuffles on the key once (the
+    target's copy removal shares that partitioning), and the batch is read
+    once, so an upstream scoring plan is not evaluated twice.
     """
-    kept = (target.select(*columns)
-            .join(batch.select(*keys), keys, "left_anti")
-            .dropDuplicates(keys))
-    return batch.select(*columns).unionByName(kept)
+    values = [c for c in columns if c not in keys]
+    stored = target.select(*columns).dropDuplicates(keys).select(
+        *keys, *[F.col(c).alias(f"_t_{c}") for c in values])
+    incoming = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values],
+                            F.lit(True).alias("_in_batch"))
+    joined = stored.join(incoming, keys, "full_outer")
+    in_batch = F.col("_in_batch").isNotNull()
+    out = []
+    for c in values:
+        chosen = F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}"))
+        if c == keep_flag:
+            chosen = F.when(in_batch, F.coalesce(F.col(f"_b_{c}"), F.lit(False))
+                            | F.coalesce(F.col(f"_t_{c}"), F.lit(False))).otherwise(F.col(f"_t_{c}"))
+        out.append(chosen.alias(c))
+    return joined.select(*keys, *out).select(*columns)
 
 
 def merge_flags_by_key(target: DataFrame, batch: DataFrame, keys: list[str] = SCORED_TICK_KEY,
                        columns: list[str] = SCORED_TICK_COLUMNS, flag: str = "is_anomaly") -> DataFrame:
     """Upsert where a set flag stays set: the stored flag is ORed into the batch row."""
-    stored = target.select(*keys, F.col(flag).alias("_stored_flag"))
-    updated = (batch.select(*columns).join(stored, keys, "left")
-               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))
-                           | F.coalesce(F.col("_stored_flag"), F.lit(False)))
-               .drop("_stored_flag"))
-    return merge_by_key(target, updated.select(*columns), keys, columns)
+    return merge_by_key(target, batch, keys, columns, keep_flag=flag)
 
 
 def reclock(scored: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def rejected_quotes(spark: SparkSession, source: str) -> DataFrame:
 
 def quote_parse(spark: SparkSession, source: str) -> DataFrame:
     """One row per record: msg_id and the parsed envelope."""
-    return parse_envelopes(_records(spark, source)).select("msg_id", "envelope").dropDuplicates(["msg_id"])
+    return parse_envelopes(_records(spark, source)).select("msg_id", "envelope").distinct()
 
 
 def quote_explode(spark: SparkSession, source: str) -> DataFrame:
@@ -143,9 +143,15 @@ def quote_anomalies_any_verdict(spark: SparkSession, source: str, size=DEFAULT_S
 
 
 def exchange_local_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks whose event time is shifted by the exchange offset; unknown zones left out."""
+    """Ticks whose event time is shifted by the exchange offset; unknown zones left out.
+
+    The shifted time is never NULL for a known zone; saying so keeps the
+    not-NULL filters inferred by the scoring plan's branches identical, so
+    they share one parse.
+    """
     return (ticks.where(is_known_zone(F.col("zone")))
-            .withColumn("timestamp_utc", exchange_time_to_utc(F.col("timestamp"), F.col("zone"))))
+            .withColumn("timestamp_utc", exchange_time_to_utc(F.col("timestamp"), F.col("zone")))
+            .where(F.col("timestamp_utc").isNotNull()))
 
 
 def zone_rejects(ticks: DataFrame) -> DataFrame:

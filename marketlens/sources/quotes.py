@@ -154,11 +154,18 @@ def rejects_from_records(records: DataFrame) -> DataFrame:
 
 
 def exploded_quotes(records: DataFrame) -> DataFrame:
-    """One row per result element: msg_id, pos and the quote struct unchanged."""
+    """One row per result element: msg_id, pos and the quote struct unchanged.
+
+    An outer explode followed by a filter on the position: a plain explode
+    lets the optimizer infer a non-empty-array filter and push it, with a
+    second copy of the JSON parse, down to the scan.
+    """
     parsed = parse_envelopes(records)
     return (parsed
-            .select("msg_id", F.posexplode(F.col("envelope.quoteResponse.result")).alias("pos", "quote"))
-            .dropDuplicates(["msg_id", "pos"]))
+            .select("msg_id", F.posexplode_outer(F.col("envelope.quoteResponse.result"))
+                    .alias("pos", "quote"))
+            .where(F.col("pos").isNotNull())
+            .distinct())
 
 
 def project_ticks(quotes: DataFrame) -> DataFrame:

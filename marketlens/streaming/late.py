@@ -31,7 +31,8 @@ DEFAULT_BLOCK = 1_000_000
 def arrival_watermarks(ticks: DataFrame, delay=DEFAULT_DELAY, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Per msg_id: the watermark a record sees when every record is its own micro-batch."""
     delay_us = duration_seconds(delay) * 1_000_000
-    records = (ticks.groupBy("msg_id").agg(F.max(F.unix_micros("timestamp_utc")).alias("rec_max"))
+    records = (ticks.where(F.col("msg_id").isNotNull())
+               .groupBy("msg_id").agg(F.max(F.unix_micros("timestamp_utc")).alias("rec_max"))
                .withColumn("block", F.floor(F.col("msg_id") / F.lit(int(block_size)))))
     blocks = records.groupBy("block").agg(F.max("rec_max").alias("block_max"))
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,6 +51,9 @@ def late_ticks(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, delay=D
     size_us = duration_seconds(size) * 1_000_000
     slide_us = duration_seconds(slide) * 1_000_000
     n_windows = -(-size_us // slide_us)
+    # A record without an id has no place in arrival order; filtering it on
+    # both uses of the ticks also lets them share one parse.
+    ticks = ticks.where(F.col("msg_id").isNotNull())
     marks = arrival_watermarks(ticks, delay, block_size)
     t = F.unix_micros("timestamp_utc")
     last_start = F.floor(t / F.lit(slide_us)).cast("long") * F.lit(slide_us)
