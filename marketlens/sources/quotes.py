@@ -66,12 +66,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """Add ``envelope``: the record's value read with the quote envelope schema.
 
-    The envelope is never NULL; its ``quoteResponse`` is NULL for a NULL
-    value, text that is not JSON, and objects without a quoteResponse object.
-    ``error`` holds the JSON text of a non-null error value.
+    ``envelope.quoteResponse`` is NULL for a NULL or blank value (the whole
+    envelope is then NULL), for text that is not JSON, and for objects
+    without a quoteResponse object. ``error`` holds the JSON text of a
+    non-null error value.
     """
-    parsed = F.from_json(_non_blank(F.col("value")), ENVELOPE)
-    return records.withColumn("envelope", F.struct(parsed["quoteResponse"].alias("quoteResponse")))
+    return records.withColumn("envelope", F.from_json(_non_blank(F.col("value")), ENVELOPE))
 
 
 def _non_blank(value: Column) -> Column:

@@ -87,7 +87,7 @@ def test_every_element_is_a_tick_or_a_reject(spark):
 
 def test_parse_keeps_partial_quotes_and_nan(spark):
     env = {r.msg_id: r.envelope for r in parse_envelopes(records(spark)).collect()}
-    assert env[2].quoteResponse is None and env[8].quoteResponse is None
+    assert env[2].quoteResponse is None and env[8] is None and env[13] is None
     result = env[7].quoteResponse.result
     assert result[0].regularMarketTime is None  # fractional time does not fit a bigint
     assert result[0].regularMarketPrice != result[0].regularMarketPrice  # NaN stays NaN
