@@ -23,7 +23,7 @@ def message(symbol, price, epoch):
         "exchangeTimezoneName": "UTC", "regularMarketChangePercent": 0.1}], "error": None}})
 
 
-def fx6_files():
+def late_tick_files():
     """Five made-up landed files, one per trigger."""
     spike = [("A", 100.0, T0 + 4 * i) for i in range(11)] + [("A", 200.0, T0 + 44)]
     return [spike, [("Z", 1.0, T0 + 3600)], [("Z", 1.0, T0 + 7200)], [("A", 999.0, T0 + 10)],
@@ -43,9 +43,9 @@ def land(spark, folder, files, start_id=0):
     return msg
 
 
-def test_fx6_stream_scores_and_late_tick(spark, scratch):
+def test_stream_scores_and_late_tick(spark, scratch):
     src = f"{scratch}/landed"
-    land(spark, src, fx6_files())
+    land(spark, src, late_tick_files())
     query = run_pair_score_stream(spark, src, f"{scratch}/pairs", f"{scratch}/ck",
                                   max_files_per_trigger=1)
     query.awaitTermination()
@@ -61,7 +61,7 @@ def test_fx6_stream_scores_and_late_tick(spark, scratch):
 
 
 def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
-    files = fx6_files()
+    files = late_tick_files()
     one = f"{scratch}/one"
     land(spark, f"{one}/landed", files)
     run_anomaly_stream(spark, f"{one}/landed", f"{one}/scored", f"{one}/ck",
@@ -159,7 +159,7 @@ def test_record_stream_counts_copies_once(spark, sf001, scratch):
 
 def test_late_report_matches_one_record_per_batch(spark, scratch):
     src = f"{scratch}/landed"
-    land(spark, src, [[q] for q in sum(fx6_files(), [])])
+    land(spark, src, [[q] for q in sum(late_tick_files(), [])])
     records = spark.read.parquet(src).select("msg_id", "value")
     late = late_ticks(ticks_from_records(records), block_size=4).collect()
     assert [(r.symbol, r.dropped_windows) for r in late] == [("A", 5)]
