@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import zoneinfo
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,21 +14,30 @@ _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 
 
-@lru_cache(maxsize=1)
+# Entries of the IANA file list that are not zones the JVM can resolve.
+_NOT_ZONES = frozenset({"Factory", "localtime", "ROC"})
+_checked_zones: frozenset[str] | None = None
+
+
 def known_zones() -> frozenset[str]:
     """IANA time-zone names the converters accept.
 
     The names come from the IANA database Python ships with, restricted to
-    those the JVM also knows when a JVM is reachable, so a zone accepted here
-    never makes a Spark conversion fail.
+    those the JVM also knows, so a zone accepted here never makes a Spark
+    conversion fail. The list is kept once it has been checked against a
+    running JVM.
     """
-    zones = set(zoneinfo.available_timezones())
+    global _checked_zones
+    if _checked_zones is not None:
+        return _checked_zones
+    zones = set(zoneinfo.available_timezones()) - _NOT_ZONES
     try:
         from pyspark import SparkContext
         sc = SparkContext._active_spark_context
         if sc is not None:
-            jvm_zones = set(sc._jvm.java.time.ZoneId.getAvailableZoneIds())
-            zones &= jvm_zones
+            zones &= set(sc._jvm.java.time.ZoneId.getAvailableZoneIds())
+            _checked_zones = frozenset(zones)
+            return _checked_zones
     except Exception:
         pass
     return frozenset(zones)
