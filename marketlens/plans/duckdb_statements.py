@@ -410,6 +410,18 @@ FROM (SELECT indicator_code FROM indicator_codes UNION SELECT indicator_code FRO
 WHERE indicator_code IS NOT NULL
 """
 
+SYMBOL_FEED_HEALTH_SQL = "WITH " + TICKS_CTE + """,
+per_second AS (
+    SELECT symbol, (ts AT TIME ZONE 'UTC')::DATE AS day, ts, count(*) AS n,
+           count(*) FILTER (WHERE price IS NULL) AS null_prices
+    FROM ticks GROUP BY ALL
+)
+SELECT symbol, day, sum(n)::BIGINT AS ticks, count(*) AS quote_seconds,
+       (sum(n) - count(*))::BIGINT AS repeated_quotes, sum(null_prices)::BIGINT AS null_prices,
+       min(ts) AS first_seen, max(ts) AS last_seen
+FROM per_second GROUP BY symbol, day
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -439,4 +451,5 @@ ALL = {
     "indicator_union": INDICATOR_UNION_SQL,
     "indicator_repeatable_load": INDICATOR_REPEATABLE_LOAD_SQL,
     "indicator_short_name": INDICATOR_SHORT_NAME_SQL,
+    "symbol_feed_health": SYMBOL_FEED_HEALTH_SQL,
 }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.scoring import DEFAULT_THRESHOLD
 from marketlens.functions.time import epoch_to_timestamp, exchange_time_to_utc, is_known_zone
+from marketlens.operators.alerts import feed_health
 from marketlens.operators.anomalies import (ANY_WINDOW, LAST_WINDOW, score_pairs, score_ticks,
                                             tick_window_pairs)
 from marketlens.operators.dedup import tick_dedup as dedup_ticks
@@ -230,3 +231,8 @@ def exchange_local_rejects(spark: SparkSession, source: str) -> DataFrame:
 def price_model(spark: SparkSession, source: str) -> DataFrame:
     """The learned per-symbol deviation model: symbol, center, scale, training_ticks."""
     return fit_price_model(deviation_features(quote_ticks(spark, source)))
+
+
+def symbol_feed_health(spark: SparkSession, source: str) -> DataFrame:
+    """Feed quality per symbol and UTC day: ticks, quote seconds, repeats, NULL prices."""
+    return feed_health(quote_ticks(spark, source))
