@@ -233,10 +233,16 @@ def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, c
                                 size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = closed_window_pairs(batch, threshold).select(
-            "msg_id", "pos", "symbol", "price", "timestamp_utc", "window_start", "z_score",
-            "is_anomaly")
-        write_batch_part(pairs, target, batch_id)
+        # Scoring reads the closed windows twice (statistics, then the join
+        # back); keeping them avoids running the stateful step twice.
+        batch.persist()
+        try:
+            pairs = closed_window_pairs(batch, threshold).select(
+                "msg_id", "pos", "symbol", "price", "timestamp_utc", "window_start", "z_score",
+                "is_anomaly")
+            write_batch_part(pairs, target, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
                   current_watermark=True)
@@ -259,6 +265,9 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
                                 size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Scoring reads the closed windows twice (statistics, then the join
+        # back); keeping them avoids running the stateful step twice.
+        batch.persist()
         pairs = closed_window_pairs(batch, threshold)
         rows = (verdict_rows(pairs, slide) if verdict == "last_window" else any_window_rows(pairs))
         rows = rows.persist()
@@ -270,6 +279,7 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
                 write_batch_part(audit_rows(spark, batch_id, count), audit_target, batch_id)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
                   current_watermark=True)
