@@ -236,3 +236,18 @@ def test_replayed_upsert_batch_rewrites_the_same_rows(spark, scratch):
     assert {(r[0], r[1]) for r in again} == {("A", 2.0), ("B", 3.0), ("C", 9.0)}
     audit = spark.read.parquet(f"{scratch}/audit").collect()
     assert sorted((r.batch_id, r.rows, r.outcome) for r in audit) == [(0, 1, "written"), (1, 1, "written")]
+
+
+def test_any_verdict_stream_equals_batch_on_closed_keys(spark, sf001, scratch):
+    src = f"{sf001}/quote_messages.parquet"
+    run_anomaly_stream(spark, src, f"{scratch}/scored", f"{scratch}/ck", verdict="any").awaitTermination()
+    streamed = {(r.symbol, r.timestamp): (r.price, r.is_anomaly)
+                for r in read_partitioned(spark, f"{scratch}/scored").collect()}
+    ticks = ticks_from_records(read_quote_records(spark, sf001))
+    final_wm = ticks.select(F.max("timestamp_utc")).first()[0] - dt.timedelta(minutes=1)
+    # The last of a tick's windows ends five minutes after the tick's minute.
+    minute = F.date_trunc("minute", F.col("timestamp_utc"))
+    closed = score_ticks(ticks, verdict="any").where(minute + F.expr("INTERVAL 5 MINUTES") <= F.lit(final_wm))
+    batch = {(r.symbol, r.timestamp): (r.price, r.is_anomaly) for r in closed.collect()}
+    assert batch and all(streamed[key] == value for key, value in batch.items())
+    assert any(flag for _, flag in batch.values())
