@@ -66,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--failures", help="failure report table")
     i.add_argument("--countries", help="countries table for the coverage report")
     i.add_argument("--codes", help="indicator_codes table for the coverage report")
+    i.add_argument("--repeatable", action="store_true",
+                   help="upsert by (country, indicator_code, date), latest request winning, "
+                        "instead of appending")
 
     r = sub.add_parser("reclock", help="repair timestamp_utc in a stored table")
     r.add_argument("--table", required=True)
@@ -108,6 +111,10 @@ def main(argv: list[str] | None = None) -> int:
             publish_to_kafka(messages, args.kafka_servers, args.topic)
         else:
             publish_to_folder(messages, args.target)
+    elif args.job == "indicator-load" and args.repeatable:
+        from marketlens.plans.indicators import upsert_latest_observations
+        result["table_rows"] = upsert_latest_observations(spark, spark.read.parquet(args.responses),
+                                                          args.target)
     elif args.job == "indicator-load":
         from marketlens.plans.indicators import run_indicator_load
         result["table_rows"] = run_indicator_load(spark, args.responses, args.target, args.failures,

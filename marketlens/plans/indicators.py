@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.dedup import latest_per_key
 from marketlens.operators.indicators import (clean_observations, coverage, indicator_rows,
                                              label_observations, latest_observations, short_names)
 from marketlens.schemas import INDICATOR_COLUMNS
 from marketlens.session import fresh_path
-from marketlens.sinks.tables import append_table
+from marketlens.sinks.tables import append_table, delete_own_folder, path_exists
 from marketlens.sources.indicators import (parse_observations, read_countries,
                                            read_indicator_codes, read_responses, response_check)
 
@@ -84,6 +85,34 @@ def indicator_append(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(target).select(*INDICATOR_COLUMNS)
 
 
+LATEST_TABLE_COLUMNS = ["country", "indicator_code", "date", "indicator", "value", "request_id",
+                        "requested_at", "obs_pos"]
+
+
+def upsert_latest_observations(spark: SparkSession, responses: DataFrame, target: str) -> int:
+    """Load responses so that re-runs replace rather than duplicate.
+
+    The table holds one value per (country, indicator_code, date) with the
+    request it came from, and keeps ``requested_at`` and ``obs_pos`` so a
+    later load compares against stored rows: the latest request, then the
+    highest request id, then the later array element wins, whatever the
+    order of loads. Missing values never replace stored ones (they are
+    dropped before the merge). The merged table is staged, then swapped in.
+    Returns the table's row count.
+    """
+    candidates = clean_observations(label_observations(responses)).select(*LATEST_TABLE_COLUMNS)
+    if path_exists(spark, target):
+        candidates = candidates.unionByName(spark.read.parquet(target).select(*LATEST_TABLE_COLUMNS))
+    merged = latest_per_key(candidates, ["country", "indicator_code", "date"],
+                            ["requested_at", "request_id", "obs_pos"],
+                            ["indicator", "value", "request_id", "requested_at", "obs_pos"])
+    staging = fresh_path(spark, "indicator-latest-staging")
+    merged.select(*LATEST_TABLE_COLUMNS).write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+    delete_own_folder(spark, staging)
+    return spark.read.parquet(target).count()
+
+
 def run_indicator_load(spark: SparkSession, responses_path: str, target: str,
                        failures_target: str | None = None, countries_path: str | None = None,
                        codes_path: str | None = None) -> int:
@@ -92,7 +121,7 @@ def run_indicator_load(spark: SparkSession, responses_path: str, target: str,
     ``responses_path`` is a Parquet table of responses. The failure report
     lists the request grid's pairs without a usable response when the
     dimension tables are given, else the failed responses themselves.
-    Returns the number of rows appended. Write errors propagate.
+    Returns the table's row count after the append. Write errors propagate.
     """
     responses = spark.read.parquet(responses_path)
     rows = indicator_rows(clean_observations(label_observations(responses)))

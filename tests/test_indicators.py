@@ -103,3 +103,22 @@ def test_short_names(spark):
                                   "indicator_code string")
     got = {r.indicator_code: r.short_name for r in short_names(codes).collect()}
     assert got == {"NY.GDP.MKTP.CD": "GDP", "SPLITLESS": None}
+
+
+def test_repeatable_load_into_a_table_is_order_independent(spark, scratch):
+    from marketlens.plans.indicators import upsert_latest_observations
+    t = dt.datetime(2024, 1, 1)
+    old = spark.createDataFrame([(1, "US", "FP.CPI.TOTL.ZG", t, 200, body(obs("2024", 1.0), obs("2023", 2.0)))],
+                                SCHEMA)
+    new = spark.createDataFrame([(2, "US", "FP.CPI.TOTL.ZG", t + dt.timedelta(days=1), 200,
+                                  body(obs("2024", 1.5), obs("2023", None)))], SCHEMA)
+
+    def load(order, path):
+        for batch in order:
+            upsert_latest_observations(spark, batch, path)
+        return sorted((r.date, r.value, r.request_id) for r in spark.read.parquet(path).collect())
+
+    forward = load([old, new], f"{scratch}/a")
+    backward = load([new, old], f"{scratch}/b")
+    twice = load([old, new, new, old], f"{scratch}/c")
+    assert forward == backward == twice == [("2023", 2.0, 1), ("2024", 1.5, 2)]
