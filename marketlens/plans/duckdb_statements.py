@@ -422,6 +422,17 @@ SELECT symbol, day, sum(n)::BIGINT AS ticks, count(*) AS quote_seconds,
 FROM per_second GROUP BY symbol, day
 """
 
+REJECT_SUMMARY_SQL = """
+WITH recs AS (
+    SELECT msg_id, any_value(kafka_ts) AS kafka_ts FROM quote_messages GROUP BY msg_id
+),
+rejects AS (""" + REJECTED_QUOTES_SQL + """)
+SELECT (r2.kafka_ts AT TIME ZONE 'UTC')::DATE AS arrival_day, r.reason,
+       count(*) AS rejects, count(DISTINCT r.msg_id) AS records
+FROM rejects r JOIN recs r2 USING (msg_id)
+GROUP BY ALL
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -452,4 +463,5 @@ ALL = {
     "indicator_repeatable_load": INDICATOR_REPEATABLE_LOAD_SQL,
     "indicator_short_name": INDICATOR_SHORT_NAME_SQL,
     "symbol_feed_health": SYMBOL_FEED_HEALTH_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
 }

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.scoring import DEFAULT_THRESHOLD
-from marketlens.functions.time import epoch_to_timestamp, exchange_time_to_utc, is_known_zone
+from marketlens.functions.time import (epoch_to_timestamp, exchange_time_to_utc, is_known_zone,
+                                       utc_wall_time)
 from marketlens.operators.alerts import feed_health
 from marketlens.operators.anomalies import (ANY_WINDOW, LAST_WINDOW, score_pairs, score_ticks,
                                             tick_window_pairs)
@@ -24,6 +25,7 @@ from marketlens.operators.sessions import in_session, session_counts
 from marketlens.operators.sessions import unmapped_symbols as unmapped
 from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, tumbling_stats, window_stats
 from marketlens.schemas import TICK_COLUMNS
+from marketlens.session import session_time_zone
 from marketlens.sinks.messages import encode_quotes
 from marketlens.sources.calendar import market_symbols as build_calendar
 from marketlens.sources.calendar import read_listings, read_markets
@@ -236,3 +238,19 @@ def price_model(spark: SparkSession, source: str) -> DataFrame:
 def symbol_feed_health(spark: SparkSession, source: str) -> DataFrame:
     """Feed quality per symbol and UTC day: ticks, quote seconds, repeats, NULL prices."""
     return feed_health(quote_ticks(spark, source))
+
+
+def reject_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Quarantine watch: per UTC arrival day and reason, rejected rows and distinct records.
+
+    The broker arrival time rides along the parse, so no join back to the
+    records is needed; both counts come from partial aggregations.
+    """
+    records = read_quote_records(spark, source, ["msg_id", "value", "kafka_ts"])
+    rejects = rejects_from_records(records, keep=["kafka_ts"])
+    tz = session_time_zone(spark)
+    day = F.to_date(utc_wall_time(F.col("kafka_ts"), tz)).alias("arrival_day")
+    per_record = (rejects.select(day, "reason", "msg_id")
+                  .groupBy("arrival_day", "reason", "msg_id").agg(F.count(F.lit(1)).alias("n")))
+    return (per_record.groupBy("arrival_day", "reason")
+            .agg(F.sum("n").alias("rejects"), F.count(F.lit(1)).alias("records")))

@@ -94,17 +94,19 @@ def _record_reason(value: Column, quote_response: Column) -> Column:
              .when(result.isNull() | (F.size(result) == 0), F.lit(NO_QUOTES)))
 
 
-def classify_elements(records: DataFrame) -> DataFrame:
+def classify_elements(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per result element (``pos`` >= 0) or per element-less record (``pos`` = -1).
 
     Columns: msg_id, pos, reason (NULL for a tick), error, and the tick
-    columns symbol, price, timestamp, timestamp_utc, percent_change, zone.
-    Exact record copies are not yet removed.
+    columns symbol, price, timestamp, timestamp_utc, percent_change, zone,
+    plus the record columns named in ``keep``. Exact record copies are not
+    yet removed.
     """
+    keep = keep or []
     parsed = parse_envelopes(records)
     qr = F.col("envelope.quoteResponse")
     exploded = parsed.select(
-        "msg_id",
+        "msg_id", *keep,
         _record_reason(F.col("value"), qr).alias("record_reason"),
         qr["error"].alias("error"),
         F.posexplode_outer(qr["result"]).alias("pos", "quote"),
@@ -114,7 +116,7 @@ def classify_elements(records: DataFrame) -> DataFrame:
     element_reason = (F.when(q["symbol"].isNull(), F.lit(NO_SYMBOL))
                        .when(ts.isNull(), F.lit(NO_TIME)))
     return exploded.select(
-        "msg_id",
+        "msg_id", *keep,
         F.when(F.col("record_reason").isNotNull(), F.lit(-1)).otherwise(F.col("pos")).alias("pos"),
         F.coalesce(F.col("record_reason"), element_reason).alias("reason"),
         "error",
@@ -145,11 +147,12 @@ def ticks_from_records(records: DataFrame) -> DataFrame:
             .distinct())
 
 
-def rejects_from_records(records: DataFrame) -> DataFrame:
+def rejects_from_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records and quotes that yield no tick, with the reason and the response error."""
-    return (classify_elements(records)
+    keep = keep or []
+    return (classify_elements(records, keep)
             .where(F.col("reason").isNotNull())
-            .select(*REJECT_COLUMNS)
+            .select(*REJECT_COLUMNS, *keep)
             .distinct())
 
 
