@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 from marketlens.functions.time import local_wall_time
 from marketlens.session import session_time_zone
 
+# The calendar has one row per listed instrument (about 60 bytes each). Up to
+# this many rows it is broadcast, so a symbol holding a large share of the
+# ticks never lands in one task; a larger calendar is shuffle-joined.
+MAX_BROADCAST_CALENDAR_ROWS = 1_000_000
+
+
+def sized_calendar(calendar: DataFrame, max_rows: int = MAX_BROADCAST_CALENDAR_ROWS) -> DataFrame:
+    """The calendar with a broadcast hint when its counted size is within ``max_rows``."""
+    if calendar.isStreaming:
+        return calendar
+    return F.broadcast(calendar) if calendar.count() <= max_rows else calendar
+
 
 def with_calendar(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
     """Ticks joined by exact symbol to the market calendar, with ``local_time``."""
     tz = session_time_zone(ticks.sparkSession)
-    joined = ticks.join(calendar, "symbol", "inner")
+    joined = ticks.join(sized_calendar(calendar), "symbol", "inner")
     return joined.withColumn("local_time", local_wall_time(F.col("timestamp"), F.col("timezone"), tz))
 
 
@@ -56,7 +68,7 @@ def session_counts(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def unmapped_symbols(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
     """Quoted symbols with no market: tick count and first and last tick time."""
-    return (ticks.join(calendar.select("symbol"), "symbol", "left_anti")
+    return (ticks.join(sized_calendar(calendar.select("symbol")), "symbol", "left_anti")
             .groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("ticks"),
                  F.min("timestamp").alias("first_seen"),

@@ -2,10 +2,10 @@
 
 Symbols come from two places: the index list of each market, and the
 instrument listings whose market names a calendar market exactly. When both
-name a symbol, the market's index list wins. The calendar is small (markets
-times their instruments) and is joined to ticks by symbol; Spark broadcasts
-it when its estimated or, under adaptive execution, runtime size is below the
-broadcast threshold, and otherwise shuffles both sides on the symbol.
+name a symbol, the market's index list wins. The calendar has one row per
+instrument and is joined to ticks by symbol; the session operators count it
+and broadcast it when it is within a fixed row bound, and shuffle both sides
+on the symbol beyond it.
 """
 
 from __future__ import annotations
