@@ -66,12 +66,13 @@ _ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None,
-           current_watermark: bool = False) -> StreamingQuery:
+           current_watermark_session: SparkSession | None = None) -> StreamingQuery:
+    """Start a query; with a session given, late rows are filtered by the current watermark."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if not current_watermark:
+    if current_watermark_session is None:
         return writer.start()
-    spark = SparkSession.getActiveSession()
+    spark = current_watermark_session
     previous = spark.conf.get(_ALLOW_MULTIPLE, None)
     spark.conf.set(_ALLOW_MULTIPLE, "false")
     try:
@@ -220,7 +221,7 @@ def run_window_stats_stream(spark: SparkSession, records_path: str, target: str,
         write_batch_part(closed_window_stats(batch), target, batch_id)
 
     return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
-                  current_watermark=True)
+                  current_watermark_session=spark)
 
 
 def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
@@ -245,7 +246,7 @@ def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, c
             batch.unpersist()
 
     return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
-                  current_watermark=True)
+                  current_watermark_session=spark)
 
 
 def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
@@ -282,7 +283,7 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
             batch.unpersist()
 
     return _start(closed.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger,
-                  current_watermark=True)
+                  current_watermark_session=spark)
 
 
 def run_scored_upsert_stream(spark: SparkSession, scored_path: str, target: str, checkpoint: str,
