@@ -433,6 +433,45 @@ FROM rejects r JOIN recs r2 USING (msg_id)
 GROUP BY ALL
 """
 
+# Ticks of known symbols inside their market's session, under the name ``ticks``
+# so the window and scoring statements apply to them unchanged.
+GATED_TICKS_CTE = (TICKS_CTE.replace("\nticks AS (", "\nall_ticks AS (")
+                   + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+ticks AS (
+    SELECT t.* FROM all_ticks t JOIN cal c ON c.symbol = t.symbol
+    WHERE c.start_hour <= c.end_hour
+      AND hour(timezone(c.timezone, t.ts)) * 3600 + minute(timezone(c.timezone, t.ts)) * 60
+          + second(timezone(c.timezone, t.ts)) BETWEEN c.start_hour * 3600 AND c.end_hour * 3600
+)
+""")
+
+SESSION_QUOTE_ANOMALIES_SQL = "WITH " + GATED_TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + _SCORED_SELECT
+
+_Z = "CASE WHEN s.stddev_price <> 0 THEN (w.price - s.avg_price) / s.stddev_price END"
+
+PRICE_ZSCORE_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + f"""
+SELECT w.msg_id, w.pos, to_timestamp(w.ws) AS window_start, {_Z} AS z_score
+FROM windows w JOIN stats s ON s.symbol = w.symbol AND s.ws = w.ws
+"""
+
+ANOMALY_FLAG_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + f"""
+SELECT w.msg_id, w.pos, to_timestamp(w.ws) AS window_start, {_Z} AS z_score,
+       coalesce(abs({_Z}) >= 3, false) AS is_anomaly
+FROM windows w JOIN stats s ON s.symbol = w.symbol AND s.ws = w.ws
+"""
+
+_MESSAGE = """'Anomaly detected: ' || symbol || ' at '
+       || strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
+       || ' with price ' || coalesce(price::VARCHAR, 'None')"""
+
+ALERT_MESSAGE_SQL = "WITH " + SCORED_CTE + f"""
+SELECT symbol, "timestamp", {_MESSAGE} AS message FROM scored
+"""
+
+ANOMALY_ALERTS_SQL = "WITH " + SCORED_CTE + f"""
+SELECT symbol, "timestamp", price, {_MESSAGE} AS message FROM scored WHERE is_anomaly
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -464,4 +503,9 @@ ALL = {
     "indicator_short_name": INDICATOR_SHORT_NAME_SQL,
     "symbol_feed_health": SYMBOL_FEED_HEALTH_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
+    "session_quote_anomalies": SESSION_QUOTE_ANOMALIES_SQL,
+    "price_zscore": PRICE_ZSCORE_SQL,
+    "anomaly_flag": ANOMALY_FLAG_SQL,
+    "alert_message": ALERT_MESSAGE_SQL,
+    "anomaly_alerts": ANOMALY_ALERTS_SQL,
 }
