@@ -472,6 +472,52 @@ ANOMALY_ALERTS_SQL = "WITH " + SCORED_CTE + f"""
 SELECT symbol, "timestamp", price, {_MESSAGE} AS message FROM scored WHERE is_anomaly
 """
 
+BATCH_AUDIT_SQL = "WITH " + SCORED_CTE + """
+SELECT date_diff('day', DATE '1970-01-01', ("timestamp" AT TIME ZONE 'UTC')::DATE)::BIGINT AS batch_id,
+       count(*) AS rows, 'written' AS outcome
+FROM scored GROUP BY 1
+"""
+
+INDICATOR_APPEND_SQL = "SELECT * FROM (" + INDICATOR_ETL_SQL + ") UNION ALL SELECT * FROM (" + INDICATOR_ETL_SQL + ")"
+
+# Streams read to their end in one micro-batch: nothing is dropped as late, and
+# windows close when the final watermark (greatest tick time minus 1 minute)
+# passes their end.
+QUOTE_STREAM_SOURCE_SQL = """
+SELECT msg_id, any_value(kafka_partition) AS kafka_partition, any_value(kafka_offset) AS kafka_offset,
+       any_value(kafka_ts) AS kafka_ts, any_value(value) AS value
+FROM quote_messages GROUP BY msg_id
+"""
+
+STREAM_QUOTE_TICKS_SQL = QUOTE_TICKS_SQL
+
+STREAM_REJECTED_QUOTES_SQL = REJECTED_QUOTES_SQL
+
+_FINAL_WM = "(SELECT max(epoch) - 60 FROM ticks)"
+
+STREAM_SLIDING_STATS_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + f"""
+SELECT symbol, to_timestamp(ws) AS window_start, to_timestamp(ws + 300) AS window_end,
+       avg_price, stddev_price
+FROM stats WHERE ws + 300 <= {_FINAL_WM}
+"""
+
+STREAM_ANOMALY_SCORES_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + f"""
+SELECT w.msg_id, w.pos, w.symbol, w.price, to_timestamp(w.epoch) AS timestamp_utc,
+       to_timestamp(w.ws) AS window_start, {_Z} AS z_score, coalesce(abs({_Z}) >= 3, false) AS is_anomaly
+FROM windows w JOIN stats s ON s.symbol = w.symbol AND s.ws = w.ws
+WHERE w.ws + 300 <= {_FINAL_WM}
+"""
+
+QUOTE_ANOMALIES_STREAM_SQL = "WITH " + SCORED_CTE + f"""
+SELECT * FROM scored
+WHERE floor(epoch_us(timestamp_utc) / 60000000)::BIGINT * 60 + 300 <= {_FINAL_WM}
+"""
+
+STREAM_ALERTS_SQL = "WITH " + SCORED_CTE + f"""
+SELECT symbol, "timestamp", price, {_MESSAGE} AS message FROM scored
+WHERE is_anomaly AND floor(epoch_us(timestamp_utc) / 60000000)::BIGINT * 60 + 300 <= {_FINAL_WM}
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -508,4 +554,13 @@ ALL = {
     "anomaly_flag": ANOMALY_FLAG_SQL,
     "alert_message": ALERT_MESSAGE_SQL,
     "anomaly_alerts": ANOMALY_ALERTS_SQL,
+    "batch_audit": BATCH_AUDIT_SQL,
+    "indicator_append": INDICATOR_APPEND_SQL,
+    "quote_stream_source": QUOTE_STREAM_SOURCE_SQL,
+    "stream_quote_ticks": STREAM_QUOTE_TICKS_SQL,
+    "stream_rejected_quotes": STREAM_REJECTED_QUOTES_SQL,
+    "stream_sliding_stats": STREAM_SLIDING_STATS_SQL,
+    "stream_anomaly_scores": STREAM_ANOMALY_SCORES_SQL,
+    "quote_anomalies_stream": QUOTE_ANOMALIES_STREAM_SQL,
+    "stream_alerts": STREAM_ALERTS_SQL,
 }
