@@ -518,6 +518,15 @@ SELECT symbol, "timestamp", price, {_MESSAGE} AS message FROM scored
 WHERE is_anomaly AND floor(epoch_us(timestamp_utc) / 60000000)::BIGINT * 60 + 300 <= {_FINAL_WM}
 """
 
+STREAM_ANY_VERDICT_UPSERT_SQL = "WITH " + TICKS_CTE + "," + WINDOWS_CTE + "," + _WINNERS_CTE + f"""
+SELECT w.symbol, w.price, to_timestamp(w.epoch) AS "timestamp", to_timestamp(w.epoch) AS timestamp_utc,
+       w.percent_change, coalesce(bool_or(abs({_Z}) >= 3), false) AS is_anomaly
+FROM winners w, range(5) r(k)
+JOIN stats s ON s.symbol = w.symbol AND s.ws = (floor(w.epoch / 60)::BIGINT - k) * 60
+WHERE s.ws + 300 <= {_FINAL_WM}
+GROUP BY w.symbol, w.epoch, w.price, w.percent_change
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -563,4 +572,5 @@ ALL = {
     "stream_anomaly_scores": STREAM_ANOMALY_SCORES_SQL,
     "quote_anomalies_stream": QUOTE_ANOMALIES_STREAM_SQL,
     "stream_alerts": STREAM_ALERTS_SQL,
+    "stream_any_verdict_upsert": STREAM_ANY_VERDICT_UPSERT_SQL,
 }
