@@ -527,6 +527,14 @@ WHERE s.ws + 300 <= {_FINAL_WM}
 GROUP BY w.symbol, w.epoch, w.price, w.percent_change
 """
 
+QUOTE_EXPLODE_SQL = "WITH " + TICKS_CTE + """
+SELECT f.msg_id, f.pos,
+       CASE WHEN json_type(e.q) = 'OBJECT' THEN struct_pack(
+           symbol := f.symbol, regularMarketPrice := f.raw_price, regularMarketTime := f.raw_epoch,
+           exchangeTimezoneName := f.zone, regularMarketChangePercent := f.percent_change) END AS quote
+FROM fields f JOIN elems e USING (msg_id, pos)
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -573,4 +581,5 @@ ALL = {
     "quote_anomalies_stream": QUOTE_ANOMALIES_STREAM_SQL,
     "stream_alerts": STREAM_ALERTS_SQL,
     "stream_any_verdict_upsert": STREAM_ANY_VERDICT_UPSERT_SQL,
+    "quote_explode": QUOTE_EXPLODE_SQL,
 }

@@ -37,6 +37,8 @@ def _norm(value, digits: int):
         return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "asDict"):
         return tuple(_norm(v, digits) for v in value)
+    if isinstance(value, dict):  # a DuckDB struct, fields in declaration order
+        return tuple(_norm(v, digits) for v in value.values())
     return value
 
 
