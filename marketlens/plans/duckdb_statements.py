@@ -535,6 +535,32 @@ SELECT f.msg_id, f.pos,
 FROM fields f JOIN elems e USING (msg_id, pos)
 """
 
+QUOTE_PARSE_SQL = "WITH " + TICKS_CTE + """,
+element_structs AS (
+    SELECT f.msg_id,
+           list(CASE WHEN json_type(e.q) = 'OBJECT' THEN struct_pack(
+                    symbol := f.symbol, regularMarketPrice := f.raw_price,
+                    regularMarketTime := f.raw_epoch, exchangeTimezoneName := f.zone,
+                    regularMarketChangePercent := f.percent_change) END ORDER BY f.pos) AS result
+    FROM fields f JOIN elems e USING (msg_id, pos)
+    GROUP BY f.msg_id
+),
+responses AS (
+    SELECT r.msg_id, r.raw, env.qr,
+           CASE WHEN json_type(env.qr, '$.result') = 'ARRAY'
+                THEN coalesce(s.result, []) END AS result,
+           CASE WHEN json_type(env.qr, '$.error') <> 'NULL'
+                THEN json_extract_string(env.qr, '$.error') END AS error
+    FROM rec r JOIN env USING (msg_id) LEFT JOIN element_structs s USING (msg_id)
+)
+SELECT msg_id,
+       CASE WHEN raw IS NULL OR trim(raw) = '' THEN NULL
+            ELSE struct_pack(quoteResponse := CASE WHEN qr IS NOT NULL
+                                 THEN struct_pack(result := result, error := error) END) END
+           AS envelope
+FROM responses
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -582,4 +608,5 @@ ALL = {
     "stream_alerts": STREAM_ALERTS_SQL,
     "stream_any_verdict_upsert": STREAM_ANY_VERDICT_UPSERT_SQL,
     "quote_explode": QUOTE_EXPLODE_SQL,
+    "quote_parse": QUOTE_PARSE_SQL,
 }
