@@ -1,0 +1,18 @@
+"""Intermediate tables that survive the loss of an executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketlens.session import fresh_path
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts the lineage of iterative jobs and keeps costly steps from running
+    twice. Every executor can read the files, so a lost executor costs nothing.
+    """
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
