@@ -15,7 +15,6 @@ that wants some documents finds their frames in the two tables at the end.
 
 from __future__ import annotations
 
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -23,68 +22,82 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 INDEX_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY, FOOTER = "<III", "<IBI"
 HAS_CHECKSUMS = 0x80
 FRAME_TOKENS = 1 << 16
-FILE_BYTES = 16 << 20
-#: Longer words are rare and are encoded anew each time.
-KEPT_WORD_BYTES, KEPT_WORDS = 48, 400_000
+FILE_BYTES = 8 << 20
+#: Longer and later words are rare and are encoded anew each time.
+KEPT_WORD_LETTERS, KEPT_WORDS = 40, 300_000
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words already seen.
 
-    For lower-casing tokenizers that cut letters from punctuation and whose tokens
-    never span ASCII white space: a text's ids are then its words' ids in a row.
+    For lower-casing tokenizers that cut letters from punctuation, whose tokens
+    never span ASCII white space and mark the end of a word: a text's ids are then
+    its words' ids in a row.
     """
 
     #: Closing punctuation, told apart from an ASCII letter or digit before it.
-    CLOSING = re.compile(rb"(?<=[a-z0-9])[!-&(-/:-@\[-`{-~]+(?=[\x20\x09-\x0D]|\Z)")
+    CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)([\x20\x09-\x0D]|$)"
 
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
-        #: The same model for words that normalisation and splitting leave alone.
-        self.plain = Tokenizer(self.whole.model)
-        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, bytes] = {}
-
-    def words(self, text: bytes | None) -> list[bytes]:
-        if not text:
-            return []
-        if b"<|" in text:  # may hold a special token, which is matched as written
-            return text.split()
-        return self.CLOSING.sub(rb" \g<0>", text.lower()).split()
-
-    def new_ids(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        texts = [word.decode("utf-8", "replace") for word in words]
-        plain = {x for x in texts if x.isalpha() and x == x.lower() and is_normalized("NFC", x)}
-        for tokenizer, kind in ((self.plain, True), (self.whole, False)):
-            own = [(word, text) for word, text in zip(words, texts) if (text in plain) is kind]
-            found = tokenizer.encode_batch_fast([text for _, text in own], add_special_tokens=False)
-            yield from ((word, struct.pack(f"<{len(ids)}I", *ids))
-                        for (word, _), ids in zip(own, (x.ids for x in found)))
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        vocabulary = self.whole.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        #: The same model for many words at once, if normalisation and splitting leave them alone.
+        self.ascii, self.letters = Tokenizer(self.whole.model), Tokenizer(self.whole.model)
+        self.ascii.pre_tokenizer = WhitespaceSplit()
+        self.letters.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known: dict[str, bytes] = {"": b""}
+
+    def new_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        plain = [x for x in words if x.isalpha() and x == x.lower() and is_normalized("NFC", x)]
+        for tokenizer, is_ascii in ((self.ascii, True), (self.letters, False)):
+            own = [x for x in plain if x.isascii() is is_ascii]
+            parts = [own[i:i + 200] for i in range(0, len(own), 200)]
+            for part, found in zip(parts, tokenizer.encode_batch_fast([" ".join(x) for x in parts],
+                                                                      add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = np.flatnonzero(self.ends[ids]) + 1
+                if len(ends) != len(part):
+                    raise ValueError("the tokenizer does not mark the end of each word")
+                packed, ends = ids.tobytes(), (4 * ends).tolist()
+                yield from zip(part, [packed[a:b] for a, b in zip([0, *ends], ends)])
+        other = list(set(words).difference(plain))
+        for word, found in zip(other, self.whole.encode_batch_fast(other, add_special_tokens=False)):
+            yield word, np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as packed 32-bit integers; NULL is an empty text."""
-        split = [self.words(text) for text in texts]
-        used = set().union(*split)
-        new = list(used.difference(self.known))
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {word: self.known[word] for word in used if word in self.known}
-        self.known.update(self.new_ids(new))
-        ids = [b"".join([self.known[word] for word in words]) for words in split]
-        for word in new:
-            if len(word) > KEPT_WORD_BYTES:
-                del self.known[word]
-        return ids
+        texts = pc.fill_null(texts, "")
+        lower = pc.replace_substring_regex(pc.ascii_lower(texts), self.CLOSING, r"\1 \2\3")
+        # A special token is matched as written.
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, lower))
+        coded = split.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        new = dict(self.new_ids([word for word in words if word not in self.known]))
+        ids = [self.known[word] if word in self.known else new[word] for word in words]
+        # Frequent words turn up early, so what comes after the limit is rare.
+        self.known.update((word, new[word]) for word in list(new)[:max(0, KEPT_WORDS - len(self.known))]
+                          if len(word) <= KEPT_WORD_LETTERS)
+        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        table = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]),
+                                              np.frombuffer(b"".join(ids), "<u4"))
+        flat = table.take(coded.indices).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[places])])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [flat[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 class FileBuilder:
@@ -183,9 +196,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         encoder, end, file = WordEncoder(vocabulary), struct.pack("<I", end_id), FileBuilder()
         done = lambda: pa.RecordBatch.from_arrays([pa.array([file.close()[:-4]], pa.binary())], ["value"])
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                for name, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     file.add(name, ids + end)
                     if file.size >= FILE_BYTES:
                         yield done()
@@ -194,7 +207,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
             yield done()
 
     texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         F.col(text_col).cast("binary").alias("text"))
+                         F.col(text_col).alias("text"))
              .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     # Spark's text writer puts a row's bytes as they are and a separator after each row. With one
     # row to a file, the separator is the file's last four bytes, the seek table's closing number.
