@@ -175,9 +175,13 @@ def mix_summary(docs: DataFrame, **options) -> DataFrame:
 
 
 def cut_words(text: bytes, pieces: list[dict]) -> bytes:
-    """The pieces of a text, each with the white space that follows its words."""
+    """The pieces of a text, each with the white space that follows its words.
+
+    Where the text's last word is followed by another piece, a line break parts them.
+    """
     starts = [m.start() for m in re.finditer(WORD.encode(), text)] + [len(text)]
-    return b"".join(text[starts[p["first_word"]]:starts[p["first_word"] + p["n_words"]]] for p in pieces)
+    parts = [text[starts[p["first_word"]]:starts[p["first_word"] + p["n_words"]]] for p in pieces]
+    return b"".join([part if part[-1:].isspace() else part + b"\n" for part in parts[:-1]] + parts[-1:])
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
