@@ -5,6 +5,8 @@ Jobs:
   anomaly-stream   the same as a Structured Streaming job under a checkpoint
   tick-stream      parse the landed topic into ticks and quarantined rejects
   gated-feed       forward in-session quotes as keyed envelope messages
+  gated-feed-stream  the same as a Structured Streaming job
+  gated-load       forward in-session quotes, then score and upsert only those
   indicator-load   check, parse, clean and append indicator responses
   reclock          rewrite the scored-tick table with timestamp_utc = timestamp
 """
@@ -35,8 +37,20 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("--threshold", type=float, default=3.0)
     a.add_argument("--verdict", choices=["last_window", "any"], default="last_window")
 
+    def records(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--source", help="landed record files (folder or file)")
+        job.add_argument("--kafka-source", help="read the topic from these Kafka servers instead")
+        job.add_argument("--source-topic", default="stock_data")
+
+    def windows(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--size", default="5 minutes")
+        job.add_argument("--slide", default="1 minute")
+        job.add_argument("--threshold", type=float, default=3.0)
+
     s = sub.add_parser("anomaly-stream", help="streaming scoring and upsert")
-    s.add_argument("--source", required=True, help="landed record files (folder or file)")
+    records(s)
+    windows(s)
+    s.add_argument("--delay", default="1 minute", help="how late a quote may arrive")
     s.add_argument("--target", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--alerts")
@@ -48,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--interval", default="1 minute")
 
     t = sub.add_parser("tick-stream", help="streaming parse into ticks and rejects")
-    t.add_argument("--source", required=True)
+    records(t)
     t.add_argument("--ticks", required=True)
     t.add_argument("--rejects", required=True)
     t.add_argument("--checkpoint", required=True)
@@ -60,6 +74,20 @@ def _parser() -> argparse.ArgumentParser:
     g.add_argument("--kafka-servers", help="publish to Kafka instead of the folder")
     g.add_argument("--topic", default="stock_data")
 
+    f = sub.add_parser("gated-feed-stream", help="forward in-session quotes as they arrive")
+    records(f)
+    f.add_argument("--calendar", required=True, help="folder holding markets and listings tables")
+    f.add_argument("--target", help="folder for the keyed messages")
+    f.add_argument("--checkpoint", required=True)
+    f.add_argument("--kafka-servers", help="publish to Kafka instead of the folder")
+    f.add_argument("--topic", default="gated_stock_data")
+
+    o = sub.add_parser("gated-load", help="publish in-session quotes and upsert their scores")
+    o.add_argument("--source", required=True, help="folder holding quote_messages.parquet")
+    o.add_argument("--calendar", required=True, help="folder holding markets and listings tables")
+    o.add_argument("--messages", required=True, help="folder for the keyed messages")
+    o.add_argument("--target", required=True, help="scored-tick table")
+
     i = sub.add_parser("indicator-load", help="load indicator responses")
     i.add_argument("--responses", required=True, help="indicator_responses Parquet table")
     i.add_argument("--target", required=True, help="indicator table (appended)")
@@ -84,21 +112,11 @@ def main(argv: list[str] | None = None) -> int:
         result["rows"] = run_anomaly_load(spark, args.source, args.target, args.rejects, args.alerts,
                                           args.audit, args.size, args.slide, args.threshold,
                                           args.verdict)
-    elif args.job == "anomaly-stream":
-        from marketlens.streaming.jobs import run_anomaly_stream
-        trigger = {"processingTime": args.interval} if args.continuous else None
-        query = run_anomaly_stream(spark, args.source, args.target, args.checkpoint,
-                                   alerts_target=args.alerts, audit_target=args.audit,
-                                   verdict=args.verdict,
-                                   max_files_per_trigger=args.max_files_per_trigger,
-                                   trigger=trigger)
-        query.awaitTermination()
-        result["batches"] = len(query.recentProgress)
-    elif args.job == "tick-stream":
-        from marketlens.streaming.jobs import run_tick_stream
-        query = run_tick_stream(spark, args.source, args.ticks, args.rejects, args.checkpoint)
-        query.awaitTermination()
-        result["batches"] = len(query.recentProgress)
+    elif args.job in ("anomaly-stream", "tick-stream", "gated-feed-stream"):
+        result |= _run_stream(spark, args)
+    elif args.job == "gated-load":
+        from marketlens.plans.store import run_gated_load
+        result["rows"] = run_gated_load(spark, args.source, args.calendar, args.messages, args.target)
     elif args.job == "gated-feed":
         from marketlens.operators.sessions import in_session
         from marketlens.sinks.messages import encode_quotes, publish_to_folder, publish_to_kafka
@@ -127,6 +145,41 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _run_stream(spark, args: argparse.Namespace) -> dict:
+    """Run a streaming job to its end; count its micro-batches and the rows they dropped as late."""
+    from marketlens.sinks.messages import publish_to_kafka
+    from marketlens.sources.calendar import market_symbols, read_listings, read_markets
+    from marketlens.streaming import jobs
+    from marketlens.streaming.source import read_kafka_stream
+    records = (read_kafka_stream(spark, args.kafka_source, args.source_topic) if args.kafka_source
+               else args.source)
+    if records is None:
+        raise SystemExit("give --source or --kafka-source")
+    dropped = jobs.DroppedRows()
+    spark.streams.addListener(dropped)
+    try:
+        if args.job == "anomaly-stream":
+            trigger = {"processingTime": args.interval} if args.continuous else None
+            query = jobs.run_anomaly_stream(
+                spark, records, args.target, args.checkpoint, alerts_target=args.alerts,
+                audit_target=args.audit, size=args.size, slide=args.slide, delay=args.delay,
+                threshold=args.threshold, verdict=args.verdict,
+                max_files_per_trigger=args.max_files_per_trigger, trigger=trigger)
+        elif args.job == "tick-stream":
+            query = jobs.run_tick_stream(spark, records, args.ticks, args.rejects, args.checkpoint)
+        else:
+            calendar = market_symbols(read_markets(spark, args.calendar), read_listings(spark, args.calendar))
+            publish = (lambda messages: publish_to_kafka(messages, args.kafka_servers, args.topic)
+                       ) if args.kafka_servers else None
+            query = jobs.run_gated_feed_stream(spark, records, calendar, args.target, args.checkpoint,
+                                               publish=publish)
+        query.awaitTermination()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(dropped)
+    return {"batches": len(dropped.batches), "dropped_rows": sum(dropped.batches.values())}
+
+
 def _has_day(spark, path: str) -> bool:
     return "day" in spark.read.parquet(path).columns
 

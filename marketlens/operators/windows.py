@@ -11,7 +11,7 @@ joins on the same keys reuse the aggregation's partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import add_seconds, duration_seconds
@@ -30,6 +30,15 @@ def assign_windows(df: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
     return df.withColumn("window_start", w["start"])
 
 
+def price_deviation() -> Column:
+    """Sample deviation of the group's prices, exactly 0 when they are all equal.
+
+    Rounding while parts of a group are merged can otherwise leave a trace.
+    """
+    flat = (F.min("price") == F.max("price")) & (F.count("price") > 1)
+    return F.when(flat, 0.0).otherwise(F.stddev_samp("price"))
+
+
 def window_stats(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
                  time_col: str = "timestamp_utc", count_ticks: bool = False) -> DataFrame:
     """Mean and sample standard deviation of price per symbol and window.
@@ -39,7 +48,7 @@ def window_stats(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
     counts every member tick, NULL prices included.
     """
     size_s = duration_seconds(size)
-    aggs = [F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("stddev_price")]
+    aggs = [F.avg("price").alias("avg_price"), price_deviation().alias("stddev_price")]
     if count_ticks:
         aggs.append(F.count(F.lit(1)).alias("ticks"))
     stats = (assign_windows(ticks.select("symbol", "price", time_col), size, slide, time_col)

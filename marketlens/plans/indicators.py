@@ -7,6 +7,8 @@ observation arrays parsed, labelled with the request, cleaned and loaded.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from marketlens.operators.indicators import (clean_observations, coverage, indic
                                              label_observations, latest_observations, short_names)
 from marketlens.schemas import INDICATOR_COLUMNS
 from marketlens.session import fresh_path
-from marketlens.sinks.tables import append_table, delete_own_folder, path_exists
+from marketlens.sinks.tables import append_table
 from marketlens.sources.indicators import (parse_observations, read_countries,
                                            read_indicator_codes, read_responses, response_check)
 
@@ -97,20 +99,31 @@ def upsert_latest_observations(spark: SparkSession, responses: DataFrame, target
     later load compares against stored rows: the latest request, then the
     highest request id, then the later array element wins, whatever the
     order of loads. Missing values never replace stored ones (they are
-    dropped before the merge). The merged table is staged, then swapped in.
-    Returns the table's row count.
+    dropped before the merge). The merged table becomes a new version beside the
+    old ones, and readers take the newest complete version, so a load that dies
+    halfway changes nothing. Returns the table's row count.
     """
     candidates = clean_observations(label_observations(responses)).select(*LATEST_TABLE_COLUMNS)
-    if path_exists(spark, target):
-        candidates = candidates.unionByName(spark.read.parquet(target).select(*LATEST_TABLE_COLUMNS))
+    if newest_version(spark, target):
+        candidates = candidates.unionByName(read_latest_observations(spark, target))
     merged = latest_per_key(candidates, ["country", "indicator_code", "date"],
                             ["requested_at", "request_id", "obs_pos"],
                             ["indicator", "value", "request_id", "requested_at", "obs_pos"])
-    staging = fresh_path(spark, "indicator-latest-staging")
-    merged.select(*LATEST_TABLE_COLUMNS).write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    delete_own_folder(spark, staging)
-    return spark.read.parquet(target).count()
+    written = f"{target}/version={time.time_ns() // 1000}"
+    merged.select(*LATEST_TABLE_COLUMNS).write.parquet(written)
+    return spark.read.parquet(written).count()
+
+
+def read_latest_observations(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(newest_version(spark, target)).select(*LATEST_TABLE_COLUMNS)
+
+
+def newest_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete version of a table written by ``upsert_latest_observations``."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{target}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((x.getPath().getParent().toString() for x in found), default=None)
 
 
 def run_indicator_load(spark: SparkSession, responses_path: str, target: str,

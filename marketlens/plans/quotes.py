@@ -25,7 +25,7 @@ from marketlens.operators.sessions import in_session, session_counts
 from marketlens.operators.sessions import unmapped_symbols as unmapped
 from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, tumbling_stats, window_stats
 from marketlens.schemas import TICK_COLUMNS
-from marketlens.session import session_time_zone
+from marketlens.session import saved, session_time_zone
 from marketlens.sinks.messages import encode_quotes
 from marketlens.sources.calendar import market_symbols as build_calendar
 from marketlens.sources.calendar import read_listings, read_markets
@@ -35,6 +35,9 @@ from marketlens.sources.quotes import (exploded_quotes, parse_envelopes, project
 
 ZONE_REJECT = "unknown_zone"
 
+#: Tasks that share the ticks of one window, so that a flooded window is split.
+SALT_BUCKETS = 8
+
 
 def _records(spark: SparkSession, source: str) -> DataFrame:
     return read_quote_records(spark, source)
@@ -110,7 +113,7 @@ def tumbling_price_stats(spark: SparkSession, source: str, size=DEFAULT_SIZE) ->
 def tick_window_join(spark: SparkSession, source: str, size=DEFAULT_SIZE,
                      slide=DEFAULT_SLIDE) -> DataFrame:
     """Each tick paired with the statistics of every window holding it."""
-    return tick_window_pairs(quote_ticks(spark, source), size, slide)
+    return tick_window_pairs(quote_ticks(spark, source), size, slide, salt_buckets=SALT_BUCKETS)
 
 
 def price_zscore(spark: SparkSession, source: str, size=DEFAULT_SIZE,
@@ -232,7 +235,7 @@ def exchange_local_rejects(spark: SparkSession, source: str) -> DataFrame:
 
 def price_model(spark: SparkSession, source: str) -> DataFrame:
     """The learned per-symbol deviation model: symbol, center, scale, training_ticks."""
-    return fit_price_model(deviation_features(quote_ticks(spark, source)))
+    return fit_price_model(saved(deviation_features(quote_ticks(spark, source)), "price-deviations"))
 
 
 def symbol_feed_health(spark: SparkSession, source: str) -> DataFrame:

@@ -21,6 +21,9 @@ ENVELOPE = T.StructType([
     ])),
 ])
 
+# An envelope inside an object whose end is only read when the envelope is whole.
+WRAPPED = T.StructType([T.StructField("whole", ENVELOPE), T.StructField("end", T.IntegerType())])
+
 # The landed quote topic: one row per record read from the broker.
 QUOTE_RECORDS = T.StructType([
     T.StructField("msg_id", T.LongType()),

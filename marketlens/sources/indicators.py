@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.schemas import OBSERVATIONS
 from marketlens.session import table_path
+from marketlens.sources.quotes import whole_json
 
 
 def read_responses(spark: SparkSession, source: str) -> DataFrame:
@@ -35,12 +36,11 @@ def with_observations(responses: DataFrame) -> DataFrame:
     array of more than one element whose second element is an array (an
     empty one counts). The status is checked even when the body parses.
     """
-    parts = F.from_json(F.col("body"), "array<string>")
-    second = F.ltrim(F.get(parts, 1))
-    observations = F.when(second.startswith("["), F.from_json(second, OBSERVATIONS))
-    accepted = F.coalesce(
-        (F.col("status") == 200) & (F.size(parts) > 1) & observations.isNotNull(),
-        F.lit(False))
+    whole = F.from_json(whole_json(F.col("body")), "whole array<variant>, end int")
+    second = F.try_variant_get(F.get(whole["whole"], 1), "$", "array<variant>")
+    accepted = F.coalesce((F.col("status") == 200) & (whole["end"] == 1) & second.isNotNull(), F.lit(False))
+    observations = F.coalesce(F.from_json(F.get(F.from_json("body", "array<string>"), 1), OBSERVATIONS),
+                              F.array().cast(OBSERVATIONS))
     return (responses
             .withColumn("accepted", accepted)
             .withColumn("observations", F.when(F.col("accepted"), observations)))

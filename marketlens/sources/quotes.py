@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.scoring import finite_or_null
 from marketlens.functions.time import epoch_to_timestamp
-from marketlens.schemas import ENVELOPE, TICK_COLUMNS
+from marketlens.schemas import TICK_COLUMNS, WRAPPED
 from marketlens.session import table_path
 
 REJECT_COLUMNS = ["msg_id", "pos", "reason", "error"]
@@ -71,7 +71,17 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     without a quoteResponse object. ``error`` holds the JSON text of a
     non-null error value.
     """
-    return records.withColumn("envelope", F.from_json(_non_blank(F.col("value")), ENVELOPE))
+    value = _non_blank(F.col("value"))
+    wrapped = F.from_json(whole_json(value), WRAPPED)
+    return (records.withColumn("wrapped", wrapped).withColumn(
+        "envelope", F.when(value.isNotNull(), F.struct(F.when(
+            F.col("wrapped.end") == 1, F.col("wrapped.whole.quoteResponse")).alias("quoteResponse"))))
+            .drop("wrapped"))
+
+
+def whole_json(value: Column) -> Column:
+    """``value`` inside an object whose last field is only read when nothing but JSON stands before it."""
+    return F.concat(F.lit('{"whole":'), value, F.lit(',"end":1}'))
 
 
 def _non_blank(value: Column) -> Column:
@@ -87,7 +97,8 @@ def _record_reason(value: Column, quote_response: Column) -> Column:
     records whose envelope is missing.
     """
     result = quote_response["result"]
-    is_object = F.from_json(_non_blank(value), "map<string,string>").isNotNull()
+    is_object = F.from_json(whole_json(_non_blank(value)), "whole map<string,string>, end int")
+    is_object = (is_object["end"] == 1) & is_object["whole"].isNotNull()
     return (F.when(value.isNull(), F.lit(UNPARSABLE))
              .when(quote_response.isNull(),
                    F.when(is_object, F.lit(NO_ENVELOPE)).otherwise(F.lit(UNPARSABLE)))

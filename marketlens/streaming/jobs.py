@@ -1,10 +1,9 @@
 """Structured Streaming versions of the quote jobs.
 
 Stateless jobs (records, ticks, rejects, the session-gated feed) read the
-landed topic, drop exact record copies within a short arrival-time
-watermark, and append to folders under a checkpoint; the file sink and
-batch-id folders make a replayed micro-batch rewrite exactly what it wrote
-before.
+topic, drop exact record copies, and append to folders under a checkpoint. They
+have no watermark, so late records are kept; batch-id folders make a replayed
+micro-batch rewrite exactly what it wrote before.
 
 Windowed jobs hold one event-time watermark on ``timestamp_utc`` for all
 symbols (1 minute behind the greatest time seen by earlier micro-batches) and
@@ -15,9 +14,7 @@ dropped (and counted in the query progress as rows dropped by watermark).
 Each micro-batch of closed windows is then scored with the same batch
 operators as the batch jobs and upserted into the target table.
 
-The state holds only open windows. A symbol-window's buffered ticks must fit
-in one state row, which suits quote rates (dozens of ticks per symbol and
-window); for denser data use the batch plan.
+The state holds only open windows, each split over several rows by message.
 
 Every registered job takes (spark, folder of landed tables), runs the stream
 until the available input is consumed (``availableNow``), and returns the
@@ -26,26 +23,31 @@ sink's final content as a batch DataFrame.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from marketlens.functions.scoring import DEFAULT_THRESHOLD, anomaly_flag, price_zscore
 from marketlens.functions.time import duration_seconds, floor_to_slide
 from marketlens.operators.alerts import anomaly_alerts
 from marketlens.operators.dedup import latest_per_key
 from marketlens.operators.sessions import in_session
-from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE
+from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, price_deviation
 from marketlens.schemas import SCORED_TICK_COLUMNS, TICK_COLUMNS
 from marketlens.session import fresh_path, table_path
 from marketlens.sinks.messages import MESSAGE_COLUMNS, encode_quotes
-from marketlens.sinks.tables import audit_rows, read_partitioned, upsert_table
+from marketlens.sinks.tables import audit_rows, path_exists, read_partitioned, upsert_table
 from marketlens.sources.calendar import market_symbols, read_listings, read_markets
 from marketlens.sources.quotes import REJECT_COLUMNS, classify_elements
-from marketlens.streaming.source import RECORD_COLUMNS, read_record_stream, without_copies
+from marketlens.streaming.source import RECORD_COLUMNS, record_stream, without_copies
 
 DEFAULT_DELAY = "1 minute"
 BATCH_COLUMN = "batch_id"
+STATE_PARTS = 8
+ALERTS = "symbol string, timestamp timestamp, price double, message string"
 _TICK_STRUCT = ["msg_id", "pos", "price", "timestamp", "timestamp_utc", "percent_change"]
 
 
@@ -94,8 +96,32 @@ def read_batch_parts(spark: SparkSession, path: str, columns: list[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
+class DroppedRows(StreamingQueryListener):
+    """Counts every micro-batch of a query, and the rows it dropped as late.
+
+    Progress arrives on a thread of its own, shortly after the micro-batch.
+    ``batches`` maps each batch id to its dropped rows.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[int, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(state.numRowsDroppedByWatermark for state in event.progress.stateOperators)
+        self.batches[event.progress.batchId] = self.batches.get(event.progress.batchId, 0) + dropped
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
-    """Per micro-batch: batch id and rows its stateful operators dropped as late."""
+    """Per recent micro-batch: batch id and rows its stateful operators dropped as late."""
     report = []
     for progress in query.recentProgress:
         dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
@@ -105,61 +131,93 @@ def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
     return report
 
 
+def query_label(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a query keeps with its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 # Stateless jobs ------------------------------------------------------------
 
-def run_record_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
+def _start_record_job(spark: SparkSession, records: DataFrame | str, columns: list[str],
+                      write: Callable[[DataFrame, int], None], checkpoint: str,
+                      max_files_per_trigger: int | None, trigger: dict | None) -> StreamingQuery:
+    """Call ``write`` with the new records of every micro-batch."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write(without_copies(batch, batch_id, f"{checkpoint}/seen-records"), batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = record_stream(spark, records, max_files_per_trigger).select(*columns)
+    return _start(stream.writeStream.foreachBatch(once), checkpoint, trigger)
+
+
+def run_record_stream(spark: SparkSession, records: DataFrame | str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Copy the landed topic to ``target`` as a stream, one row per record."""
-    records = without_copies(read_record_stream(spark, records_path, max_files_per_trigger))
-    writer = records.select(*RECORD_COLUMNS).writeStream.format("parquet").option("path", target)
-    return _start(writer, checkpoint, trigger)
+    """Copy the topic to ``target`` as a stream, one row per record."""
+    return _start_record_job(spark, records, RECORD_COLUMNS,
+                             lambda new, batch_id: write_batch_part(new, target, batch_id),
+                             checkpoint, max_files_per_trigger, trigger)
 
 
-def run_tick_stream(spark: SparkSession, records_path: str, ticks_target: str,
+def run_tick_stream(spark: SparkSession, records: DataFrame | str, ticks_target: str,
                     rejects_target: str, checkpoint: str,
                     max_files_per_trigger: int | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Parse landed records into ticks and quarantine rejects, micro-batch by micro-batch."""
-    records = without_copies(read_record_stream(spark, records_path, max_files_per_trigger))
-    elements = classify_elements(records.select("msg_id", "value"))
+    """Parse records into ticks and quarantine rejects, micro-batch by micro-batch."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(new: DataFrame, batch_id: int) -> None:
+        elements = classify_elements(new).persist()
         try:
-            write_batch_part(batch.where(F.col("reason").isNull()).select(*TICK_COLUMNS),
+            write_batch_part(elements.where(F.col("reason").isNull()).select(*TICK_COLUMNS),
                              ticks_target, batch_id)
-            write_batch_part(batch.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
+            write_batch_part(elements.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS),
                              rejects_target, batch_id)
         finally:
-            batch.unpersist()
+            elements.unpersist()
 
-    return _start(elements.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start_record_job(spark, records, ["msg_id", "value"], write, checkpoint,
+                             max_files_per_trigger, trigger)
 
 
-def run_gated_feed_stream(spark: SparkSession, records_path: str, calendar: DataFrame,
-                          target: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Forward in-session ticks as keyed envelope messages (a stream-static join)."""
-    records = without_copies(read_record_stream(spark, records_path, max_files_per_trigger))
-    elements = classify_elements(records.select("msg_id", "value"))
-    ticks = elements.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
-    messages = encode_quotes(in_session(ticks, calendar), zone_col="timezone")
-    writer = messages.select(*MESSAGE_COLUMNS).writeStream.format("parquet").option("path", target)
-    return _start(writer, checkpoint, trigger)
+def run_gated_feed_stream(spark: SparkSession, records: DataFrame | str, calendar: DataFrame,
+                          target: str | None, checkpoint: str,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                          publish: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+    """Forward in-session ticks as keyed envelope messages, to a folder or through ``publish``.
+
+    A replayed micro-batch rewrites its folder; ``publish`` gets it again.
+    """
+
+    def write(new: DataFrame, batch_id: int) -> None:
+        ticks = classify_elements(new).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+        messages = encode_quotes(in_session(ticks, calendar), zone_col="timezone").select(*MESSAGE_COLUMNS)
+        if publish:
+            publish(messages)
+        else:
+            write_batch_part(messages, target, batch_id)
+
+    return _start_record_job(spark, records, ["msg_id", "value"], write, checkpoint,
+                             max_files_per_trigger, trigger)
 
 
 # Windowed jobs -------------------------------------------------------------
 
 def windowed_tick_sets(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
                        delay=DEFAULT_DELAY) -> DataFrame:
-    """Per symbol and closed window: its distinct ticks, emitted once in append mode."""
+    """Per symbol and closed window: its distinct ticks, emitted once in append mode.
+
+    A window comes in up to STATE_PARTS rows, so that one flooded with copies is
+    held by several tasks and state rows.
+    """
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     delay_s = duration_seconds(delay)
     w = F.window(F.col("timestamp_utc"), f"{size_s} seconds", f"{slide_s} seconds")
     return (ticks.withWatermark("timestamp_utc", f"{delay_s} seconds")
-            .groupBy(F.col("symbol"), w.alias("window"))
+            .groupBy(F.col("symbol"), w.alias("window"), F.pmod(F.xxhash64("msg_id"), F.lit(STATE_PARTS)).alias("part"))
             .agg(F.collect_set(F.struct(*_TICK_STRUCT)).alias("ticks"))
             .select("symbol", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "ticks"))
@@ -171,7 +229,7 @@ def closed_window_pairs(closed: DataFrame, threshold: float = DEFAULT_THRESHOLD)
                           F.explode("ticks").alias("t")).select(
         "symbol", "window_start", "window_end", *[F.col(f"t.{c}").alias(c) for c in _TICK_STRUCT])
     stats = (pairs.groupBy("symbol", "window_start")
-             .agg(F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("stddev_price")))
+             .agg(F.avg("price").alias("avg_price"), price_deviation().alias("stddev_price")))
     scored = pairs.join(stats, ["symbol", "window_start"])
     z = price_zscore(F.col("price"), F.col("avg_price"), F.col("stddev_price"))
     return (scored.withColumn("z_score", z)
@@ -181,7 +239,7 @@ def closed_window_pairs(closed: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 def closed_window_stats(closed: DataFrame) -> DataFrame:
     pairs = closed.select("symbol", "window_start", "window_end", F.explode("ticks.price").alias("price"))
     return (pairs.groupBy("symbol", "window_start", "window_end")
-            .agg(F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("stddev_price")))
+            .agg(F.avg("price").alias("avg_price"), price_deviation().alias("stddev_price")))
 
 
 def verdict_rows(pairs: DataFrame, slide=DEFAULT_SLIDE) -> DataFrame:
@@ -202,19 +260,19 @@ def any_window_rows(pairs: DataFrame) -> DataFrame:
             .select(*SCORED_TICK_COLUMNS))
 
 
-def stream_ticks(spark: SparkSession, records_path: str,
+def stream_ticks(spark: SparkSession, records: DataFrame | str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    records = read_record_stream(spark, records_path, max_files_per_trigger)
+    records = record_stream(spark, records, max_files_per_trigger)
     elements = classify_elements(records.select("msg_id", "value"))
     return elements.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
 
 
-def run_window_stats_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
+def run_window_stats_stream(spark: SparkSession, records: DataFrame | str, target: str, checkpoint: str,
                             size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, delay=DEFAULT_DELAY,
                             max_files_per_trigger: int | None = None,
                             trigger: dict | None = None) -> StreamingQuery:
     """Append each closed window's price statistics once."""
-    closed = windowed_tick_sets(stream_ticks(spark, records_path, max_files_per_trigger),
+    closed = windowed_tick_sets(stream_ticks(spark, records, max_files_per_trigger),
                                 size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -224,13 +282,13 @@ def run_window_stats_stream(spark: SparkSession, records_path: str, target: str,
                   current_watermark_session=spark)
 
 
-def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
+def run_pair_score_stream(spark: SparkSession, records: DataFrame | str, target: str, checkpoint: str,
                           size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, delay=DEFAULT_DELAY,
                           threshold: float = DEFAULT_THRESHOLD,
                           max_files_per_trigger: int | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
     """Append each closed window's tick-window scores and flags once."""
-    closed = windowed_tick_sets(stream_ticks(spark, records_path, max_files_per_trigger),
+    closed = windowed_tick_sets(stream_ticks(spark, records, max_files_per_trigger),
                                 size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -249,7 +307,7 @@ def run_pair_score_stream(spark: SparkSession, records_path: str, target: str, c
                   current_watermark_session=spark)
 
 
-def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, checkpoint: str,
+def run_anomaly_stream(spark: SparkSession, records: DataFrame | str, target: str, checkpoint: str,
                        alerts_target: str | None = None, audit_target: str | None = None,
                        size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, delay=DEFAULT_DELAY,
                        threshold: float = DEFAULT_THRESHOLD, verdict: str = "last_window",
@@ -262,7 +320,7 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
     stored row. Alerts for flagged rows and one audit row per micro-batch are
     written under the micro-batch id, so a replay rewrites them in place.
     """
-    closed = windowed_tick_sets(stream_ticks(spark, records_path, max_files_per_trigger),
+    closed = windowed_tick_sets(stream_ticks(spark, records, max_files_per_trigger),
                                 size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -273,7 +331,8 @@ def run_anomaly_stream(spark: SparkSession, records_path: str, target: str, chec
         rows = (verdict_rows(pairs, slide) if verdict == "last_window" else any_window_rows(pairs))
         rows = rows.persist()
         try:
-            count = upsert_table(rows, target, keep_flag="is_anomaly" if verdict == "any" else None)
+            count = upsert_table(rows, target, keep_flag="is_anomaly" if verdict == "any" else None,
+                                 label=f"{query_label(spark, checkpoint)}-{batch_id}")
             if alerts_target:
                 write_batch_part(anomaly_alerts(rows), alerts_target, batch_id)
             if audit_target:
@@ -304,7 +363,7 @@ def run_scored_upsert_stream(spark: SparkSession, scored_path: str, target: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SCORED_TICK_COLUMNS).persist()
         try:
-            count = upsert_table(rows, target)
+            count = upsert_table(rows, target, label=f"{query_label(spark, checkpoint)}-{batch_id}")
             if audit_target:
                 write_batch_part(audit_rows(spark, batch_id, count), audit_target, batch_id)
         finally:
@@ -379,31 +438,21 @@ def _anomaly_stream_outputs(spark: SparkSession, source: str, verdict: str) -> s
     return out
 
 
-def _final_table(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return read_partitioned(spark, path)
-    except Exception:
-        from marketlens.schemas import SCORED_TICK
-        return spark.createDataFrame([], SCORED_TICK)
-
-
 def quote_anomalies_stream(spark: SparkSession, source: str) -> DataFrame:
     """The scored-tick table after the topic is streamed to its end (last-window verdict)."""
     out = _anomaly_stream_outputs(spark, source, "last_window")
-    return _final_table(spark, f"{out}/scored")
+    return read_partitioned(spark, f"{out}/scored")
 
 
 def stream_any_verdict_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The scored-tick table when every closed window's flag is ORed into the stored row."""
     out = _anomaly_stream_outputs(spark, source, "any")
-    return _final_table(spark, f"{out}/scored")
+    return read_partitioned(spark, f"{out}/scored")
 
 
 def stream_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alerts written alongside the streaming anomaly job, one per flagged key."""
     out = _anomaly_stream_outputs(spark, source, "last_window")
-    try:
-        return read_batch_parts(spark, f"{out}/alerts", ["symbol", "timestamp", "price", "message"])
-    except Exception:
-        return spark.createDataFrame([], "symbol string, timestamp timestamp, price double, "
-                                         "message string")
+    if not path_exists(spark, f"{out}/alerts"):
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(f"{out}/alerts").select("symbol", "timestamp", "price", "message")

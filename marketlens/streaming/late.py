@@ -32,17 +32,31 @@ def arrival_watermarks(ticks: DataFrame, delay=DEFAULT_DELAY, block_size: int =
     """Per msg_id: the watermark a record sees when every record is its own micro-batch."""
     delay_us = duration_seconds(delay) * 1_000_000
     records = (ticks.where(F.col("msg_id").isNotNull())
-               .groupBy("msg_id").agg(F.max(F.unix_micros("timestamp_utc")).alias("rec_max"))
-               .withColumn("block", F.floor(F.col("msg_id") / F.lit(int(block_size)))))
-    blocks = records.groupBy("block").agg(F.max("rec_max").alias("block_max"))
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = blocks.select("block", F.max("block_max").over(earlier_blocks).alias("before_block"))
-    earlier_in_block = (Window.partitionBy("block").orderBy("msg_id")
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    within = records.withColumn("before_record", F.max("rec_max").over(earlier_in_block))
-    joined = within.join(prefix, "block", "left")
-    seen = F.greatest(F.col("before_block"), F.col("before_record"))
-    return joined.select("msg_id", (seen - F.lit(delay_us)).alias("watermark_us"))
+               .groupBy("msg_id").agg(F.max(F.unix_micros("timestamp_utc")).alias("rec_max")))
+    seen = running_max_before(records, "msg_id", "rec_max", block_size)
+    return seen.select("msg_id", (F.col("before") - F.lit(delay_us)).alias("watermark_us"))
+
+
+def running_max_before(rows: DataFrame, order: str, value: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``before``: the greatest ``value`` among rows with a smaller ``order``, a unique whole number.
+
+    Rows are summed up in blocks of ``block_size`` numbers, these in blocks of
+    blocks, and so on until one block spans all of a 64-bit range. No task thus
+    holds more than ``block_size`` rows, however sparse the numbers are.
+    """
+    levels, span = [rows.select(F.col(order).alias("at"), F.col(value).alias("most"))], 1
+    while span < 1 << 63:
+        span *= max(2, int(block_size))
+        levels.append(levels[-1].groupBy(F.floor(F.col("at") / F.lit(int(block_size))).alias("at"))
+                      .agg(F.max("most").alias("most")))
+    before = levels.pop().select(F.col("at").alias("block"), F.lit(None).cast("long").alias("earlier"))
+    while levels:
+        level = levels.pop().withColumn("block", F.floor(F.col("at") / F.lit(int(block_size))))
+        within = F.max("most").over(Window.partitionBy("block").orderBy("at")
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+        before = (level.withColumn("within", within).join(before, "block")
+                  .select(F.col("at").alias("block"), F.greatest("within", "earlier").alias("earlier")))
+    return rows.join(before.select(F.col("block").alias(order), F.col("earlier").alias("before")), order)
 
 
 def late_ticks(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE, delay=DEFAULT_DELAY,

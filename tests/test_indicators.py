@@ -106,7 +106,7 @@ def test_short_names(spark):
 
 
 def test_repeatable_load_into_a_table_is_order_independent(spark, scratch):
-    from marketlens.plans.indicators import upsert_latest_observations
+    from marketlens.plans.indicators import read_latest_observations, upsert_latest_observations
     t = dt.datetime(2024, 1, 1)
     old = spark.createDataFrame([(1, "US", "FP.CPI.TOTL.ZG", t, 200, body(obs("2024", 1.0), obs("2023", 2.0)))],
                                 SCHEMA)
@@ -116,7 +116,7 @@ def test_repeatable_load_into_a_table_is_order_independent(spark, scratch):
     def load(order, path):
         for batch in order:
             upsert_latest_observations(spark, batch, path)
-        return sorted((r.date, r.value, r.request_id) for r in spark.read.parquet(path).collect())
+        return sorted((r.date, r.value, r.request_id) for r in read_latest_observations(spark, path).collect())
 
     forward = load([old, new], f"{scratch}/a")
     backward = load([new, old], f"{scratch}/b")
