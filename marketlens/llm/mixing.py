@@ -158,7 +158,8 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
               .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")))
               .withColumn("n_words", F.least("size", (F.col("block") + 1) * block_words - F.col("start"))
                           - F.col("first_word")).drop("size"))
-    return placed, places.join(pieces, ["source_no", "block"]).drop("block")
+    # Both sides grow with the corpus; Spark takes the places for small, as they stem from a short range.
+    return placed, places.hint("merge").join(pieces, ["source_no", "block"]).drop("block")
 
 
 def mix_summary(docs: DataFrame, **options) -> DataFrame:

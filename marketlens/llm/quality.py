@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.llm.samples import is_held_out, labelled_sample
 from marketlens.session import saved
@@ -181,14 +182,14 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [model.score(text.as_py()) for text in batch.column("quality_text")]
-            kept = batch.drop_columns(["quality_text"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.float64())],
-                                             [*kept.schema.names, "quality_score"])
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                scores = [model.score((text.as_py() or "").encode()) for text in part.column(text_col)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())],
+                                                 [*part.schema.names, "quality_score"])
 
     rows = docs.drop("quality_score")
-    schema = rows.schema.add("quality_score", "double")
-    return rows.withColumn("quality_text", F.col(text_col).cast("binary")).mapInArrow(scored, schema)
+    return rows.mapInArrow(scored, StructType([*rows.schema.fields, StructField("quality_score", DoubleType())]))
 
 
 def is_good(score_col: str = "quality_score") -> Column:
