@@ -14,7 +14,14 @@ from marketlens.session import fresh_path, table_path
 END_ID = 2
 
 
+#: Rows that Spark hands to Python at once. Its own 10,000 whole documents take much memory.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Sets the session's Arrow batches to BATCH_ROWS, unless it has a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     return spark.read.parquet(table_path(folder, name))
 
 

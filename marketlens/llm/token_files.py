@@ -15,6 +15,7 @@ that wants some documents finds their frames in the two tables at the end.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -36,7 +37,7 @@ HAS_CHECKSUMS = 0x80
 FRAME_TOKENS = 1 << 16
 FILE_BYTES = 8 << 20
 #: Longer and later words are rare and are encoded anew each time.
-KEPT_WORD_LETTERS, KEPT_WORDS = 40, 300_000
+KEPT_WORD_LETTERS, KEPT_WORDS = 40, 150_000
 
 
 class WordEncoder:
@@ -51,6 +52,8 @@ class WordEncoder:
     CLOSING = r"([a-z0-9])([!-&(-/:-@\[-`{-~]+)([\x20\x09-\x0D]|$)"
 
     def __init__(self, path: str):
+        # Spark runs a task per core already; the library's threads would only hold memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
         vocabulary = self.whole.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
