@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import connected_components
 from marketlens.session import saved
 
-#: A shingle is this many characters from the start of a word on; the last ones are shorter.
-SHINGLE = r"(?<!\S)(?=(\S.{0,11}))"
+#: A shingle is up to 12 characters from the start of a word on, or from any character after a word's
+#: first 12, so that addresses and texts without spaces count whole. Each match takes what no shingle starts in.
+SHINGLE = r"(?=(\S.{0,11}))(?:(?<!\S)\S{1,12}|\S)"
 SIMILARITY = 0.8
 #: Bands and the signature's values in each: of pairs at SIMILARITY, 99 in 100 share a band.
 BANDS, ROWS = 7, 3

@@ -91,6 +91,16 @@ def test_line_dedup_keeps_first_of_resembling_lines(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_reads_words_to_their_end(spark):
+    # Addresses and unspaced texts are made up for the test.
+    start, long = "今日は天気がとても良いので", "".join(chr(0x4E00 + 7 * i) for i in range(200))
+    lines = ["https://example.org/a", "https://example.org/b", "QUJDREVGR0hJSktMTU5PUFFS", "QUJDREVGR0hJSktMTU5PUFFT",
+             f"{start}散歩に行きました", f"{start}家で本を読みました", long]
+    docs = documents(spark, ["\n".join(lines), f"{long[:90]}新{long[90:]}"])
+    found = {x.doc_id: (x.text, x.n_dropped) for x in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {0: ("\n".join(lines), 0), 1: ("", 1)}
+
+
 def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
     item = [f"w{i}" for i in range(40)]
     fifth = " ".join("changed" if i % 6 == 5 else x for i, x in enumerate(item))
