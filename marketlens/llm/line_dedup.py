@@ -1,10 +1,8 @@
-"""Dropping lines that an earlier line of the corpus resembles, by MinHash."""
+"""Dropping lines that an earlier line of the corpus resembles, compared by their shingles."""
 
 from __future__ import annotations
 
-import random
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -14,10 +12,12 @@ from marketlens.session import saved
 #: first 12, so that addresses and texts without spaces count whole. Each match takes what no shingle starts in.
 SHINGLE = r"(?=(\S.{0,11}))(?:(?<!\S)\S{1,12}|\S)"
 SIMILARITY = 0.8
-#: Bands and the signature's values in each: of pairs at SIMILARITY, 99 in 100 share a band.
-BANDS, ROWS = 7, 3
-#: Members of a band's bucket that each member is compared with, besides the first.
-NEIGHBOURS = 3
+#: The frequent shingles told apart from the rest, at most, and the slots of the table that holds them.
+FREQUENT, SLOTS = 1 << 14, 1 << 17
+#: One document in so many is read to find them.
+READ_ONE_IN = 16
+#: Where more lines than this meet, most are first linked through two of them.
+CROWD = 16
 
 
 def shingles(line: Column) -> Column:
@@ -26,16 +26,32 @@ def shingles(line: Column) -> Column:
                                         lambda x: F.xxhash64(x)))
 
 
-def bands(hashes: Column) -> Column:
-    """One hash per band of the line's MinHash signature.
+def frequency_table(docs: DataFrame) -> bytes:
+    """One byte per slot of shingle hashes: how often they occur, as a power of two, 0 for rare ones.
 
-    Exclusive or with a constant reorders the 64-bit hashes, so each constant
-    gives a MinHash of its own from one pass over the text.
+    It only sets the order in which shingles are compared, so neither the part
+    of the documents it is drawn from nor its fixed size changes any result.
     """
-    draw = random.Random(7)
-    least = lambda: (lambda key: F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(F.lit(key)))))(
-        draw.getrandbits(64) - (1 << 63))
-    return F.array(*(F.xxhash64(*(least() for _ in range(ROWS))) for _ in range(BANDS)))
+    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(READ_ONE_IN)) == 0)
+    lines = part.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    counts = lines.select(F.explode(shingles(F.col("line"))).alias("shingle")).groupBy("shingle").count()
+    table = bytearray(SLOTS)
+    for row in counts.where("count > 3").orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect():
+        slot = row.shingle % SLOTS
+        table[slot] = max(table[slot], row["count"].bit_length())
+    return bytes(table)
+
+
+def rare_first(hashes: Column, table: bytes) -> Column:
+    """A line's shingles in an order that all lines share: rare ones first, then by hash."""
+    slot = lambda x: x.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1
+    level = lambda x: F.ascii(F.substring(F.lit(table), slot(x), F.lit(1)).cast("string")).cast("long")
+    return F.sort_array(F.transform(hashes, lambda x: F.shiftleft(level(x), 56).bitwiseOR(F.shiftrightunsigned(x, 8))))
+
+
+def first_ones(size: Column) -> Column:
+    """How many of a line's first shingles must hold one of any line that is SIMILARITY alike."""
+    return F.greatest(F.lit(0), size - F.ceil(SIMILARITY * size - 1e-6) + 1).cast("int")
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -44,14 +60,23 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
                        F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
-def resembling_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Pairs ``(left, right)`` of different lines, as hashes, whose shingles are SIMILARITY alike."""
-    buckets = lines.select("line_hash", F.posexplode("bands").alias("band", "bucket"))
-    order = Window.partitionBy("band", "bucket").orderBy("line_hash")
-    others = [F.first("line_hash").over(order), *(F.lag("line_hash", i).over(order) for i in range(1, NEIGHBOURS + 1))]
-    near = buckets.select(F.col("line_hash").alias("left"), F.array_distinct(F.array(*others)).alias("others"))
-    pairs = saved(near.select("left", F.explode("others").alias("right")).where("left <> right").distinct(),
-                  "line-pairs")
+def parity(hashes: Column) -> Column:
+    """64 bits, each telling whether an odd number of the hashes falls on it.
+
+    Two lines' bits differ in no more places than their shingles do.
+    """
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda all_bits, x: all_bits.bitwiseXOR(bit(x)))
+
+
+def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs ``(left, right)`` of line hashes whose shingles are SIMILARITY alike."""
+    one, other = (lines.select(F.col("line_hash").alias(side), F.col("size").alias(f"{side}_size"),
+                               F.col("parity").alias(f"{side}_parity")) for side in ("left", "right"))
+    differing = F.bit_count(F.col("left_parity").bitwiseXOR(F.col("right_parity")))
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("left_size") + F.col("right_size"))
+    pairs = saved(pairs.distinct().join(one, "left").join(other, "right").where(differing <= most + 1e-6)
+                  .select("left", "right"), "line-pairs")
     asked = pairs.select(F.col("left").alias("line_hash")).union(pairs.select("right")).distinct()
     texts = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"), "line")
     sets = saved(texts.join(asked, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
@@ -62,6 +87,53 @@ def resembling_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("one") + F.size("other") - shared)).select("left", "right")
 
 
+def enough(rest: Column, sizes: Column) -> Column:
+    """Whether ``rest`` shingles can be all that lines with ``sizes`` in sum share, if SIMILARITY alike."""
+    return rest >= SIMILARITY / (1 + SIMILARITY) * sizes - 1e-6
+
+
+def met_pairs(meetings: DataFrame, *apart: str) -> DataFrame:
+    """Pairs ``(left, right)`` of lines that meet on a shingle, differ in ``apart`` and may be alike."""
+    columns = ["line_hash", "size", "rest", *apart]
+    one, other = (meetings.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in columns)) for side in (1, 2))
+    pairs = one.join(other, "shingle").where("line_hash_1 < line_hash_2").where(
+        enough(F.least("rest_1", "rest_2"), F.col("size_1") + F.col("size_2")))
+    for name in apart:
+        pairs = pairs.where(F.col(f"{name}_1") != F.col(f"{name}_2"))
+    return pairs.select(F.col("line_hash_1").alias("left"), F.col("line_hash_2").alias("right"))
+
+
+def resembling_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(node, component)`` of all lines, as hashes, that resemblance connects.
+
+    Two sets of shingles that are SIMILARITY alike share one of their first, in
+    the common order, and from there on both are long enough for all they must
+    share. So lines meet on each of their first shingles, and no pair is lost.
+    In a crowd, each line is first compared with two others; then all pairs that
+    this leaves unconnected are compared, so a group of near copies stays cheap.
+    """
+    starts = lines.select("line_hash", "size", F.posexplode("first").alias("at", "shingle")).select(
+        "shingle", "line_hash", "size", (F.col("size") - F.col("at")).alias("rest"))
+    met = saved(starts.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"), F.max("line_hash").alias("right"),
+        F.min("rest").alias("rest"), F.sum("size").alias("sizes")).where("lines > 1"), "line-meetings")
+    twos = met.where("lines = 2").where(enough(F.col("rest"), F.col("sizes"))).select("left", "right")
+    more = saved(starts.join(met.where("lines > 2").select("shingle", "lines", "left", "right"), "shingle"),
+                 "line-crowds")
+    crowds = more.where(F.col("lines") > CROWD)
+    ends = crowds.select("line_hash", F.explode(F.array("left", "right")).alias("end")).where("line_hash <> end")
+    pairs = twos.union(met_pairs(more.where(F.col("lines") <= CROWD))).union(
+        ends.select(F.least("line_hash", "end"), F.greatest("line_hash", "end")))
+    linked = connected_components(alike(docs, lines, pairs), "left", "right")
+
+    grouped = saved(crowds.join(linked, crowds.line_hash == linked.node, "left").select(
+        "shingle", "line_hash", "size", "rest", F.coalesce("component", "line_hash").alias("component")), "line-groups")
+    apart = grouped.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    unlinked = met_pairs(grouped.join(apart.where("least <> most").select("shingle"), "shingle"), "component")
+    links = alike(docs, lines, unlinked)
+    return connected_components(linked.select("node", "component").union(links), "node", "component")
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)``: every text without its repeated lines.
 
@@ -72,17 +144,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     count as one document and stay repeated; no rows give no rows.
 
     Equal lines meet as one hash before anything is compared, so copies cost
-    nothing. In a bucket of many different lines, each is compared with the
-    first and with its neighbours, and components join up what is alike.
+    nothing.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     blank = F.trim("line") == ""
-    # The shingles are a column of their own, so that the signature's many values share them.
-    places = saved(numbered_lines(docs).withColumn("set", F.when(~blank, shingles(F.col("line")))).select(
-        "doc_id", "version", "place", F.when(~blank, F.xxhash64("line")).alias("line_hash"),
-        F.when(~blank, bands(F.col("set"))).alias("bands")), "line-places")
-    lines = places.where("line_hash is not null").groupBy("line_hash").agg(F.first("bands").alias("bands"))
-    linked = connected_components(resembling_lines(docs, lines), "left", "right")
+    table = frequency_table(docs)
+    line_hash = F.when(~blank, F.xxhash64("line")).alias("line_hash")
+    places = saved(numbered_lines(docs).select("doc_id", "version", "place", line_hash), "line-places")
+    # The shingles are a column of their own, so that they are hashed once.
+    sets = numbered_lines(docs).where(~blank).select(line_hash, rare_first(shingles(F.col("line")), table).alias("set"))
+    lines = saved(sets.select("line_hash", F.size("set").alias("size"), parity(F.col("set")).alias("parity"), F.slice(
+        "set", 1, first_ones(F.size("set"))).alias("first")).where("size > 0").groupBy("line_hash").agg(
+        *(F.first(x).alias(x) for x in ("size", "parity", "first"))), "lines")
+    linked = resembling_lines(docs, lines)
 
     at = F.struct("doc_id", "version", "place")
     grouped = places.join(linked, places.line_hash == linked.node, "left").select(

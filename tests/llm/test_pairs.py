@@ -1,12 +1,14 @@
 """Search and duplicate operators against brute-force versions on small rows."""
 
 import itertools
+import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from marketlens.llm import components, decontamination, line_dedup, search, simhash
-from texts import ODD, documents, prose
+from texts import ODD, documents, prose, word
 
 
 def plain_components(nodes, linked):
@@ -101,6 +103,24 @@ def test_line_dedup_reads_words_to_their_end(spark):
     assert found == {0: ("\n".join(lines), 0), 1: ("", 1)}
 
 
+def test_line_dedup_finds_every_pair_that_is_alike(spark):
+    # Lines from one template, and short ones with a changed end, are made up for the test.
+    rng = random.Random(6)
+    template = [word(rng) for _ in range(40)]
+    lines = [" ".join(word(rng) if rng.random() < 0.05 else x for x in template) for _ in range(300)]
+    for _ in range(150):
+        short = [word(rng) + "abcdefgh" for _ in range(rng.randint(5, 12))]
+        lines += [" ".join(short), " ".join([*short[:-1], "changed"]), " ".join([*short, "more"])]
+    lines = list(dict.fromkeys(lines))
+    rows = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    sets = {x.id: set(x.set) for x in rows.select("id", line_dedup.shingles(F.col("line")).alias("set")).collect()}
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2)
+              if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    first = plain_components(sets, linked)
+    found = line_dedup.drop_repeated_lines(documents(spark, lines)).where("n_dropped = 0").select("doc_id").collect()
+    assert {x.doc_id for x in found} == {x for x in sets if first[x] == x}
+
+
 def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
     item = [f"w{i}" for i in range(40)]
     fifth = " ".join("changed" if i % 6 == 5 else x for i, x in enumerate(item))
