@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, mixing, quality, queries, simhash
 from marketlens.session import saved
@@ -24,9 +25,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return docs.select(*COLUMNS).join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep of each group of near copies one row, of those with the smallest id.
+
+    Rows are told apart by id and text, so an id may repeat.
+    """
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("key"))
+    found = simhash.near_duplicates(keyed, id_col="key").select(F.col("doc_id").alias("key"), "component_id")
+    first = found.join(keyed.select("key", "doc_id"), "key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "key")).alias("first"))
+    return keyed.join(first.select("first.key"), "key").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -80,8 +80,12 @@ def shard_counts(totals: np.ndarray, shard: int, shards: int, slots: int, seed:
 
 def packed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
            source_col: str = "source") -> DataFrame:
-    """``(doc_id, source, size)`` with the number of words of every whole text; NULL has none."""
+    """``(doc_id, source, version, size)`` with the number of words of every whole text; NULL has none.
+
+    ``version`` tells rows of one id apart by text and source.
+    """
     return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                       F.xxhash64(text_col, source_col).alias("version"),
                        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
@@ -98,9 +102,9 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     when it is used up: no block is drawn twice before every other one was drawn,
     and none more than ``most`` times, rounded up.
 
-    The first table has a row per document: ``doc_id, source, size, source_no,
+    The first table has a row per document: ``doc_id, version, source, size, source_no,
     source_size, target, start``. The second has one per drawn piece of a document:
-    ``shard, position`` of the block in the mix, ``source_no, doc_id, start, turn``
+    ``shard, position`` of the block in the mix, ``source_no, doc_id, version, start, turn``
     (how often the permutation had started over), ``first_word`` and ``n_words``.
     Repeated rows are documents of their own; empty and NULL texts are never drawn;
     no rows give no rows. One row per source passes through the driver.
@@ -127,9 +131,9 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy("source_no", "chunk").agg(F.sum("size").alias("chunk_size")).select(
         "source_no", "chunk", F.sum("chunk_size").over(earlier("source_no").orderBy("chunk")).alias("before"))
-    within = F.sum("size").over(earlier("source_no", "chunk").orderBy("doc_id", "size"))
+    within = F.sum("size").over(earlier("source_no", "chunk").orderBy("doc_id", "size", "version"))
     placed = saved(rows.withColumn("within", within).join(before, ["source_no", "chunk"]).select(
-        "doc_id", "source", "size", "source_no", "source_size", "target",
+        "doc_id", "version", "source", "size", "source_no", "source_size", "target",
         (F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))).alias("start")), "mix-documents")
 
     slots = int(drawn.sum())
@@ -153,7 +157,7 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
         filled, "shard long, position long, source_no long, turn long, block long")
     end = F.col("start") + F.col("size")
     pieces = (placed.where("size > 0")
-              .select("source_no", "doc_id", "start", "size", F.explode(F.sequence(
+              .select("source_no", "doc_id", "version", "start", "size", F.explode(F.sequence(
                   F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
               .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")))
               .withColumn("n_words", F.least("size", (F.col("block") + 1) * block_words - F.col("start"))
@@ -189,10 +193,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each with the words taken of it, repeats after one another.
 
     Keeps the columns ``doc_id, text, lang, source, n_chars``. Documents of which
-    nothing is taken are left out. Ids are taken to be unique.
+    nothing is taken are left out. Repeated rows are documents of their own.
     """
     pieces = draw_mix(docs, **options)[1]
-    taken = pieces.groupBy("doc_id").agg(
+    taken = pieces.groupBy("doc_id", "version", "start").agg(
         F.sort_array(F.collect_list(F.struct("turn", "first_word", "n_words"))).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +209,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
                     [part.column(0), pa.array(texts, pa.binary()), part.column(2), part.column(3)],
                     ["doc_id", "text", "lang", "source"])
 
-    whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang", "source")
-    cut_docs = whole.join(taken, "doc_id").mapInArrow(cut, "doc_id long, text binary, lang string, source string")
+    # Equal rows meet as one, which then joins the pieces of each.
+    whole = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "lang", "source",
+                        F.xxhash64("text", "source").alias("version")).dropDuplicates(["doc_id", "version"])
+    cut_docs = whole.join(taken, ["doc_id", "version"]).select("doc_id", "text", "lang", "source", "pieces").mapInArrow(
+        cut, "doc_id long, text binary, lang string, source string")
     return cut_docs.select("doc_id", F.col("text").cast("string").alias("text"), "lang", "source").withColumn(
         "n_chars", F.length("text").cast("long"))

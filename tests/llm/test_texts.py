@@ -111,6 +111,19 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mix_summary(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_one_row_per_copy_and_their_own_words(spark, scratch):
+    texts = [prose(i, 400 + 300 * i) for i in range(4)]
+    docs = documents(spark, texts)
+    again = docs.where("doc_id = 1").union(docs.where("doc_id = 1"))
+    other = docs.where("doc_id = 2").withColumn("doc_id", F.lit(3).cast("long"))
+    same_id = documents(spark, [prose(9, 50)]).withColumn("doc_id", F.lit(1).cast("long"))
+    rows = docs.union(again).union(other).union(same_id)
+    single = corpus_pipeline.keep_one_of_copies(spark, rows, scratch).collect()
+    assert sorted((x.doc_id, x.text) for x in single) == sorted([*enumerate(texts), (1, prose(9, 50))])
+    words = sorted(len(x.text.split()) for x in mixing.mixed_documents(rows).collect())
+    assert words == sorted(x.taken for x in mixing.mix_summary(rows).collect() if x.taken)
+
+
 def test_token_files_round_trip(spark, scratch):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, "<|endoftext|> A.<|ENDOFTEXT|>x", "Foo's bar!!'  É. ... 12.5, x\x1cy", "  Σας ΣΑΣ. ", prose(5, 3000)]
