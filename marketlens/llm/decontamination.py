@@ -16,6 +16,8 @@ from marketlens.session import saved
 #: Which words of a run a seed looks at; a changed word under a 0 does not hide the run.
 MASKS = ("11011011", "1110010011", "1010110111")
 MATCH_WORDS, SIMILARITY = 13, 0.8
+#: Whole items of fewer words than this have runs of up to LONGEST_RUN words as seeds instead.
+MASKED_WORDS, LONGEST_RUN = 13, 4
 #: Size of the filter that every task gets, in bits; it does not grow with the benchmark.
 FILTER_BITS = 1 << 26
 KEPT_WORDS = 300_000
@@ -37,11 +39,18 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
-def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+def short_run(count: int, similarity: float) -> tuple[int, list[int]]:
+    """The length and places of an item's runs, one of which no allowed change touches."""
+    changed = count - int(np.ceil(similarity * count - 1e-9))
+    part = max(1, count // (changed + 1))
+    return min(part, LONGEST_RUN), list(range(0, count - part + 1, part))
+
+
+def seeds(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> Iterator[np.ndarray]:
     """For each mask, the hash of the words it looks at from every place on."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         count = len(words) - len(mask) + 1
-        found = np.full(max(0, count), number + 1, np.uint64)
+        found = np.full(max(0, count), int(mask, 2), np.uint64)
         for step, looked_at in enumerate(mask):
             if looked_at == "1" and count > 0:
                 found = (found ^ words[step:step + count]) * np.uint64(0x9E3779B97F4A7C15)
@@ -76,27 +85,30 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, need: int = MATCH_
 
     An item is repeated where ``need`` words in a row (the whole item, if shorter)
     agree in at least ``similarity`` of their places. Each pair has one row, for
-    its longest stretch. Items with fewer words than a seed spans, NULL texts and
-    empty ones match nothing; repeated rows count once; either table may be empty.
+    its longest stretch. NULL texts and empty ones match nothing; repeated rows count once; either table may be empty.
 
     Seeds of all texts first pass a bitmap of the benchmark's seeds, whose size is
     fixed. Only those that pass are joined, so the shuffle holds suspicious
     stretches and not the corpus.
     """
     spark = docs.sparkSession
-    seed_columns = "item_id long, words array<long>, seed long, at int"
+    seed_columns = "item_id long, words array<long>, seed long, at int, run int"
 
     def item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = hashes.of(text)
-                for found in seeds(words):
-                    found, at = np.unique(found, return_index=True)
+                run, places = 0, None
+                if 0 < len(words) < MASKED_WORDS and len(words) <= need:
+                    run, places = short_run(len(words), similarity)
+                for found in seeds(words, ("1" * run,) if run else MASKS):
+                    found, at = (found[places], np.array(places)) if run else np.unique(found, return_index=True)
                     own = pa.array([words.view(np.int64)] * len(found), pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name] * len(found), pa.int64()), own, pa.array(found.view(np.int64)),
-                         pa.array(at.astype(np.int32))], ["item_id", "words", "seed", "at"])
+                         pa.array(at.astype(np.int32)), pa.array([run] * len(found), pa.int32())],
+                        ["item_id", "words", "seed", "at", "run"])
 
     items = (benchmark.select(F.col(item_col).cast("long").alias("item_id"),
                               F.col(item_text_col).cast("binary").alias("text")).distinct())
@@ -119,6 +131,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, need: int = MATCH_
     for row in set_bytes.toLocalIterator():  # at most FILTER_BITS / 8 rows, one partition at a time
         bitmap[row.byte] = row.bits
     shared = spark.sparkContext.broadcast(bitmap)
+    masks = MASKS + tuple("1" * row.run for row in known.where("run > 0").select("run").distinct().collect())
 
     def suspicious(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bits = WordHashes(), shared.value
@@ -127,7 +140,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, need: int = MATCH_
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = hashes.of(text.as_py())
                 hits = []
-                for found, mask in zip(seeds(words), MASKS):
+                for found in seeds(words, masks):
                     place = found & np.uint64(FILTER_BITS - 1)
                     at = np.flatnonzero(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                     hits += zip(at.tolist(), found[at].view(np.int64).tolist())

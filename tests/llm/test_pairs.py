@@ -134,3 +134,16 @@ def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
     assert tuple(found[len(ODD)])[1:] == (1, 1, 40, 1.0)
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
     assert decontamination.benchmark_overlaps(docs.limit(0), items).count() == 0
+
+
+def test_short_benchmark_items_are_found_wherever_words_changed(spark):
+    items, texts, expected = [], [], set()
+    for count in range(1, 14):
+        item = [f"n{count}w{i}" for i in range(count)]
+        items.append((count, " ".join(item)))
+        for places in itertools.combinations(range(count), count // 5):
+            expected.add((len(texts), count))
+            texts.append("before " + " ".join("changed" if i in places else x for i, x in enumerate(item)) + " after")
+    rows = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_overlaps(documents(spark, texts), rows).collect()
+    assert {(x.doc_id, x.item_id) for x in found} == expected
