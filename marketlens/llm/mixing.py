@@ -117,7 +117,8 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     totals = [x["total"] for x in sources]
     targets = target_sizes(totals, [weights[i % len(weights)] for i in range(len(sources))], most)
     blocks = [-(-total // block_words) for total in totals]
-    drawn = np.array([round(target * n / total) if total else 0
+    # A source smaller than a block still gives one, so that none is lost.
+    drawn = np.array([max(1, round(target * n / total)) if total and target > 0 else 0
                       for target, n, total in zip(targets, blocks, totals)], np.int64)
     plan = spark.createDataFrame(
         [(x["source"], i, x["total"], target) for i, (x, target) in enumerate(zip(sources, targets))],

@@ -111,6 +111,12 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert mixing.mix_summary(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_sources_smaller_than_a_block(spark):
+    docs = documents(spark, [prose(1, 100), prose(2, 100)]).withColumn("source", F.col("doc_id").cast("string"))
+    found = mixing.mix_summary(docs, weights=(4, 1)).collect()
+    assert min(x.target for x in found) == pytest.approx(40) and all(x.taken for x in found)
+
+
 def test_repeated_ids_keep_one_row_per_copy_and_their_own_words(spark, scratch):
     texts = [prose(i, 400 + 300 * i) for i in range(4)]
     docs = documents(spark, texts)
