@@ -121,6 +121,16 @@ def test_line_dedup_finds_every_pair_that_is_alike(spark):
     assert {x.doc_id for x in found} == {x for x in sets if first[x] == x}
 
 
+def test_line_dedup_loses_no_short_pair_at_the_limit(spark):
+    # Of ten words in two lines, eight are shared; each word is one shingle.
+    rng = random.Random(8)
+    long_word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(12))
+    pairs = [[long_word() for _ in range(10)] for _ in range(300)]
+    lines = [" ".join([*x[:8], end]) for x in pairs for end in x[8:]]
+    found = line_dedup.drop_repeated_lines(documents(spark, lines)).where("n_dropped = 1").select("doc_id").collect()
+    assert {x.doc_id for x in found} == set(range(1, 600, 2))
+
+
 def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
     item = [f"w{i}" for i in range(40)]
     fifth = " ".join("changed" if i % 6 == 5 else x for i, x in enumerate(item))
