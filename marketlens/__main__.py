@@ -8,7 +8,8 @@ Jobs:
   gated-feed-stream  the same as a Structured Streaming job
   gated-load       forward in-session quotes, then score and upsert only those
   indicator-load   check, parse, clean and append indicator responses
-  reclock          rewrite the scored-tick table with timestamp_utc = timestamp
+  reclock          repair the scored-tick table so that timestamp_utc = timestamp
+  compact          put all writes to the scored-tick table into one folder
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
 
     a = sub.add_parser("anomaly-load", help="batch scoring and upsert")
     a.add_argument("--source", required=True, help="folder holding quote_messages.parquet")
-    a.add_argument("--target", required=True, help="day-partitioned scored-tick table")
+    a.add_argument("--target", required=True, help="scored-tick table")
     a.add_argument("--rejects", help="quarantine table for records and quotes without a tick")
     a.add_argument("--alerts", help="alerts table")
     a.add_argument("--audit", help="audit table, one row per written day")
@@ -100,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
 
     r = sub.add_parser("reclock", help="repair timestamp_utc in a stored table")
     r.add_argument("--table", required=True)
+
+    c = sub.add_parser("compact", help="put all writes to a scored-tick table into one folder")
+    c.add_argument("--table", required=True)
     return p
 
 
@@ -138,9 +142,11 @@ def main(argv: list[str] | None = None) -> int:
         result["table_rows"] = run_indicator_load(spark, args.responses, args.target, args.failures,
                                                   args.countries, args.codes)
     elif args.job == "reclock":
-        from marketlens.operators.upsert import reclock
-        from marketlens.sinks.tables import replace_table
-        replace_table(reclock, args.table, partition_by=["day"] if _has_day(spark, args.table) else None)
+        from marketlens.plans.store import run_reclock
+        result["rows"] = run_reclock(spark, args.table)
+    elif args.job == "compact":
+        from marketlens.sinks.tables import merge_writes
+        merge_writes(spark, args.table)
     print(json.dumps(result))
     return 0
 
@@ -180,9 +186,5 @@ def _run_stream(spark, args: argparse.Namespace) -> dict:
     return {"batches": len(dropped.batches), "dropped_rows": sum(dropped.batches.values())}
 
 
-def _has_day(spark, path: str) -> bool:
-    return "day" in spark.read.parquet(path).columns
-
-
 if __name__ == "__main__":
     sys.exit(main())

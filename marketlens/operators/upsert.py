@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.dedup import latest_per_key
@@ -54,3 +56,42 @@ def latest_per_symbol(scored: DataFrame) -> DataFrame:
     """Latest stored row per symbol: timestamp, price, percent_change, is_anomaly."""
     return latest_per_key(scored, ["symbol"], ["timestamp"],
                           ["timestamp", "price", "percent_change", "is_anomaly"])
+
+
+def compared(left: DataFrame, right: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Both tables' rows side by side by key: ``left`` and ``right`` structs of the values, NULL where a side has none.
+
+    Rows that repeat a key within a table are copies and count once.
+    """
+    one, other = (df.select(*keys, F.struct(*values).alias(side)).dropDuplicates(keys)
+                  for df, side in ((left, "left"), (right, "right")))
+    return one.join(other, keys, "full_outer")
+
+
+def differ(values: list[str]) -> Column:
+    """Whether the sides of ``compared`` differ in a value; NULL equals NULL and NaN equals NaN."""
+    return reduce(Column.__or__, (~F.col(f"left.{c}").eqNullSafe(F.col(f"right.{c}")) for c in values))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: list[str] = SCORED_TICK_KEY,
+                 columns: list[str] = SCORED_TICK_COLUMNS) -> DataFrame:
+    """The rows of ``after`` that ``before`` lacks or holds with other values, and which of the two (``change``)."""
+    values = [c for c in columns if c not in keys]
+    both = compared(before, after, keys, values).where(F.col("right").isNotNull())
+    change = F.when(F.col("left").isNull(), "inserted").when(differ(values), "changed")
+    return both.withColumn("change", change).where("change is not null").select(
+        *keys, "change", *(F.col(f"right.{c}").alias(c) for c in values))
+
+
+def stored_differences(stored: DataFrame, landed: DataFrame, keys: list[str] = SCORED_TICK_KEY,
+                       values: tuple[str, ...] = ("price", "percent_change", "is_anomaly")) -> DataFrame:
+    """Keys on which a stored table and the rows it should hold disagree, with both sides' values.
+
+    ``finding`` is 'not_stored', 'not_landed' or 'differs'.
+    """
+    both = compared(stored, landed, keys, list(values))
+    finding = (F.when(F.col("left").isNull(), "not_stored").when(F.col("right").isNull(), "not_landed")
+               .when(differ(list(values)), "differs"))
+    sides = [F.col(f"{side}.{c}").alias(f"{name}_{c}") for c in values
+             for side, name in (("left", "stored"), ("right", "landed"))]
+    return both.withColumn("finding", finding).where("finding is not null").select(*keys, "finding", *sides)

@@ -49,6 +49,32 @@ SCORED_TICK = T.StructType([
 SCORED_TICK_COLUMNS = [f.name for f in SCORED_TICK.fields]
 SCORED_TICK_KEY = ["symbol", "timestamp"]
 
+# Tables written beside the scored ticks.
+ALERT = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("message", T.StringType()),
+])
+REJECT = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+MESSAGE = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+AUDIT = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("content", T.LongType()),
+])
+
 # One observation of an indicator API response (the second array element).
 OBSERVATIONS = T.ArrayType(T.StructType([
     T.StructField("date", T.StringType()),

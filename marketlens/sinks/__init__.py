@@ -2,11 +2,11 @@
 
 from marketlens.sinks.messages import encode_quotes, publish_to_folder, publish_to_kafka
 from marketlens.sinks.tables import (append_jdbc, append_table, audit_rows, batch_counts,
-                                     compact_table, read_partitioned, replace_table,
+                                     merge_writes, read_partitioned, table_writes,
                                      upsert_table, with_day)
 
 __all__ = [
     "append_jdbc", "append_table", "audit_rows", "batch_counts", "encode_quotes",
-    "publish_to_folder", "publish_to_kafka", "compact_table", "read_partitioned",
-    "replace_table", "upsert_table", "with_day",
+    "publish_to_folder", "publish_to_kafka", "merge_writes", "read_partitioned",
+    "table_writes", "upsert_table", "with_day",
 ]

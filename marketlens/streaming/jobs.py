@@ -23,7 +23,6 @@ sink's final content as a batch DataFrame.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,7 @@ from marketlens.operators.windows import DEFAULT_SIZE, DEFAULT_SLIDE, price_devi
 from marketlens.schemas import SCORED_TICK_COLUMNS, TICK_COLUMNS
 from marketlens.session import fresh_path, table_path
 from marketlens.sinks.messages import MESSAGE_COLUMNS, encode_quotes
-from marketlens.sinks.tables import audit_rows, path_exists, read_partitioned, upsert_table
+from marketlens.sinks.tables import ALERTS, audit_rows, merge_small_writes, read_partitioned, upsert_table
 from marketlens.sources.calendar import market_symbols, read_listings, read_markets
 from marketlens.sources.quotes import REJECT_COLUMNS, classify_elements
 from marketlens.streaming.source import RECORD_COLUMNS, record_stream, without_copies
@@ -47,7 +46,6 @@ from marketlens.streaming.source import RECORD_COLUMNS, record_stream, without_c
 DEFAULT_DELAY = "1 minute"
 BATCH_COLUMN = "batch_id"
 STATE_PARTS = 8
-ALERTS = "symbol string, timestamp timestamp, price double, message string"
 _TICK_STRUCT = ["msg_id", "pos", "price", "timestamp", "timestamp_utc", "percent_change"]
 
 
@@ -131,9 +129,14 @@ def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
     return report
 
 
-def query_label(spark: SparkSession, checkpoint: str) -> str:
-    """The id that a query keeps with its checkpoint."""
-    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+def upsert_batch(rows: DataFrame, target: str, keep_flag: str | None = None, alerts_target: str | None = None) -> int:
+    """Upsert a micro-batch and its alerts, and keep both tables' number of parts small; return the rows."""
+    count = upsert_table(rows, target, keep_flag=keep_flag)
+    merge_small_writes(rows.sparkSession, target)
+    if alerts_target:
+        upsert_table(anomaly_alerts(rows), alerts_target, ALERTS)
+        merge_small_writes(rows.sparkSession, alerts_target, ALERTS)
+    return count
 
 
 # Stateless jobs ------------------------------------------------------------
@@ -317,8 +320,9 @@ def run_anomaly_stream(spark: SparkSession, records: DataFrame | str, target: st
 
     With ``verdict="last_window"`` a tick is written when its verdict window
     closes; with ``verdict="any"`` every closed window's flag is ORed into the
-    stored row. Alerts for flagged rows and one audit row per micro-batch are
-    written under the micro-batch id, so a replay rewrites them in place.
+    stored row. Alerts are kept by (symbol, timestamp), so a quote that several
+    windows flag has one. The audit row of a micro-batch is written under its id,
+    so a replay rewrites it in place.
     """
     closed = windowed_tick_sets(stream_ticks(spark, records, max_files_per_trigger),
                                 size, slide, delay)
@@ -331,10 +335,7 @@ def run_anomaly_stream(spark: SparkSession, records: DataFrame | str, target: st
         rows = (verdict_rows(pairs, slide) if verdict == "last_window" else any_window_rows(pairs))
         rows = rows.persist()
         try:
-            count = upsert_table(rows, target, keep_flag="is_anomaly" if verdict == "any" else None,
-                                 label=f"{query_label(spark, checkpoint)}-{batch_id}")
-            if alerts_target:
-                write_batch_part(anomaly_alerts(rows), alerts_target, batch_id)
+            count = upsert_batch(rows, target, "is_anomaly" if verdict == "any" else None, alerts_target)
             if audit_target:
                 write_batch_part(audit_rows(spark, batch_id, count), audit_target, batch_id)
         finally:
@@ -363,7 +364,7 @@ def run_scored_upsert_stream(spark: SparkSession, scored_path: str, target: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SCORED_TICK_COLUMNS).persist()
         try:
-            count = upsert_table(rows, target, label=f"{query_label(spark, checkpoint)}-{batch_id}")
+            count = upsert_batch(rows, target)
             if audit_target:
                 write_batch_part(audit_rows(spark, batch_id, count), audit_target, batch_id)
         finally:
@@ -453,6 +454,4 @@ def stream_any_verdict_upsert(spark: SparkSession, source: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Alerts written alongside the streaming anomaly job, one per flagged key."""
     out = _anomaly_stream_outputs(spark, source, "last_window")
-    if not path_exists(spark, f"{out}/alerts"):
-        return spark.createDataFrame([], ALERTS)
-    return spark.read.schema(ALERTS).parquet(f"{out}/alerts").select("symbol", "timestamp", "price", "message")
+    return read_partitioned(spark, f"{out}/alerts", ALERTS)

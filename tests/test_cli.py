@@ -3,6 +3,7 @@
 import json
 
 from marketlens.__main__ import main
+from marketlens.sinks.tables import read_partitioned
 
 
 def run(capsys, *args):
@@ -21,7 +22,7 @@ def test_anomaly_load_writes_table_rejects_alerts_and_audit(spark, sf001, scratc
     assert spark.read.parquet(f"{scratch}/rejects").count() > 0
     # Loading the same quotes again changes nothing.
     again = run(capsys, "anomaly-load", "--source", sf001, "--target", f"{scratch}/scored")
-    assert again["rows"] == out["rows"] and spark.read.parquet(f"{scratch}/scored").count() == out["rows"]
+    assert again["rows"] == out["rows"] == read_partitioned(spark, f"{scratch}/scored").count()
 
 
 def test_indicator_load_appends_and_reports(spark, sf001, scratch, capsys):
@@ -45,5 +46,5 @@ def test_gated_feed_and_reclock(spark, sf001, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/feed").columns == ["msg_id", "pos", "key", "value"]
     spark.read.parquet(f"{sf001}/tick_history.parquet").write.parquet(f"{scratch}/history")
     run(capsys, "reclock", "--table", f"{scratch}/history")
-    rows = spark.read.parquet(f"{scratch}/history").collect()
-    assert rows and all(r.timestamp_utc == r.timestamp for r in rows)
+    rows = read_partitioned(spark, f"{scratch}/history").collect()
+    assert len(rows) == spark.read.parquet(f"{sf001}/tick_history.parquet").count() and all(r.timestamp_utc == r.timestamp for r in rows)

@@ -8,7 +8,8 @@ import pytest
 
 from marketlens.__main__ import main
 from marketlens.schemas import QUOTE_RECORDS, SCORED_TICK
-from marketlens.sinks.tables import compact_table, read_partitioned, upsert_table
+from marketlens.sinks.tables import (ALERTS, AUDITS, MESSAGES, REJECTS, SCORED_TICKS, merge_writes, read_partitioned,
+                                     upsert_table)
 from marketlens.sources.indicators import response_check
 from marketlens.sources.quotes import ticks_from_records
 from marketlens.streaming import jobs
@@ -58,23 +59,46 @@ def test_stream_command_counts_all_batches(spark, scratch, landed, capsys):
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["batches"] >= 5
 
 
+TABLES = {"target": SCORED_TICKS, "rejects": REJECTS, "alerts": ALERTS, "audit": AUDITS}
+
+
+def load(spark, source, scratch):
+    main(["anomaly-load", "--source", source, "--size", "2 hours", "--threshold", "1.5",
+          *[x for name in TABLES for x in (f"--{name}", f"{scratch}/{name}")]])
+    return {name: sorted(map(repr, read_partitioned(spark, f"{scratch}/{name}", table).collect()))
+            for name, table in TABLES.items()}
+
+
 def test_repeated_load_leaves_the_same_tables(spark, sf001, scratch, capsys):
-    names = ["target", "rejects", "alerts", "audit"]
-    paths = [x for name in names for x in (f"--{name}", f"{scratch}/{name}")]
-    found = []
-    for _ in range(2):
-        main(["anomaly-load", "--source", sf001, *paths])
-        found.append([sorted(map(repr, spark.read.parquet(f"{scratch}/{name}").drop("written_at").collect()))
-                      for name in names])
-    assert found[0] == found[1] and all(found[0])
+    first = load(spark, sf001, scratch)
+    assert load(spark, sf001, scratch) == first and all(first.values())
     sizes = []
     for _ in range(2):
         main(["gated-load", "--source", sf001, "--calendar", sf001, "--messages", f"{scratch}/m",
               "--target", f"{scratch}/gated"])
-        sizes.append([spark.read.parquet(f"{scratch}/{name}").count() for name in ("m", "gated")])
+        sizes.append([read_partitioned(spark, f"{scratch}/{name}", table).count()
+                      for name, table in (("m", MESSAGES), ("gated", SCORED_TICKS))])
     assert sizes[0] == sizes[1] and all(sizes[0])
 
 
+def test_loads_of_other_quotes_from_one_folder_add_up(spark, sf001, scratch, capsys):
+    records, source = spark.read.parquet(f"{sf001}/quote_messages.parquet"), f"{scratch}/landed"
+    old_clock = spark.createDataFrame([("OLD", 1.0, T0, T0 + dt.timedelta(hours=5), 0.0, True)], SCORED_TICK)
+    upsert_table(old_clock, f"{scratch}/target")
+    found = []
+    for half in (0, 1):
+        records.where(f"msg_id % 2 = {half}").write.mode("overwrite").parquet(f"{source}/quote_messages.parquet")
+        found.append(load(spark, source, scratch))
+        main(["reclock", "--table", f"{scratch}/target"])
+    alone = load(spark, source, f"{scratch}/alone")
+    for name, table in TABLES.items():
+        rows = read_partitioned(spark, f"{scratch}/{name}", table)
+        assert rows.count() == rows.select(*table.keys).distinct().count() == len(found[1][name])
+        assert len(found[1][name]) > max(len(found[0][name]), len(alone[name])) and set(alone[name]) <= set(found[1][name])
+    assert spark.read.parquet(f"{scratch}/target").where("symbol = 'OLD'").count() == 2
+    assert read_partitioned(spark, f"{scratch}/target").where("timestamp <> timestamp_utc").count() == 0
+
+
 def test_interrupted_write_loses_nothing(spark, scratch):
     path = f"{scratch}/scored"
     rows = lambda *x: spark.createDataFrame([(s, p, T0, T0, 0.0, f) for s, p, f in x], SCORED_TICK)
@@ -84,16 +108,16 @@ def test_interrupted_write_loses_nothing(spark, scratch):
     table = lambda: sorted((r.symbol, r.price, r.is_anomaly) for r in read_partitioned(spark, path).collect())
     for _ in range(2):
         with pytest.raises(Exception, match="stopped"):
-            upsert_table(fail, path, label="one")
+            upsert_table(fail, path)
     assert table() == []
-    upsert_table(rows(("A", 1.0, True), ("B", 1.0, False)), path, label="one")
+    upsert_table(rows(("A", 1.0, True), ("B", 1.0, False)), path)
     with pytest.raises(Exception, match="stopped"):
-        upsert_table(fail, path, label="two")
+        upsert_table(fail, path)
     assert table() == [("A", 1.0, True), ("B", 1.0, False)]
-    upsert_table(rows(("A", 2.0, False)), path, label="two", keep_flag="is_anomaly")
+    upsert_table(rows(("A", 2.0, False)), path, keep_flag="is_anomaly")
+    assert table() == [("A", 2.0, True), ("B", 1.0, False)]
+    merge_writes(spark, path)
     assert table() == [("A", 2.0, True), ("B", 1.0, False)]
-    assert compact_table(spark, path, f"{scratch}/compact") == 2
-    assert read_partitioned(spark, f"{scratch}/compact").count() == 2
 
 
 def test_text_after_the_json_value_is_not_json(spark):

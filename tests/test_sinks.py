@@ -4,8 +4,8 @@ import json
 from marketlens.operators.upsert import latest_per_symbol, merge_by_key, merge_flags_by_key, reclock
 from marketlens.schemas import SCORED_TICK
 from marketlens.sinks.messages import encode_quotes, publish_to_folder
-from marketlens.sinks.tables import (append_table, batch_counts, read_partitioned, replace_table,
-                                     upsert_table)
+from marketlens.plans.store import run_reclock
+from marketlens.sinks.tables import append_table, batch_counts, read_partitioned, upsert_table
 
 T0 = dt.datetime(2024, 1, 15, 14, 30)
 
@@ -70,9 +70,10 @@ def test_reclock_and_replace_in_place(spark, scratch):
     assert sorted(map(tuple, reclock(once).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     path = f"{scratch}/history"
     df.write.parquet(path)
-    replace_table(reclock, path)
-    assert all(r.timestamp_utc == r.timestamp and r.is_anomaly in (True, False)
-               for r in spark.read.parquet(path).collect())
+    assert run_reclock(spark, path) == 1
+    assert run_reclock(spark, path) == 0
+    assert sorted(map(tuple, read_partitioned(spark, path).collect()), key=repr) == sorted(
+        map(tuple, once.collect()), key=repr)
 
 
 def test_latest_per_symbol(spark):

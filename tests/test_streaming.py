@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.anomalies import score_ticks
 from marketlens.operators.windows import window_stats
 from marketlens.schemas import QUOTE_RECORDS
-from marketlens.sinks.tables import read_partitioned
+from marketlens.sinks.tables import ALERTS, read_partitioned
 from marketlens.sources.quotes import read_quote_records, rejects_from_records, ticks_from_records
 from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream,
                                        run_pair_score_stream, run_record_stream, run_tick_stream,
@@ -80,7 +80,7 @@ def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
     # Twelve A ticks plus the Z ticks at +1 h and +2 h; the one at +3 h is still open.
     assert len(want) == 14 and sum(r[-1] for r in want) == 1
     assert sum(1 for r in want if r[0] == "A") == 12
-    alerts = spark.read.parquet(f"{two}/alerts").collect()
+    alerts = read_partitioned(spark, f"{two}/alerts", ALERTS).collect()
     assert len(alerts) == 1 and alerts[0].symbol == "A" and alerts[0].price == 200.0
     audit = spark.read.parquet(f"{two}/audit").collect()
     assert len({r.batch_id for r in audit}) == len(audit)
