@@ -69,15 +69,16 @@ def score_pairs(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
             .withColumn("is_anomaly", anomaly_flag(F.col("z_score"), threshold)))
 
 
-def winning_ticks(ticks: DataFrame) -> DataFrame:
-    """One tick per ``(symbol, timestamp)``: the highest msg_id, then highest pos."""
+def winning_ticks(ticks: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One tick per ``(symbol, timestamp)``: the highest msg_id, then highest pos. It keeps the columns in ``keep``."""
     return latest_per_key(ticks, ["symbol", "timestamp"], ["msg_id", "pos"],
-                          ["price", "timestamp_utc", "percent_change"])
+                          ["price", "timestamp_utc", "percent_change", *(keep or [])])
 
 
 def score_ticks(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
-                threshold: float = DEFAULT_THRESHOLD, verdict: str = LAST_WINDOW) -> DataFrame:
-    """One scored row per ``(symbol, timestamp)`` with the six scored-tick columns.
+                threshold: float = DEFAULT_THRESHOLD, verdict: str = LAST_WINDOW,
+                keep: list[str] | None = None) -> DataFrame:
+    """One scored row per ``(symbol, timestamp)`` with the six scored-tick columns, then those in ``keep``.
 
     Statistics use every tick, re-sent copies included; the winning tick's
     price, time and change percent fill the row. With ``verdict="last_window"``
@@ -88,18 +89,18 @@ def score_ticks(ticks: DataFrame, size=DEFAULT_SIZE, slide=DEFAULT_SLIDE,
     slide_s = duration_seconds(slide)
     stats = window_stats(ticks, size, slide).select("symbol", "window_start", "avg_price",
                                                     "stddev_price")
-    winners = winning_ticks(ticks)
+    winners, keep = winning_ticks(ticks, keep), keep or []
     if verdict == LAST_WINDOW:
         keyed = winners.withColumn("window_start", floor_to_slide(F.col("timestamp_utc"), slide_s))
         joined = keyed.join(stats, ["symbol", "window_start"], "left")
         z = price_zscore(F.col("price"), F.col("avg_price"), F.col("stddev_price"))
-        return joined.select(*SCORED_TICK_COLUMNS[:-1], anomaly_flag(z, threshold).alias("is_anomaly"))
+        return joined.select(*SCORED_TICK_COLUMNS[:-1], anomaly_flag(z, threshold).alias("is_anomaly"), *keep)
     if verdict == ANY_WINDOW:
         keyed = assign_windows(winners, size, slide)
         joined = keyed.join(stats, ["symbol", "window_start"], "left")
         z = price_zscore(F.col("price"), F.col("avg_price"), F.col("stddev_price"))
         flagged = joined.withColumn("flag", anomaly_flag(z, threshold))
-        return (flagged.groupBy(*SCORED_TICK_COLUMNS[:-1])
+        return (flagged.groupBy(*SCORED_TICK_COLUMNS[:-1], *keep)
                 .agg(F.bool_or("flag").alias("is_anomaly"))
-                .select(*SCORED_TICK_COLUMNS))
+                .select(*SCORED_TICK_COLUMNS, *keep))
     raise ValueError(f"unknown verdict {verdict!r}; use {LAST_WINDOW!r} or {ANY_WINDOW!r}")

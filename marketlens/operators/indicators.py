@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import indicator_short_name
@@ -77,3 +77,23 @@ def latest_observations(labelled: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, ["country", "indicator_code", "date"],
                           ["requested_at", "request_id", "obs_pos"],
                           ["indicator", "value", "request_id"])
+
+
+#: Codes of yearly consumer price inflation and of gross domestic product in dollars.
+CPI_CODE, GDP_CODE = "FP.CPI.TOTL.ZG", "NY.GDP.MKTP.CD"
+
+
+def macro_panel(latest: DataFrame, cpi_code: str = CPI_CODE, gdp_code: str = GDP_CODE) -> DataFrame:
+    """Consumer prices and GDP side by side per country and date, with GDP growth in percent.
+
+    ``latest`` has one value per country, code and date. Growth compares with the
+    previous calendar year only: a gap, a zero or a date that is no year gives NULL.
+    """
+    value = lambda code: F.max(F.when(F.col("indicator_code") == code, F.col("value")))
+    panel = (latest.where(F.col("indicator_code").isin(cpi_code, gdp_code)).groupBy("country", "date")
+             .agg(value(cpi_code).alias("cpi"), value(gdp_code).alias("gdp"))
+             .withColumn("year", F.when(F.col("date").rlike("^[0-9]{4}$"), F.col("date")).cast("int")))
+    year_before = Window.partitionBy("country", F.col("year").isNull()).orderBy("year").rangeBetween(-1, -1)
+    previous = F.when(F.col("year").isNotNull(), F.max("gdp").over(year_before))
+    growth = 100 * (F.col("gdp") / F.nullif(previous, F.lit(0.0)) - 1)
+    return panel.select("country", "date", "cpi", "gdp", growth.alias("gdp_growth"))

@@ -42,6 +42,8 @@ fields AS (
                 THEN TRY_CAST(json_extract(q, '$.regularMarketPrice') AS DOUBLE) END AS raw_price,
            CASE WHEN json_type(q, '$.regularMarketTime') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(json_extract(q, '$.regularMarketTime') AS BIGINT) END AS raw_epoch,
+           CASE WHEN json_type(q, '$.regularMarketVolume') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(q, '$.regularMarketVolume') AS BIGINT) END AS volume,
            CASE WHEN json_type(q, '$.regularMarketChangePercent') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                 THEN TRY_CAST(json_extract(q, '$.regularMarketChangePercent') AS DOUBLE) END AS percent_change,
            json_extract_string(q, '$.exchangeTimezoneName') AS zone
@@ -51,11 +53,11 @@ all_elements AS (
     SELECT msg_id, pos, symbol,
            CASE WHEN isfinite(raw_price) THEN raw_price END AS price,
            CASE WHEN raw_epoch BETWEEN -62135596800 AND 253402300799 THEN raw_epoch END AS epoch,
-           percent_change, zone
+           percent_change, zone, volume
     FROM fields
 ),
 ticks AS (
-    SELECT msg_id, pos, symbol, price, epoch, to_timestamp(epoch) AS ts, percent_change, zone
+    SELECT msg_id, pos, symbol, price, epoch, to_timestamp(epoch) AS ts, percent_change, zone, volume
     FROM all_elements WHERE symbol IS NOT NULL AND epoch IS NOT NULL
 )
 """
@@ -561,6 +563,106 @@ SELECT msg_id,
 FROM responses
 """
 
+_DEDUPED_CTE = """
+deduped AS (
+    SELECT symbol, ts, arg_max_null(percent_change, (msg_id, pos)) AS change FROM ticks GROUP BY symbol, ts
+)
+"""
+
+INDEX_RELATIVE_MOVES_SQL = "WITH " + TICKS_CTE + "," + _DEDUPED_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+firsts AS (SELECT name, list_filter(indices, lambda x: x IS NOT NULL)[1] AS index_symbol FROM markets),
+listed AS (SELECT unnest(indices) AS symbol FROM markets),
+stocks AS (
+    SELECT d.*, c.market, f.index_symbol
+    FROM deduped d JOIN cal c ON c.symbol = d.symbol JOIN firsts f ON f.name = c.market
+    WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.symbol = d.symbol)
+),
+matched AS (
+    SELECT s.*, CASE WHEN s.ts - i.ts <= INTERVAL 5 MINUTE THEN i.ts END AS index_ts, i.change AS latest
+    FROM stocks s ASOF LEFT JOIN (SELECT * FROM deduped WHERE change IS NOT NULL) i
+         ON i.symbol = s.index_symbol AND s.ts >= i.ts
+)
+SELECT symbol, ts AS "timestamp", market, change AS percent_change, index_symbol, index_ts AS index_timestamp,
+       CASE WHEN index_ts IS NOT NULL THEN latest END AS index_change,
+       CASE WHEN index_ts IS NOT NULL THEN change - latest END AS excess_change
+FROM matched
+"""
+
+FEED_OUTAGES_SQL = "WITH gated AS (" + MARKET_SESSION_FILTER_SQL + """),
+span AS (SELECT min(kafka_ts) AS a, max(kafka_ts) AS b FROM quote_messages),
+sessions AS (
+    SELECT name AS market, start_hour, end_hour, unnest(generate_series(
+        timezone(timezone, a)::DATE, timezone(timezone, b)::DATE, INTERVAL 1 DAY)) AS day
+    FROM markets, span WHERE start_hour < end_hour
+),
+marks AS (
+    SELECT market, day::DATE AS day, day + to_hours(start_hour) AS mark FROM sessions
+    UNION SELECT market, day::DATE, day + to_hours(end_hour) FROM sessions
+    UNION SELECT market, local_time::DATE, local_time FROM gated
+),
+gaps AS (
+    SELECT market, mark AS outage_start, lead(mark) OVER (PARTITION BY market, day ORDER BY mark) AS outage_end
+    FROM marks
+)
+SELECT * FROM gaps WHERE outage_end - outage_start > INTERVAL 5 MINUTE
+"""
+
+ANOMALY_SETTINGS_REPORT_SQL = "WITH " + TICKS_CTE + "," + _WINNERS_CTE + """,
+sizes AS (SELECT unnest([5, 15, 30, 60])::INTEGER AS size),
+minutes AS (SELECT DISTINCT symbol, floor(epoch / 60)::BIGINT AS m FROM winners),
+stats AS (
+    SELECT m.symbol, m.m, size, avg(price) AS mean,
+           CASE WHEN min(price) < max(price) THEN stddev_samp(price) END AS deviation
+    FROM minutes m, sizes JOIN ticks t
+         ON t.symbol = m.symbol AND t.epoch >= m.m * 60 AND t.epoch < (m.m + size) * 60
+    GROUP BY ALL
+),
+scores AS (
+    SELECT size, abs((price - mean) / deviation) AS z
+    FROM winners w JOIN stats s ON s.symbol = w.symbol AND s.m = floor(w.epoch / 60)::BIGINT
+)
+SELECT size AS window_minutes, threshold::INTEGER AS threshold, (SELECT count(*) FROM winners) AS quotes,
+       (SELECT count(z) FROM scores s WHERE s.size = sizes.size) AS scored,
+       (SELECT count(*) FROM scores s WHERE s.size = sizes.size AND z >= threshold) AS flagged
+FROM sizes, (SELECT unnest([2, 3, 4]) AS threshold)
+"""
+
+PRICE_BARS_SQL = "WITH " + SCORED_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+volumes AS (
+    SELECT symbol, ts AS "timestamp", arg_max_null(volume, (msg_id, pos)) AS volume FROM ticks GROUP BY symbol, ts
+),
+priced AS (
+    SELECT s.*, v.volume, floor(epoch("timestamp") / 300)::BIGINT * 300 AS bar
+    FROM scored s JOIN volumes v USING (symbol, "timestamp") WHERE price IS NOT NULL
+)
+SELECT p.symbol, any_value(c.market) AS market, to_timestamp(bar) AS bar_start,
+       arg_min(price, "timestamp") AS open, max(price) AS high, min(price) AS low, arg_max(price, "timestamp") AS close,
+       arg_max(volume, "timestamp") AS volume, count(*) AS quotes, count(*) FILTER (WHERE is_anomaly) AS anomalies
+FROM priced p LEFT JOIN cal c ON c.symbol = p.symbol GROUP BY p.symbol, bar
+"""
+
+STORED_QUOTE_AUDIT_SQL = "WITH " + SCORED_CTE + """,
+stored AS (SELECT DISTINCT * FROM tick_history)
+SELECT coalesce(h.symbol, s.symbol) AS symbol, coalesce(h."timestamp", s."timestamp") AS "timestamp",
+       CASE WHEN h.symbol IS NULL THEN 'not_stored' WHEN s.symbol IS NULL THEN 'not_landed' ELSE 'differs' END AS finding,
+       h.price AS stored_price, s.price AS landed_price, h.percent_change AS stored_percent_change,
+       s.percent_change AS landed_percent_change, h.is_anomaly AS stored_is_anomaly, s.is_anomaly AS landed_is_anomaly
+FROM stored h FULL JOIN scored s ON h.symbol = s.symbol AND h."timestamp" = s."timestamp"
+WHERE h.symbol IS NULL OR s.symbol IS NULL OR h.price IS DISTINCT FROM s.price
+      OR h.percent_change IS DISTINCT FROM s.percent_change OR h.is_anomaly IS DISTINCT FROM s.is_anomaly
+"""
+
+COUNTRY_MACRO_PANEL_SQL = "WITH latest AS (" + INDICATOR_REPEATABLE_LOAD_SQL + """),
+panel AS (
+    SELECT country, date, max(value) FILTER (WHERE indicator_code = 'FP.CPI.TOTL.ZG') AS cpi,
+           max(value) FILTER (WHERE indicator_code = 'NY.GDP.MKTP.CD') AS gdp,
+           CASE WHEN regexp_full_match(date, '[0-9]{4}') THEN date::INTEGER END AS year
+    FROM latest WHERE indicator_code IN ('FP.CPI.TOTL.ZG', 'NY.GDP.MKTP.CD') GROUP BY country, date
+)
+SELECT p.country, p.date, p.cpi, p.gdp, 100 * (p.gdp / nullif(q.gdp, 0) - 1) AS gdp_growth
+FROM panel p LEFT JOIN panel q ON q.country = p.country AND q.year = p.year - 1
+"""
+
 ALL = {
     "quote_ticks": QUOTE_TICKS_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
@@ -609,4 +711,10 @@ ALL = {
     "stream_any_verdict_upsert": STREAM_ANY_VERDICT_UPSERT_SQL,
     "quote_explode": QUOTE_EXPLODE_SQL,
     "quote_parse": QUOTE_PARSE_SQL,
+    "index_relative_moves": INDEX_RELATIVE_MOVES_SQL,
+    "feed_outages": FEED_OUTAGES_SQL,
+    "anomaly_settings_report": ANOMALY_SETTINGS_REPORT_SQL,
+    "price_bars": PRICE_BARS_SQL,
+    "stored_quote_audit": STORED_QUOTE_AUDIT_SQL,
+    "country_macro_panel": COUNTRY_MACRO_PANEL_SQL,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.dedup import latest_per_key
 from marketlens.operators.indicators import (clean_observations, coverage, indicator_rows,
-                                             label_observations, latest_observations, short_names)
+                                             label_observations, latest_observations, macro_panel, short_names)
 from marketlens.schemas import INDICATOR_COLUMNS
 from marketlens.session import fresh_path
 from marketlens.sinks.tables import append_table
@@ -74,6 +74,11 @@ def indicator_repeatable_load(spark: SparkSession, source: str) -> DataFrame:
         "country", "indicator_code", "date", "indicator", "value", "request_id")
 
 
+def country_macro_panel(spark: SparkSession, source: str) -> DataFrame:
+    """Consumer prices, GDP and its yearly growth per country and year, to compare the economies behind the markets."""
+    return macro_panel(indicator_repeatable_load(spark, source))
+
+
 def indicator_append(spark: SparkSession, source: str) -> DataFrame:
     """The indicator table after appending this load twice to a new location.
 

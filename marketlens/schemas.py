@@ -13,16 +13,17 @@ QUOTE = T.StructType([
     T.StructField("regularMarketChangePercent", T.DoubleType()),
 ])
 
-# The quote API's response envelope: an array of quotes and an error value.
-ENVELOPE = T.StructType([
-    T.StructField("quoteResponse", T.StructType([
-        T.StructField("result", T.ArrayType(QUOTE)),
-        T.StructField("error", T.StringType()),
-    ])),
-])
 
-# An envelope inside an object whose end is only read when the envelope is whole.
-WRAPPED = T.StructType([T.StructField("whole", ENVELOPE), T.StructField("end", T.IntegerType())])
+def envelope(more_fields: list[T.StructField] | None = None) -> T.StructType:
+    """The quote API's response envelope: an array of quotes and an error value."""
+    quote = T.StructType([*QUOTE.fields, *(more_fields or [])])
+    return T.StructType([
+        T.StructField("quoteResponse", T.StructType([
+            T.StructField("result", T.ArrayType(quote)),
+            T.StructField("error", T.StringType()),
+        ])),
+    ])
+
 
 # The landed quote topic: one row per record read from the broker.
 QUOTE_RECORDS = T.StructType([

@@ -26,6 +26,18 @@ def read_listings(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(table_path(source, "listings"))
 
 
+def market_indices(markets: DataFrame) -> DataFrame:
+    """``(market, index_symbol)``: the first index that each market names; NULL when it names none."""
+    named = F.filter("indices", lambda x: x.isNotNull())
+    return markets.select(F.col("name").alias("market"), F.get(named, F.lit(0)).alias("index_symbol"))
+
+
+def stock_calendar(markets: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of ``market_symbols`` for symbols that are in no market's index list."""
+    indices = markets.select(F.explode("indices").alias("symbol")).where("symbol is not null").distinct()
+    return market_symbols(markets, listings).join(indices, "symbol", "left_anti")
+
+
 def market_symbols(markets: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per symbol with a known market: symbol, market, timezone, start_hour, end_hour."""
     sessions = markets.select(F.col("name").alias("market"), "timezone", "start_hour", "end_hour")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.schemas import OBSERVATIONS
 from marketlens.session import table_path
-from marketlens.sources.quotes import whole_json
+from marketlens.sources.quotes import before_mark, is_one_value
 
 
 def read_responses(spark: SparkSession, source: str) -> DataFrame:
@@ -36,9 +36,10 @@ def with_observations(responses: DataFrame) -> DataFrame:
     array of more than one element whose second element is an array (an
     empty one counts). The status is checked even when the body parses.
     """
-    whole = F.from_json(whole_json(F.col("body")), "whole array<variant>, end int")
-    second = F.try_variant_get(F.get(whole["whole"], 1), "$", "array<variant>")
-    accepted = F.coalesce((F.col("status") == 200) & (whole["end"] == 1) & second.isNotNull(), F.lit(False))
+    marked = F.from_json(before_mark(F.col("body"), "1"), "array<variant>")
+    second = F.try_variant_get(F.get(marked, F.lit(0)), "$[1]", "array<variant>")
+    accepted = F.coalesce((F.col("status") == 200) & second.isNotNull(), F.lit(False)) & is_one_value(
+        marked, lambda x: F.try_variant_get(x, "$", "int") == 1)
     observations = F.coalesce(F.from_json(F.get(F.from_json("body", "array<string>"), 1), OBSERVATIONS),
                               F.array().cast(OBSERVATIONS))
     return (responses

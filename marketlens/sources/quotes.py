@@ -13,12 +13,15 @@ step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from marketlens.functions.scoring import finite_or_null
 from marketlens.functions.time import epoch_to_timestamp
-from marketlens.schemas import TICK_COLUMNS, WRAPPED
+from marketlens.schemas import TICK_COLUMNS, envelope
 from marketlens.session import table_path
 
 REJECT_COLUMNS = ["msg_id", "pos", "reason", "error"]
@@ -63,25 +66,30 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
+def parse_envelopes(records: DataFrame, more_fields: list[StructField] | None = None) -> DataFrame:
     """Add ``envelope``: the record's value read with the quote envelope schema.
 
     ``envelope.quoteResponse`` is NULL for a NULL or blank value (the whole
     envelope is then NULL), for text that is not JSON, and for objects
     without a quoteResponse object. ``error`` holds the JSON text of a
-    non-null error value.
+    non-null error value. ``more_fields`` of each quote are read beside the usual ones.
     """
     value = _non_blank(F.col("value"))
-    wrapped = F.from_json(whole_json(value), WRAPPED)
-    return (records.withColumn("wrapped", wrapped).withColumn(
-        "envelope", F.when(value.isNotNull(), F.struct(F.when(
-            F.col("wrapped.end") == 1, F.col("wrapped.whole.quoteResponse")).alias("quoteResponse"))))
-            .drop("wrapped"))
+    marked = StructType([*envelope(more_fields).fields, StructField("end", IntegerType())])
+    response = F.when(is_one_value(F.col("marked"), lambda x: x["end"] == 1), F.get("marked", F.lit(0))["quoteResponse"])
+    return (records.withColumn("marked", F.from_json(before_mark(value, '{"end":1}'), ArrayType(marked)))
+            .withColumn("envelope", F.when(value.isNotNull(), F.struct(response.alias("quoteResponse"))))
+            .drop("marked"))
+
+
+def before_mark(value: Column, mark: str) -> Column:
+    """An array of ``value`` and a mark, which has these two elements only when the text is one JSON value."""
+    return F.concat(F.lit("["), value, F.lit(f",{mark}]"))
 
 
-def whole_json(value: Column) -> Column:
-    """``value`` inside an object whose last field is only read when nothing but JSON stands before it."""
-    return F.concat(F.lit('{"whole":'), value, F.lit(',"end":1}'))
+def is_one_value(parsed: Column, is_mark: Callable[[Column], Column]) -> Column:
+    """Whether the parsed text of ``before_mark`` held one JSON value and nothing else; false for NULL."""
+    return F.coalesce((F.size(parsed) == 2) & is_mark(F.get(parsed, F.lit(1))), F.lit(False))
 
 
 def _non_blank(value: Column) -> Column:
@@ -97,24 +105,26 @@ def _record_reason(value: Column, quote_response: Column) -> Column:
     records whose envelope is missing.
     """
     result = quote_response["result"]
-    is_object = F.from_json(whole_json(_non_blank(value)), "whole map<string,string>, end int")
-    is_object = (is_object["end"] == 1) & is_object["whole"].isNotNull()
+    objects = F.from_json(before_mark(_non_blank(value), '{"end":1}'), "array<map<string,string>>")
+    is_object = is_one_value(objects, lambda x: x["end"] == "1") & F.get(objects, F.lit(0)).isNotNull()
     return (F.when(value.isNull(), F.lit(UNPARSABLE))
              .when(quote_response.isNull(),
                    F.when(is_object, F.lit(NO_ENVELOPE)).otherwise(F.lit(UNPARSABLE)))
              .when(result.isNull() | (F.size(result) == 0), F.lit(NO_QUOTES)))
 
 
-def classify_elements(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def classify_elements(records: DataFrame, keep: list[str] | None = None,
+                      whole_numbers: dict[str, str] | None = None) -> DataFrame:
     """One row per result element (``pos`` >= 0) or per element-less record (``pos`` = -1).
 
     Columns: msg_id, pos, reason (NULL for a tick), error, and the tick
     columns symbol, price, timestamp, timestamp_utc, percent_change, zone,
-    plus the record columns named in ``keep``. Exact record copies are not
-    yet removed.
+    plus the record columns named in ``keep`` and, for each column in ``whole_numbers``,
+    the quote's field of that name, NULL unless it is a whole number. Exact record
+    copies are not yet removed.
     """
-    keep = keep or []
-    parsed = parse_envelopes(records)
+    keep, whole_numbers = keep or [], whole_numbers or {}
+    parsed = parse_envelopes(records, [StructField(field, LongType()) for field in whole_numbers.values()])
     qr = F.col("envelope.quoteResponse")
     exploded = parsed.select(
         "msg_id", *keep,
@@ -137,11 +147,12 @@ def classify_elements(records: DataFrame, keep: list[str] | None = None) -> Data
         ts.alias("timestamp_utc"),
         q["regularMarketChangePercent"].alias("percent_change"),
         q["exchangeTimezoneName"].alias("zone"),
+        *(q[field].alias(column) for column, field in whole_numbers.items()),
     )
 
 
-def ticks_from_records(records: DataFrame) -> DataFrame:
-    """Ticks of usable quotes, one per ``(msg_id, pos)``.
+def ticks_from_records(records: DataFrame, whole_numbers: dict[str, str] | None = None) -> DataFrame:
+    """Ticks of usable quotes, one per ``(msg_id, pos)``, with ``whole_numbers`` as in ``classify_elements``.
 
     Records sharing a msg_id are exact copies, so their elements are equal
     rows and ``distinct`` removes them after parsing (a hash aggregation
@@ -150,11 +161,11 @@ def ticks_from_records(records: DataFrame) -> DataFrame:
     # Ticks have a symbol and a time by construction; saying so lets every
     # consumer's inferred not-NULL filters fold away, so plans that use the
     # ticks twice share one parse and one copy-removal exchange.
-    return (classify_elements(records)
+    return (classify_elements(records, whole_numbers=whole_numbers)
             .where(F.col("reason").isNull())
             .where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
                    & F.col("timestamp_utc").isNotNull())
-            .select(*TICK_COLUMNS)
+            .select(*TICK_COLUMNS, *(whole_numbers or {}))
             .distinct())
 
 

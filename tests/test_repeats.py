@@ -122,14 +122,15 @@ def test_interrupted_write_loses_nothing(spark, scratch):
 
 def test_text_after_the_json_value_is_not_json(spark):
     good = record(0, 5)[-1]
-    rows = [(i, good + tail) for i, tail in enumerate(["", " ", " xyz", "}", "{}", ","])]
+    rows = [(i, good + tail) for i, tail in enumerate(["", " ", " xyz", "}", "{}", ",", ',"a":1', ",{}", "],[{}"])]
     ticks = ticks_from_records(spark.createDataFrame(rows, "msg_id long, value string"))
     assert sorted(r.msg_id for r in ticks.collect()) == [0, 1]
-    bodies = ["[{},[]]", '[{},[{"date":"2024","value":NaN}]]', "[{},[1]]", '[{}, "[]"]', "[{},[]] xyz", "[{},null]", "x", None]
+    bodies = ["[{},[]]", '[{},[{"date":"2024","value":NaN}]]', "[{},[1]]", '[{}, "[]"]', "[{},[]] xyz", "[{},null]", "x", None,
+              '[{},[]],"a":1', "[{},[]],{}", "[{},[]]],[{}"]
     rows = [(i, "US", "A.B", 200, body) for i, body in enumerate(bodies)]
     checked = response_check(spark.createDataFrame(
         rows, "request_id long, country string, indicator_code string, status int, body string"))
-    assert [r.accepted for r in checked.orderBy("request_id").collect()] == [True] * 3 + [False] * 5
+    assert [r.accepted for r in checked.orderBy("request_id").collect()] == [True] * 3 + [False] * 8
 
 
 def test_running_maximum_of_sparse_numbers(spark):
