@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontamination, language, line_dedup, mixing, pii, quality, samples, search, simhash,
-                            token_files, url_filter)
+from marketlens.llm import (byte_tokens, collocations, decontamination, language, line_dedup, mixing, pii, quality,
+                            samples, search, simhash, token_files, url_filter, whitening)
 from marketlens.session import fresh_path, table_path
 
 END_ID = 2
@@ -100,3 +100,23 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, and the group of near copies it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a byte-level BPE vocabulary and decode it again: its tokens, and digests of both."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = byte_tokens.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    digests = ids.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return byte_tokens.decode_ids(digests, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened coordinates along the four main directions."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest-knit phrases of every language."""
+    return collocations.collocations(table(spark, folder, "documents"))
