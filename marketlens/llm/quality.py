@@ -16,7 +16,7 @@ from marketlens.session import saved
 #: Bytes a filter spans, bytes between its places, numbers per byte, filters, bytes in a chunk.
 SPAN, STRIDE, DEPTH, FILTERS, CHUNK = 8, 2, 8, 32, 512
 HOP = CHUNK // 2
-SAMPLE_PER_LABEL, CHUNKS_PER_TEXT = 1500, 6
+SAMPLE_PER_LABEL = 1500
 SLICE = 1 << 16
 #: Texts count as good from this probability on: losing a good text costs more than keeping a bad one.
 GOOD_FROM = 0.3
@@ -90,14 +90,19 @@ class QualityModel:
         text = text or b""
         return self.summary(np.clip(self.chunk_scores(text), -10, 10), len(text))
 
-    def fit_chunks(self, chunks: np.ndarray, good: np.ndarray, steps: int = 700, batch: int = 128) -> None:
-        """Learn the filters: each chunk should tell its text's label, both labels weighing the same."""
+    def fit_chunks(self, texts: list[bytes], good: np.ndarray, steps: int = 700, batch: int = 128) -> None:
+        """Learn the filters: each chunk should tell its text's label, both labels weighing the same.
+
+        A chunk may start at any byte of its text; long and short texts are drawn alike.
+        """
         rng, order = np.random.default_rng(11), Adam([self.embedding, self.filters, self.head, self.bias], 0.004)
         sides = [np.flatnonzero(good), np.flatnonzero(~good)]
         places = np.arange(0, CHUNK - SPAN + 1, STRIDE)[:, None] + np.arange(SPAN)
         for _ in range(steps):
             picked = np.concatenate([rng.choice(side, batch // 2) for side in sides])
-            windows = chunks[picked][:, places]
+            starts = rng.random(batch) * [max(0, len(texts[i]) - CHUNK) + 1 for i in picked]
+            chunks = b"".join(texts[i][at:at + CHUNK].ljust(CHUNK, b"\0") for i, at in zip(picked, starts.astype(int)))
+            windows = np.frombuffer(chunks, np.uint8).reshape(batch, CHUNK)[:, places]
             values = self.embedding[windows].reshape(-1, SPAN * DEPTH)
             found = (values @ self.filters).reshape(batch, len(places), FILTERS)
             where = found.argmax(axis=1)
@@ -127,37 +132,22 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", each: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Fit on about ``each`` texts per label, none of them held out.
 
-    The filters see at most CHUNKS_PER_TEXT chunks spread over a text, the
-    combination its every byte. Rows with a NULL id or label teach nothing; with
+    The sampled texts train whole, filters and combination alike. Rows with a NULL id or label teach nothing; with
     one label only, or none, the model gives its share of good texts to all.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("good"))
     known = known.where(F.col("good").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     picked, counts = labelled_sample(known, "good", "doc_id", each)
-    sample = saved(texts.join(picked, "doc_id"), "quality-sample")
+    # The sample's size is bounded, so its ids go to the texts and no text is shuffled.
+    sample = saved(texts.join(F.broadcast(picked), "doc_id"), "quality-sample")
     model = QualityModel()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good, parts = [], []
-            for text, label in zip(batch.column(1), batch.column(2).to_pylist()):
-                text = text.as_py() or b""
-                last = max(0, len(text) - CHUNK)
-                for start in sorted({last * i // (CHUNKS_PER_TEXT - 1) for i in range(CHUNKS_PER_TEXT)}):
-                    parts.append(text[start:start + CHUNK].ljust(CHUNK, b"\0"))
-                    good.append(label)
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), pa.array(good, pa.int32())],
-                                             ["chunk", "good"])
-
-    columns = sample.select("doc_id", "text", "good")
-    chunks = sorted(map(tuple, columns.mapInArrow(cut, "chunk binary, good int").collect()))
-    if {good for _, good in chunks} != {0, 1}:
+    known_texts = sorted((row.doc_id, bytes(row.text or b""), row.good) for row in sample.collect())
+    if {good for _, _, good in known_texts} != {0, 1}:
         share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         model.combine[:] = [0, 0, 0, 0, np.log(share / (1 - share))]
         return model
-    model.fit_chunks(np.frombuffer(b"".join(bytes(x) for x, _ in chunks), np.uint8).reshape(-1, CHUNK),
-                     np.array([good == 1 for _, good in chunks]))
+    model.fit_chunks([text for _, text, _ in known_texts], np.array([good == 1 for _, _, good in known_texts]))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +155,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(rows, pa.list_(pa.float64()))],
                                              ["good", "row"])
 
-    found = sorted(map(tuple, columns.mapInArrow(features, "good int, row array<double>").collect()))
+    found = sorted(map(tuple, sample.select("doc_id", "text", "good").mapInArrow(features, "good int, row array<double>").collect()))
     good = np.array([x == 1 for x, _ in found])
     weight = np.where(good, counts[1] / good.sum(), counts[0] / (~good).sum())
     model.fit_texts(np.array([row for _, row in found]), good, weight)
