@@ -4,6 +4,7 @@ Jobs:
   anomaly-load     score landed quotes and upsert them into the scored-tick table
   anomaly-stream   the same as a Structured Streaming job under a checkpoint
   tick-stream      parse the landed topic into ticks and quarantined rejects
+  stall-alerts     alert to markets that fall silent in session, as a streaming job
   gated-feed       forward in-session quotes as keyed envelope messages
   gated-feed-stream  the same as a Structured Streaming job
   gated-load       forward in-session quotes, then score and upsert only those
@@ -68,6 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--rejects", required=True)
     t.add_argument("--checkpoint", required=True)
 
+    w = sub.add_parser("stall-alerts", help="alerts for markets in session that fall silent")
+    records(w)
+    w.add_argument("--calendar", required=True, help="folder holding markets and listings tables")
+    w.add_argument("--alerts", required=True)
+    w.add_argument("--checkpoint", required=True)
+    w.add_argument("--longest", default="5 minutes", help="how long a market may be silent")
+
     g = sub.add_parser("gated-feed", help="forward in-session quotes")
     g.add_argument("--source", required=True, help="folder holding quote_messages.parquet")
     g.add_argument("--calendar", required=True, help="folder holding markets and listings tables")
@@ -116,7 +124,7 @@ def main(argv: list[str] | None = None) -> int:
         result["rows"] = run_anomaly_load(spark, args.source, args.target, args.rejects, args.alerts,
                                           args.audit, args.size, args.slide, args.threshold,
                                           args.verdict)
-    elif args.job in ("anomaly-stream", "tick-stream", "gated-feed-stream"):
+    elif args.job in ("anomaly-stream", "tick-stream", "gated-feed-stream", "stall-alerts"):
         result |= _run_stream(spark, args)
     elif args.job == "gated-load":
         from marketlens.plans.store import run_gated_load
@@ -157,6 +165,7 @@ def _run_stream(spark, args: argparse.Namespace) -> dict:
     from marketlens.sources.calendar import market_symbols, read_listings, read_markets
     from marketlens.streaming import jobs
     from marketlens.streaming.source import read_kafka_stream
+    from marketlens.streaming.watch import run_stall_alert_stream
     records = (read_kafka_stream(spark, args.kafka_source, args.source_topic) if args.kafka_source
                else args.source)
     if records is None:
@@ -173,6 +182,10 @@ def _run_stream(spark, args: argparse.Namespace) -> dict:
                 max_files_per_trigger=args.max_files_per_trigger, trigger=trigger)
         elif args.job == "tick-stream":
             query = jobs.run_tick_stream(spark, records, args.ticks, args.rejects, args.checkpoint)
+        elif args.job == "stall-alerts":
+            markets = read_markets(spark, args.calendar)
+            query = run_stall_alert_stream(spark, records, markets, market_symbols(markets, read_listings(spark, args.calendar)),
+                                           args.alerts, args.checkpoint, args.longest)
         else:
             calendar = market_symbols(read_markets(spark, args.calendar), read_listings(spark, args.calendar))
             publish = (lambda messages: publish_to_kafka(messages, args.kafka_servers, args.topic)

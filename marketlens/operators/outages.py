@@ -33,9 +33,14 @@ def session_outages(sessions: DataFrame, gated: DataFrame, longest=DEFAULT_LONGE
     Quotes are first reduced to one row per market and second, so a session is a
     bounded group. A session without quotes is one gap.
     """
-    bounds = sessions.select("market", "session_date", F.explode(F.array("opens", "closes")).alias("mark"))
     heard = gated.select("market", F.to_date("local_time").alias("session_date"), F.col("local_time").alias("mark"))
-    marks = bounds.union(heard.distinct())
+    return marked_gaps(sessions, heard.distinct(), longest)
+
+
+def marked_gaps(sessions: DataFrame, heard: DataFrame, longest=DEFAULT_LONGEST) -> DataFrame:
+    """Stretches of more than ``longest`` between a session's bounds and the times ``mark`` in it."""
+    bounds = sessions.select("market", "session_date", F.explode(F.array("opens", "closes")).alias("mark"))
+    marks = bounds.union(heard)
     following = F.lead("mark").over(Window.partitionBy("market", "session_date").orderBy("mark"))
     limit = F.make_dt_interval(secs=F.lit(duration_seconds(longest)))
     return (marks.select("market", F.col("mark").alias("outage_start"), following.alias("outage_end"))

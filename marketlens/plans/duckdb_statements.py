@@ -627,6 +627,42 @@ SELECT size AS window_minutes, threshold::INTEGER AS threshold, (SELECT count(*)
 FROM sizes, (SELECT unnest([2, 3, 4]) AS threshold)
 """
 
+POLLING_RUNS_SQL = "WITH " + TICKS_CTE + """,
+times AS (SELECT DISTINCT symbol, epoch FROM ticks),
+marked AS (SELECT *, epoch - lag(epoch) OVER (PARTITION BY symbol ORDER BY epoch) <= 300 AS follows FROM times),
+runs AS (
+    SELECT *, count(*) FILTER (WHERE follows IS NOT TRUE) OVER (PARTITION BY symbol ORDER BY epoch) AS run FROM marked
+)
+SELECT symbol, to_timestamp(min(epoch)) AS run_start, to_timestamp(max(epoch)) AS run_end, count(*) AS quotes,
+       CASE WHEN count(*) > 1 THEN (max(epoch) - min(epoch)) / (count(*) - 1) END AS mean_interval
+FROM runs GROUP BY symbol, run
+"""
+
+FEED_STALL_ALERTS_SQL = "WITH " + TICKS_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
+span AS (SELECT min(kafka_ts) AS a, max(kafka_ts) AS b FROM quote_messages),
+days AS (
+    SELECT name AS market, timezone(timezone, a) AS a, timezone(timezone, b) AS b, start_hour, end_hour,
+           unnest(generate_series(timezone(timezone, a)::DATE, timezone(timezone, b)::DATE, INTERVAL 1 DAY)) AS day
+    FROM markets, span WHERE start_hour < end_hour
+),
+parts AS (
+    SELECT market, day, greatest(a, day + to_hours(start_hour)) AS opens, least(b, day + to_hours(end_hour)) AS closes
+    FROM days
+),
+heard AS (
+    SELECT DISTINCT c.market, timezone(c.timezone, m.kafka_ts) AS heard_at
+    FROM ticks t JOIN quote_messages m USING (msg_id) JOIN cal c ON c.symbol = t.symbol
+),
+marks AS (
+    SELECT market, day, opens AS mark FROM parts WHERE opens <= closes
+    UNION SELECT market, day, closes FROM parts WHERE opens <= closes
+    UNION SELECT p.market, day, heard_at FROM parts p JOIN heard h ON h.market = p.market AND heard_at BETWEEN opens AND closes
+),
+gaps AS (SELECT market, mark, lead(mark) OVER (PARTITION BY market, day ORDER BY mark) AS following FROM marks)
+SELECT market, mark AS silent_since, mark + INTERVAL 5 MINUTE AS alert_at
+FROM gaps WHERE following - mark > INTERVAL 5 MINUTE
+"""
+
 PRICE_BARS_SQL = "WITH " + SCORED_CTE + ", cal AS (" + MARKET_SYMBOLS_SQL + """),
 volumes AS (
     SELECT symbol, ts AS "timestamp", arg_max_null(volume, (msg_id, pos)) AS volume FROM ticks GROUP BY symbol, ts
@@ -715,6 +751,8 @@ ALL = {
     "feed_outages": FEED_OUTAGES_SQL,
     "anomaly_settings_report": ANOMALY_SETTINGS_REPORT_SQL,
     "price_bars": PRICE_BARS_SQL,
+    "polling_runs": POLLING_RUNS_SQL,
+    "feed_stall_alerts": FEED_STALL_ALERTS_SQL,
     "stored_quote_audit": STORED_QUOTE_AUDIT_SQL,
     "country_macro_panel": COUNTRY_MACRO_PANEL_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import bars, outages, relative, settings
+from marketlens.operators import bars, outages, relative, runs, settings, shifts
 from marketlens.operators.anomalies import score_ticks
 from marketlens.plans import quotes
 from marketlens.session import table_path
@@ -41,6 +41,16 @@ def anomaly_settings_report(spark: SparkSession, source: str, sizes: tuple[int,
     return settings.settings_report(quotes.quote_ticks(spark, source), sizes, thresholds)
 
 
+def polling_runs(spark: SparkSession, source: str, gap=runs.DEFAULT_GAP) -> DataFrame:
+    """When and how densely each symbol was polled, since the detector can only score quotes that come close together."""
+    return runs.polling_runs(quotes.quote_ticks(spark, source), gap)
+
+
+def price_level_shifts(spark: SparkSession, source: str, share: float = shifts.DEFAULT_SHARE, top: int = shifts.DEFAULT_TOP) -> DataFrame:
+    """Lasting moves of a symbol's price to a new level, told from single bad prints."""
+    return shifts.price_level_shifts(quotes.tick_dedup(spark, source), share, top)
+
+
 def price_bars(spark: SparkSession, source: str, size=bars.DEFAULT_BAR) -> DataFrame:
     """Chart table: prices, volume and anomalies per symbol and bar."""
     ticks = ticks_from_records(read_quote_records(spark, source), VOLUME)
