@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 HASH_STEPS, CHUNK_BITS = (1, 2, 4, 8), 8
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 #: Bytes of text that are encoded together, and the words whose ids a task remembers.
-GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 16 << 20, 1_000_000, 40
+GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 4 << 20, 400_000, 40
 
 
 def chunk_cuts(data: np.ndarray) -> np.ndarray:
