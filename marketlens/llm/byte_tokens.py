@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 HASH_STEPS, CHUNK_BITS = (1, 2, 4, 8), 8
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 #: Bytes of text that are encoded together, and the words whose ids a task remembers.
-GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 4 << 20, 400_000, 40
+GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 4 << 20, 150_000, 40
+WORDS_AT_ONCE = 4096
 
 
 def chunk_cuts(data: np.ndarray) -> np.ndarray:
@@ -76,8 +77,12 @@ class ByteEncoder:
 
     def word_ids(self, words: list[bytes]) -> list[bytes]:
         new = [word for word in words if word not in self.known]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        fresh = {word: array("I", x.ids).tobytes() for word, x in zip(new, found)}
+        fresh = {}
+        # What the tokenizer returns takes far more memory than the ids, so it is asked for few words at once.
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            fresh.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found))
         ids = [self.known[word] if word in self.known else fresh[word] for word in words]
         # Frequent words turn up early, so what comes after the limit is rare.
         room = KEPT_WORDS - len(self.known)
@@ -176,9 +181,10 @@ def decode_ids(rows: DataFrame, vocabulary: str, ids_col: str = "token_ids", tex
     characters. NULL ids give an empty text; ids outside the vocabulary stop the job.
     """
     rows = rows.select(*[c for c in rows.columns if c not in (ids_col, text_col)], F.col(ids_col).alias(text_col))
+    # The table is small, so tasks get it from here and need no tokenizer of their own.
+    table = token_bytes(vocabulary)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(vocabulary)
         for batch in batches:
             data, bounds = joined(batch.column(text_col).fill_null(b""))
             content, ends = joined(table.take(pa.array(np.frombuffer(data, "<u4"))))
