@@ -24,7 +24,6 @@ FAMILIES = {
 }
 FEATURES, SAMPLE_PER_LANGUAGE = 4096, 400
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SLICE = 1 << 20
 
 
@@ -95,7 +94,7 @@ class LanguageModel:
         return best, sure[best]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.members or not text or not LETTER.search(text):
+        if not self.members or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         row = trigram_features(text)
         family, sure = self.vote(row, list(self.members), self.between)

@@ -14,6 +14,8 @@ from marketlens.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS, SHARD_BLOCKS, CHUNK_DOCS = 128, 8192, 4096
+#: A source has at least this many blocks; a small one has shorter blocks, so that it meets its target too.
+LEAST_BLOCKS = 64
 #: The largest number of slots that numpy's hypergeometric draw takes.
 EXACT_DRAW = 999_999_999
 
@@ -96,7 +98,8 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     """Draw a mix as large as the corpus; return its documents' sizes and its pieces.
 
     Sources, ordered by code point with NULL last, take ``weights`` in turn. Each
-    source's documents are packed end to end into blocks of ``block_words`` words.
+    source's documents are packed end to end into blocks of ``block_words`` words, or
+    fewer in a source of less than LEAST_BLOCKS such blocks.
     Every output shard draws its number of blocks per source, and these slots run
     through a pseudorandom permutation of the source's blocks, which starts over
     when it is used up: no block is drawn twice before every other one was drawn,
@@ -116,13 +119,14 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
     sources.sort(key=lambda x: (x["source"] is None, x["source"] or ""))
     totals = [x["total"] for x in sources]
     targets = target_sizes(totals, [weights[i % len(weights)] for i in range(len(sources))], most)
-    blocks = [-(-total // block_words) for total in totals]
-    # A source smaller than a block still gives one, so that none is lost.
+    widths = [min(block_words, max(1, total // LEAST_BLOCKS)) for total in totals]
+    blocks = [-(-total // width) for total, width in zip(totals, widths)]
+    # A source with few words still gives some, so that none is lost.
     drawn = np.array([max(1, round(target * n / total)) if total and target > 0 else 0
                       for target, n, total in zip(targets, blocks, totals)], np.int64)
     plan = spark.createDataFrame(
-        [(x["source"], i, x["total"], target) for i, (x, target) in enumerate(zip(sources, targets))],
-        "source string, source_no int, source_size long, target double")
+        [(x["source"], i, x["total"], target, width) for i, (x, target, width) in enumerate(zip(sources, targets, widths))],
+        "source string, source_no int, source_size long, target double, width int")
 
     # Documents stand in chunks of about CHUNK_DOCS by the hash of their id, so that a source of any
     # size is numbered by many tasks; only one row per chunk is then summed up per source.
@@ -134,7 +138,7 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
         "source_no", "chunk", F.sum("chunk_size").over(earlier("source_no").orderBy("chunk")).alias("before"))
     within = F.sum("size").over(earlier("source_no", "chunk").orderBy("doc_id", "size", "version"))
     placed = saved(rows.withColumn("within", within).join(before, ["source_no", "chunk"]).select(
-        "doc_id", "version", "source", "size", "source_no", "source_size", "target",
+        "doc_id", "version", "source", "size", "source_no", "source_size", "target", "width",
         (F.coalesce("before", F.lit(0)) + F.coalesce("within", F.lit(0))).alias("start")), "mix-documents")
 
     slots = int(drawn.sum())
@@ -156,13 +160,13 @@ def draw_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
 
     places = spark.range(shards).mapInArrow(
         filled, "shard long, position long, source_no long, turn long, block long")
-    end = F.col("start") + F.col("size")
+    end, width = F.col("start") + F.col("size"), F.col("width")
     pieces = (placed.where("size > 0")
-              .select("source_no", "doc_id", "version", "start", "size", F.explode(F.sequence(
-                  F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
-              .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")))
-              .withColumn("n_words", F.least("size", (F.col("block") + 1) * block_words - F.col("start"))
-                          - F.col("first_word")).drop("size"))
+              .select("source_no", "doc_id", "version", "start", "size", "width", F.explode(F.sequence(
+                  F.floor(F.col("start") / width), F.floor((end - 1) / width))).alias("block"))
+              .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * width - F.col("start")))
+              .withColumn("n_words", F.least("size", (F.col("block") + 1) * width - F.col("start"))
+                          - F.col("first_word")).drop("size", "width"))
     # Both sides grow with the corpus; Spark takes the places for small, as they stem from a short range.
     return placed, places.hint("merge").join(pieces, ["source_no", "block"]).drop("block")
 

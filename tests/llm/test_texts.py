@@ -27,6 +27,8 @@ def test_language_of_held_out_texts(spark, docs):
     assert right > 0.93
     odd = language.predict_languages(documents(spark, [None, "", "12 %", "x"]), model).orderBy("doc_id").collect()
     assert [x.lang_pred for x in odd[:3]] == ["und"] * 3 and odd[3].lang_pred in {"de", "en", "es", "fr"}
+    signs = language.predict_languages(documents(spark, ["½ ² ①", "½ a"]), model).orderBy("doc_id").collect()
+    assert signs[0].lang_pred == "und" != signs[1].lang_pred
     nothing = language.learn_languages(docs.limit(0))
     assert {x.lang_pred for x in language.predict_languages(documents(spark, ["word"]), nothing).collect()} == {"und"}
 
@@ -117,6 +119,14 @@ def test_mix_keeps_sources_smaller_than_a_block(spark):
     assert min(x.target for x in found) == pytest.approx(40) and all(x.taken for x in found)
 
 
+def test_small_sources_meet_their_targets(spark):
+    docs = documents(spark, [prose(i, 100) for i in range(30)]).withColumn("source", F.format_string("%02d", "doc_id"))
+    found = mixing.mix_summary(docs).collect()
+    assert sorted({x.target for x in found}) == pytest.approx([37.5, 75, 187.5])
+    assert all(x.taken == pytest.approx(x.target, abs=1) for x in found)
+    assert sum(x.taken for x in found) == pytest.approx(3000, abs=30)
+
+
 def test_repeated_ids_keep_one_row_per_copy_and_their_own_words(spark, scratch):
     texts = [prose(i, 400 + 300 * i) for i in range(4)]
     docs = documents(spark, texts)
