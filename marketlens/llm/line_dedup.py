@@ -1,4 +1,4 @@
-"""Dropping lines that an earlier line of the corpus resembles, compared by their shingles."""
+"""Dropping lines that an earlier line of the corpus resembles, found by MinHash and checked exactly."""
 
 from __future__ import annotations
 
@@ -12,46 +12,21 @@ from marketlens.session import saved
 #: first 12, so that addresses and texts without spaces count whole. Each match takes what no shingle starts in.
 SHINGLE = r"(?=(\S.{0,11}))(?:(?<!\S)\S{1,12}|\S)"
 SIMILARITY = 0.8
-#: The frequent shingles told apart from the rest, at most, and the slots of the table that holds them.
-FREQUENT, SLOTS = 1 << 14, 1 << 17
-#: One document in so many is read to find them.
-READ_ONE_IN = 16
-#: Where more lines than this meet, most are first linked through two of them.
+#: Every line has so many MinHashes. Each starts a band with the two that stand STEPS further on, around the end.
+#: Of pairs at SIMILARITY, 99.9 % agree on a whole band.
+HASHES, STEPS = 16, (2, 6)
+#: Where more lines than this share a band, most are first linked through two of them.
 CROWD = 16
 
 
-def shingles(line: Column) -> Column:
-    """The distinct hashes of a line's character shingles, letter case aside."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)),
-                                        lambda x: F.xxhash64(x)))
-
-
-def frequency_table(docs: DataFrame) -> bytes:
-    """One byte per slot of shingle hashes: how often they occur, as a power of two, 0 for rare ones.
-
-    It only sets the order in which shingles are compared, so neither the part
-    of the documents it is drawn from nor its fixed size changes any result.
-    """
-    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(READ_ONE_IN)) == 0)
-    lines = part.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
-    counts = lines.select(F.explode(shingles(F.col("line"))).alias("shingle")).groupBy("shingle").count()
-    table = bytearray(SLOTS)
-    for row in counts.where("count > 3").orderBy(F.desc("count"), "shingle").limit(FREQUENT).collect():
-        slot = row.shingle % SLOTS
-        table[slot] = max(table[slot], row["count"].bit_length())
-    return bytes(table)
+def found_shingles(line: Column) -> Column:
+    """A line's character shingles, letter case aside, repeats included."""
+    return F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
 
 
-def rare_first(hashes: Column, table: bytes) -> Column:
-    """A line's shingles in an order that all lines share: rare ones first, then by hash."""
-    slot = lambda x: x.bitwiseAND(F.lit(SLOTS - 1)).cast("int") + 1
-    level = lambda x: F.ascii(F.substring(F.lit(table), slot(x), F.lit(1)).cast("string")).cast("long")
-    return F.sort_array(F.transform(hashes, lambda x: F.shiftleft(level(x), 56).bitwiseOR(F.shiftrightunsigned(x, 8))))
-
-
-def first_ones(size: Column) -> Column:
-    """How many of a line's first shingles must hold one of any line that is SIMILARITY alike."""
-    return F.greatest(F.lit(0), size - F.ceil(SIMILARITY * size - 1e-6) + 1).cast("int")
+def shingles(line: Column) -> Column:
+    """The distinct hashes of a line's character shingles."""
+    return F.array_distinct(F.transform(found_shingles(line), lambda x: F.xxhash64(x)))
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
@@ -60,77 +35,93 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
                        F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
-def parity(hashes: Column) -> Column:
-    """64 bits, each telling whether an odd number of the hashes falls on it.
+def line_bands(docs: DataFrame) -> DataFrame:
+    """``(line_hash, band)``: the bands of every distinct line that has shingles."""
+    each = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"),
+                                       F.explode(found_shingles(F.col("line"))).alias("shingle"))
+    signed = saved(each.select("line_hash", F.xxhash64("shingle").alias("shingle")).groupBy("line_hash").agg(
+        *(F.min(F.hash("shingle", F.lit(i))).alias(f"least_{i}") for i in range(HASHES))), "line-minhashes")
+    bands = [F.xxhash64(F.lit(i), *(f"least_{(i + step) % HASHES}" for step in (0, *STEPS))) for i in range(HASHES)]
+    return signed.select("line_hash", F.explode(F.array(*bands)).alias("band"))
 
-    Two lines' bits differ in no more places than their shingles do.
-    """
-    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda all_bits, x: all_bits.bitwiseXOR(bit(x)))
 
+def line_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(line_hash, set)``: the distinct shingles of the lines whose hashes are asked for."""
+    texts = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"), "line")
+    return saved(texts.join(asked.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(
+        F.first("line").alias("line")).select("line_hash", shingles(F.col("line")).alias("set")), "line-shingles")
 
-def alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def alike(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``(left, right)`` of line hashes whose shingles are SIMILARITY alike."""
-    one, other = (lines.select(F.col("line_hash").alias(side), F.col("size").alias(f"{side}_size"),
-                               F.col("parity").alias(f"{side}_parity")) for side in ("left", "right"))
-    differing = F.bit_count(F.col("left_parity").bitwiseXOR(F.col("right_parity")))
-    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("left_size") + F.col("right_size"))
-    pairs = saved(pairs.distinct().join(one, "left").join(other, "right").where(differing <= most + 1e-6)
-                  .select("left", "right"), "line-pairs")
-    asked = pairs.select(F.col("left").alias("line_hash")).union(pairs.select("right")).distinct()
-    texts = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"), "line")
-    sets = saved(texts.join(asked, "line_hash").groupBy("line_hash").agg(F.first("line").alias("line"))
-                 .select("line_hash", shingles(F.col("line")).alias("set")), "line-shingles")
-    both = (pairs.join(sets.select(F.col("line_hash").alias("left"), F.col("set").alias("one")), "left")
+    both = (pairs.distinct().join(sets.select(F.col("line_hash").alias("left"), F.col("set").alias("one")), "left")
             .join(sets.select(F.col("line_hash").alias("right"), F.col("set").alias("other")), "right"))
     shared = F.size(F.array_intersect("one", "other"))
     return both.where(shared >= SIMILARITY * (F.size("one") + F.size("other") - shared)).select("left", "right")
 
 
-def enough(rest: Column, sizes: Column) -> Column:
-    """Whether ``rest`` shingles can be all that lines with ``sizes`` in sum share, if SIMILARITY alike."""
-    return rest >= SIMILARITY / (1 + SIMILARITY) * sizes - 1e-6
+def in_order(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("left"), F.greatest(one, other).alias("right")]
 
 
-def met_pairs(meetings: DataFrame, *apart: str) -> DataFrame:
-    """Pairs ``(left, right)`` of lines that meet on a shingle, differ in ``apart`` and may be alike."""
-    columns = ["line_hash", "size", "rest", *apart]
-    one, other = (meetings.select("shingle", *(F.col(x).alias(f"{x}_{side}") for x in columns)) for side in (1, 2))
-    pairs = one.join(other, "shingle").where("line_hash_1 < line_hash_2").where(
-        enough(F.least("rest_1", "rest_2"), F.col("size_1") + F.col("size_2")))
-    for name in apart:
-        pairs = pairs.where(F.col(f"{name}_1") != F.col(f"{name}_2"))
-    return pairs.select(F.col("line_hash_1").alias("left"), F.col("line_hash_2").alias("right"))
+def first_ones(size: Column) -> Column:
+    """How many of a line's first shingles must hold one of any line that is SIMILARITY alike."""
+    return (size - F.ceil(SIMILARITY * size - 1e-6) + 1).cast("int")
 
 
-def resembling_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def unlinked_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of lines in different ``groups`` (line_hash, component) that can be SIMILARITY alike.
+
+    Two such lines share one of their first shingles, rare ones first, and from
+    there on both are long enough for all they must share. The largest component
+    at a shingle is only compared with the others, not with itself.
+    """
+    each = sets.select("line_hash", F.explode("set").alias("shingle"))
+    rare_first = each.join(each.groupBy("shingle").count(), "shingle").groupBy("line_hash").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("set"))
+    size = F.size("set")
+    starts = rare_first.select("line_hash", size.alias("size"), F.posexplode(
+        F.slice("set.shingle", F.lit(1), first_ones(size))).alias("at", "shingle"))
+    starts = saved(starts.join(groups, "line_hash").select(
+        "shingle", "line_hash", "component", "size", (F.col("size") - F.col("at")).alias("rest")), "line-starts")
+    largest = starts.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+    others = starts.join(largest.where("components > 1"), "shingle").where("component <> largest").select(
+        "shingle", *(F.col(x).alias(f"other_{x}") for x in ("line_hash", "component", "size", "rest")))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+    return (starts.join(others, "shingle").where("component <> other_component")
+            .where(F.least("rest", "other_rest") >= needed).select(*in_order("line_hash", "other_line_hash")))
+
+
+def resembling_lines(docs: DataFrame) -> DataFrame:
     """``(node, component)`` of all lines, as hashes, that resemblance connects.
 
-    Two sets of shingles that are SIMILARITY alike share one of their first, in
-    the common order, and from there on both are long enough for all they must
-    share. So lines meet on each of their first shingles, and no pair is lost.
-    In a crowd, each line is first compared with two others; then all pairs that
-    this leaves unconnected are compared, so a group of near copies stays cheap.
+    Lines that share a band are compared by their shingles. In a crowd, each line
+    is compared with two others only, so a group of near copies stays cheap; the
+    lines of crowds that this leaves unconnected are then compared by their
+    rarest shingles, which loses no pair.
     """
-    starts = lines.select("line_hash", "size", F.posexplode("first").alias("at", "shingle")).select(
-        "shingle", "line_hash", "size", (F.col("size") - F.col("at")).alias("rest"))
-    met = saved(starts.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"), F.max("line_hash").alias("right"),
-        F.min("rest").alias("rest"), F.sum("size").alias("sizes")).where("lines > 1"), "line-meetings")
-    twos = met.where("lines = 2").where(enough(F.col("rest"), F.col("sizes"))).select("left", "right")
-    more = saved(starts.join(met.where("lines > 2").select("shingle", "lines", "left", "right"), "shingle"),
-                 "line-crowds")
-    crowds = more.where(F.col("lines") > CROWD)
+    bands = line_bands(docs)
+    met = saved(bands.groupBy("band").agg(F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"),
+                                          F.max("line_hash").alias("right")).where("lines > 1"), "line-meetings")
+    more = saved(bands.join(met.where("lines > 2"), "band"), "line-crowds")
+    few, crowds = more.where(F.col("lines") <= CROWD), more.where(F.col("lines") > CROWD)
+    within = few.select("band", "line_hash").join(few.select("band", F.col("line_hash").alias("other")), "band")
     ends = crowds.select("line_hash", F.explode(F.array("left", "right")).alias("end")).where("line_hash <> end")
-    pairs = twos.union(met_pairs(more.where(F.col("lines") <= CROWD))).union(
-        ends.select(F.least("line_hash", "end"), F.greatest("line_hash", "end")))
-    linked = connected_components(alike(docs, lines, pairs), "left", "right")
-
-    grouped = saved(crowds.join(linked, crowds.line_hash == linked.node, "left").select(
-        "shingle", "line_hash", "size", "rest", F.coalesce("component", "line_hash").alias("component")), "line-groups")
-    apart = grouped.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    unlinked = met_pairs(grouped.join(apart.where("least <> most").select("shingle"), "shingle"), "component")
-    links = alike(docs, lines, unlinked)
+    pairs = saved(met.where("lines = 2").select("left", "right")
+                  .union(within.where("line_hash < other").select("line_hash", "other"))
+                  .union(ends.select(*in_order("line_hash", "end"))).distinct(), "line-pairs")
+    sets = line_sets(docs, pairs.select(F.explode(F.array("left", "right")).alias("line_hash")))
+    linked = connected_components(alike(sets, pairs), "left", "right")
+
+    grouped = saved(crowds.select("band", "line_hash").join(linked, crowds.line_hash == linked.node, "left").select(
+        "band", "line_hash", F.coalesce("component", "line_hash").alias("component")), "line-groups")
+    apart = grouped.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    groups = saved(grouped.join(apart.where("least <> most").select("band"), "band")
+                   .select("line_hash", "component").distinct(), "line-unlinked")
+    if groups.isEmpty():
+        return linked
+    links = alike(sets, unlinked_pairs(sets.join(groups, "line_hash", "left_semi"), groups))
     return connected_components(linked.select("node", "component").union(links), "node", "component")
 
 
@@ -148,15 +139,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     blank = F.trim("line") == ""
-    table = frequency_table(docs)
     line_hash = F.when(~blank, F.xxhash64("line")).alias("line_hash")
     places = saved(numbered_lines(docs).select("doc_id", "version", "place", line_hash), "line-places")
-    # The shingles are a column of their own, so that they are hashed once.
-    sets = numbered_lines(docs).where(~blank).select(line_hash, rare_first(shingles(F.col("line")), table).alias("set"))
-    lines = saved(sets.select("line_hash", F.size("set").alias("size"), parity(F.col("set")).alias("parity"), F.slice(
-        "set", 1, first_ones(F.size("set"))).alias("first")).where("size > 0").groupBy("line_hash").agg(
-        *(F.first(x).alias(x) for x in ("size", "parity", "first"))), "lines")
-    linked = resembling_lines(docs, lines)
+    linked = resembling_lines(docs)
 
     at = F.struct("doc_id", "version", "place")
     grouped = places.join(linked, places.line_hash == linked.node, "left").select(
