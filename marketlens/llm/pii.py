@@ -28,6 +28,9 @@ LOOSE = {
 #: What a text must hold for a kind's patterns to be tried at all.
 HINTS = {"email": r"@|(?i:[\[(]at[\])])", "ip": r"[0-9]", "card": r"[0-9]", "phone": r"[0-9]"}
 NEARBY = r"(?i)\b(e-?mail|mail|contact|write|call|phone|tel|fax|mobile|card|visa|pay|account|ip|host|server|address)\b"
+#: Common last parts of mail domains. A disguised address must end in one; strict addresses may end in anything.
+ENDINGS = ("com org net edu gov mil int info biz name io ai app dev co eu uk de fr es it nl be ch at se no dk fi pl pt "
+           "ru ua cz gr tr us ca mx br ar cl au nz in cn jp kr tw hk sg id th vn my ph za ng ke eg il ae sa ir pk")
 CONTEXT = 24
 TREES, RATE, PRECISION = 24, 0.4, 0.98
 
@@ -37,12 +40,18 @@ def digits(text: Column) -> Column:
 
 
 def valid(kind: Column, text: Column) -> Column:
-    """The checks beyond the pattern: parts of an address, digits and check digit of a number."""
+    """The checks beyond the pattern: parts of an address, digits and check digit of a number.
+
+    An email address written with spaces or brackets needs a common ending, as
+    ordinary text such as ``look @ this . great`` has the same form.
+    """
     parts = F.split(F.regexp_replace(text, r"(?i)\x20?(?:\.|[\[(]dot[\])])\x20?", "."), r"\.")
     small = F.forall(parts, lambda x: (F.length(F.ltrim(x, F.lit("0"))) <= 3) &
                      (F.lpad(F.ltrim(x, F.lit("0")), 3, "0") <= "255"))
     count = F.length(digits(text))
-    return (F.when(kind == "email", True).when(kind == "ip", small)
+    ending = F.lower(F.regexp_extract(text, "([A-Za-z0-9-]+)$", 1))
+    plain = ~text.rlike(r"[\x20()\[\]]")
+    return (F.when(kind == "email", plain | ending.isin(ENDINGS.split())).when(kind == "ip", small)
             .when(kind == "card", count.between(12, 19) & F.call_function("luhn_check", digits(text)))
             .otherwise(count.between(9, 15)))
 
@@ -164,9 +173,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``(doc_id, kind, place, start, end, match, strict, score)`` per span of personal data.
 
     Strict matches that pass their checks are always returned, with ``strict`` true.
-    Wider patterns propose further spans, which must pass the same checks. Boosted
+    Wider patterns propose further spans, which must pass the checks of ``valid``. Boosted
     trees score these by format and context, having learned from the strict matches
-    that pass or fail and from the proposals that fail. A threshold per kind keeps
+    that pass or fail, from the proposals that fail, and from disguised email addresses
+    with a common ending, which is not among the features. A threshold per kind keeps
     those with a score from which on at least ``precision`` of the learned spans
     are real. Spans that overlap a strict one are left to it.
 
@@ -180,8 +190,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = matches(texts).withColumn("valid", valid(F.col("kind"), F.col("match"))).withColumn("features", features)
     rows = saved(found, "personal-data-spans")
 
-    cells = [(tuple(x.features), x.n, x.good) for x in rows.where("strict or not valid").groupBy("features").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.expr("strict and valid")).alias("good")).orderBy("features").collect()]
+    cells = [(tuple(x.features), x.n, x.good) for x in rows.where("strict or not valid or kind = 'email'").groupBy("features").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.expr("valid and (strict or kind = 'email')")).alias("good")).orderBy("features").collect()]
     start, model = boosted_trees(cells)
     limits = thresholds(cells, [margin_of(x[0], start, model) for x in cells], precision)
     least = F.lit(float("inf"))

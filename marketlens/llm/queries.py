@@ -61,15 +61,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     ``base_sha256`` is the digest of the strict spans alone, so that runs can be compared.
     """
-    docs = table(spark, folder, "documents")
-    spans = pii.find_personal_data(docs)
+    # Rows are told apart by id and text; equal rows get the same spans, counted once.
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    spans = pii.find_personal_data(docs, id_col="key").withColumnRenamed("doc_id", "key").distinct()
     written = F.concat_ws(":", "kind", F.col("start").cast("string"), F.col("end").cast("string"))
     place = F.struct("start", "place", "end", written.alias("span"))
     joined = lambda which: F.array_join(F.transform(F.array_sort(F.collect_list(which)), lambda x: x["span"]), ",")
     counts = [F.count_if((F.col("kind") == kind) & F.col("strict")).alias(f"n_{kind}") for kind in pii.STRICT]
-    per_doc = spans.groupBy("doc_id").agg(*counts, joined(F.when(F.col("strict"), place)).alias("base"),
-                                          joined(place).alias("spans"))
-    return docs.select("doc_id").join(per_doc, "doc_id", "left").select(
+    per_doc = spans.groupBy("key").agg(*counts, joined(F.when(F.col("strict"), place)).alias("base"),
+                                       joined(place).alias("spans"))
+    return docs.select("doc_id", "key").join(per_doc, "key", "left").select(
         "doc_id", *(F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in pii.STRICT),
         F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketlens.llm import language, mixing, pii, quality, samples, token_files, url_filter
+from marketlens.llm import language, mixing, pii, quality, queries, samples, token_files, url_filter
 from marketlens.session import saved
 from texts import ODD, documents, prose
 
@@ -72,6 +72,23 @@ def test_strict_personal_data_equals_plain_patterns(spark, docs):
     assert pii.find_personal_data(rows.limit(0)).count() == 0
 
 
+def test_disguised_addresses_are_found_and_ordinary_text_is_left_alone(spark):
+    # Addresses are made up for the test.
+    texts = ["joe [at] site [dot] org", "look @ this . great", "meet (at) home (dot) ok", "ann@host.internal", None]
+    texts += [f"write to user{i}@site{i}.net" for i in range(100)] + [f"come @ noon . bring{i} it" for i in range(5)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.doc_id for x in pii.find_personal_data(rows).collect()}
+    assert found == {0, 3, *range(5, 105)}
+
+
+def test_repeated_rows_count_their_own_personal_data(spark, scratch):
+    # Addresses are made up for the test.
+    rows = [(1, "a@b.org"), (1, "a@b.org"), (1, "c@d.org e@f.org"), (None, "g@h.org"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_personal_data(spark, scratch).select("doc_id", "n_email").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1), (1, 1), (1, 2), (2, 0), (None, 1)]
+
+
 def test_url_rules_and_odd_addresses(spark):
     urls = ["http://a.ORG/x", "https://example.org/es/1?q", "http://www.example.org/en/12", "http://x.com/de/", None,
             "no scheme", "http://x.com", "http://notorg/x", "s://x.net/p/" + "1/" * 900, "http://x.com/fr/a#b://c/de/", "://"]
