@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -16,9 +17,10 @@ from tokenizers import Tokenizer
 #: A chunk ends where a hash of the last 16 bytes has its first 8 bits clear: about every 256 bytes.
 HASH_STEPS, CHUNK_BITS = (1, 2, 4, 8), 8
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
-#: Bytes of text that are encoded together, and the words whose ids a task remembers.
-GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 4 << 20, 150_000, 40
-WORDS_AT_ONCE = 4096
+#: Bytes of text that are encoded together, and the words whose ids a worker remembers.
+GROUP_BYTES, KEPT_WORDS, KEPT_WORD_BYTES = 4 << 20, 1_000_000, 40
+#: New words go to the tokenizer in texts of about so many bytes, a few texts at once.
+PIECE_BYTES, PIECES_AT_ONCE = 4096, 64
 
 
 def chunk_cuts(data: np.ndarray) -> np.ndarray:
@@ -73,30 +75,59 @@ class ByteEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def word_ids(self, words: list[bytes]) -> list[bytes]:
-        new = [word for word in words if word not in self.known]
-        fresh = {}
-        # What the tokenizer returns takes far more memory than the ids, so it is asked for few words at once.
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            part = new[start:start + WORDS_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            fresh.update((word, array("I", x.ids).tobytes()) for word, x in zip(part, found))
-        ids = [self.known[word] if word in self.known else fresh[word] for word in words]
+        self.token_sizes = pc.binary_length(token_bytes(self.tokenizer)).to_numpy()
+        self.known, self.known_ids, self.known_counts = pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts in a row, and how many each text has."""
+        flat, counts = [np.zeros(0, "<u4")], []
+        # What the tokenizer returns takes far more memory than the ids, so it is asked for little at once.
+        for start in range(0, len(texts), PIECES_AT_ONCE):
+            part = [text.decode() for text in texts.slice(start, PIECES_AT_ONCE).to_pylist()]
+            found = [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            flat += found
+            counts += map(len, found)
+        return np.concatenate(flat), np.array(counts, np.int64)
+
+    def new_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and how many each has.
+
+        Words between which no token can span are encoded as one text, since a call for
+        each costs more than its ids. The tokens' sizes then tell where each word ends.
+        """
+        data, bounds = joined(words)
+        apart = ~np.isin(bounds, sure_bounds(np.frombuffer(data, np.uint8), bounds[:0]), assume_unique=True)
+        apart[1:] |= np.diff(bounds // PIECE_BYTES) > 0
+        flat, _ = self.ids_of(binary(data, bounds[apart]))
+        ends = np.concatenate([[0], np.cumsum(self.token_sizes[flat], dtype=np.int64)])
+        at = np.searchsorted(ends, bounds)
+        if np.array_equal(ends.take(at, mode="clip"), bounds):
+            return flat, np.diff(at)
+        return self.ids_of(words)  # the vocabulary lacks some bytes, so sizes tell nothing
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in a row, and how many each has."""
+        places = pc.index_in(words, value_set=self.known)
+        is_new = places.is_null()
+        new = words.filter(is_new)
+        ids, counts = self.new_ids(new)
+        places = places.fill_null(0).to_numpy().astype(np.int64)
+        places[is_new.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        all_ids, all_counts = np.concatenate([self.known_ids, ids]), np.concatenate([self.known_counts, counts])
         # Frequent words turn up early, so what comes after the limit is rare.
-        room = KEPT_WORDS - len(self.known)
-        self.known.update([(word, x) for word, x in fresh.items() if len(word) <= KEPT_WORD_BYTES][:max(0, room)])
-        return ids
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= KEPT_WORD_BYTES)[:KEPT_WORDS - len(self.known)]
+        if len(short):
+            self.known_ids = np.concatenate([self.known_ids, picked(ids, counts, short)[0]])
+            self.known_counts = np.concatenate([self.known_counts, counts[short]])
+            self.known = pa.concat_arrays([self.known, new.take(pa.array(short))])
+        return picked(all_ids, all_counts, places)[0], all_counts[places]
 
     def distinct_ids(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct chunks in a row, and where each chunk's begin."""
         data, bounds = joined(chunks)
         words_at = sure_bounds(np.frombuffer(data, np.uint8), bounds)
         coded = binary(data, words_at).dictionary_encode()
-        ids = self.word_ids(coded.dictionary.to_pylist())
-        places = coded.indices.to_numpy()
-        flat, ends = picked(np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids], np.int64), places)
+        flat, ends = picked(*self.word_ids(coded.dictionary), coded.indices.to_numpy())
         return flat, ends[np.searchsorted(words_at, bounds)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -117,6 +148,12 @@ class ByteEncoder:
         return [flat[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> ByteEncoder:
+    """The encoder that the tasks of one Python worker share, with the words it has learnt so far."""
+    return ByteEncoder(path)
+
+
 def picked(flat: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``flat`` with these lengths, taken in the order of ``places``, and where each begins."""
     runs = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), flat)
@@ -150,7 +187,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
                        F.col(text_col).cast("binary").alias("token_ids"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for group in groups(batches, "token_ids"):
             ids = pa.array(encoder.encode(group.column("token_ids").combine_chunks()), pa.binary())
             yield from group.set_column(group.num_columns - 1, "token_ids", ids).to_batches(max_chunksize=1000)
@@ -158,7 +195,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
     return rows.mapInArrow(encoded, StructType([*rows.schema.fields[:-1], StructField("token_ids", BinaryType())]))
 
 
-def token_bytes(path: str) -> pa.Array:
+def token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes that each token id stands for.
 
     Byte-level vocabularies write visible Latin-1 characters as themselves and the
@@ -167,7 +204,7 @@ def token_bytes(path: str) -> pa.Array:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [x for x in range(256) if x not in visible]
     byte_of = {chr(x): x for x in visible} | {chr(256 + i): x for i, x in enumerate(hidden)}
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     found = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():
         found[number] = bytes(byte_of[x] for x in token) if all(x in byte_of for x in token) else token.encode()
@@ -182,7 +219,7 @@ def decode_ids(rows: DataFrame, vocabulary: str, ids_col: str = "token_ids", tex
     """
     rows = rows.select(*[c for c in rows.columns if c not in (ids_col, text_col)], F.col(ids_col).alias(text_col))
     # The table is small, so tasks get it from here and need no tokenizer of their own.
-    table = token_bytes(vocabulary)
+    table = token_bytes(Tokenizer.from_file(vocabulary))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -44,6 +45,23 @@ def test_ids_that_cut_a_character_decode_as_the_tokenizer_does(spark, vocabulary
         i: plain.decode(x, skip_special_tokens=False) for i, x in enumerate(ids)}
 
 
+def test_new_words_reach_the_tokenizer_together(vocabulary):
+    encoder = byte_tokens.ByteEncoder(vocabulary)
+    tokenizer, handed = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    texts = [" ".join(f"w{n * n}é\n\n{n}\u3000x 's" for n in range(start, start + 500)) for start in (0, 400, 900)]
+    for _ in range(2):
+        ids = encoder.encode(pa.array([text.encode() for text in texts]))
+        assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+    assert len(handed) < 100
+
+
 def vectors_of(spark, vectors):
     rows = [(i, x, i, 0.0) for i, x in enumerate(vectors)]
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, x long, whitened double").repartition(7)
