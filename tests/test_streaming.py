@@ -11,7 +11,7 @@ from marketlens.sinks.tables import ALERTS, read_partitioned
 from marketlens.sources.quotes import read_quote_records, rejects_from_records, ticks_from_records
 from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream,
                                        run_pair_score_stream, run_record_stream, run_tick_stream,
-                                       run_window_stats_stream)
+                                       run_window_stats_stream, windowed_tick_sets)
 from marketlens.streaming.late import late_ticks
 
 T0 = 1705329000  # 2024-01-15 14:30:00 UTC
@@ -60,6 +60,17 @@ def test_stream_scores_and_late_tick(spark, scratch):
     assert [d["batch_id"] for d in drops if d["dropped"]] == [3]
 
 
+def test_open_windows_are_few_rows_on_disk(spark, scratch):
+    src = f"{scratch}/landed"
+    land(spark, src, late_tick_files()[:1])
+    run_window_stats_stream(spark, src, f"{scratch}/stats", f"{scratch}/ck").awaitTermination()
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{scratch}/ck/offsets/0", wholetext=True).first()[0]
+    ticks = ticks_from_records(spark.read.parquet(src))
+    assert windowed_tick_sets(ticks).count() == 5
+    copies = ticks.where("msg_id = 0").withColumn("msg_id", F.explode(F.sequence(F.lit(0), F.lit(100_000), F.lit(500))))
+    assert 5 * 4 < windowed_tick_sets(copies).count() <= 5 * 8
+
+
 def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
     files = late_tick_files()
     one = f"{scratch}/one"
