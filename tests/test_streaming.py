@@ -9,7 +9,7 @@ from marketlens.operators.windows import window_stats
 from marketlens.schemas import QUOTE_RECORDS
 from marketlens.sinks.tables import ALERTS, read_partitioned
 from marketlens.sources.quotes import read_quote_records, rejects_from_records, ticks_from_records
-from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream,
+from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream, run_gated_feed_stream,
                                        run_pair_score_stream, run_record_stream, run_tick_stream,
                                        run_window_stats_stream, windowed_tick_sets)
 from marketlens.streaming.late import late_ticks
@@ -71,6 +71,19 @@ def test_open_windows_are_few_rows_on_disk(spark, scratch):
     assert 5 * 4 < windowed_tick_sets(copies).count() <= 5 * 8
 
 
+def test_text_of_records_is_not_cached(spark, scratch):
+    src, plans = f"{scratch}/landed", []
+    land(spark, src, late_tick_files()[:1])
+    calendar = spark.createDataFrame([("A", "M", "UTC", 0, 24)], "symbol string, market string, timezone string, start_hour int, end_hour int")
+
+    def publish(messages):
+        plans.append((messages._jdf.queryExecution().toString(), messages.count()))
+
+    run_gated_feed_stream(spark, src, calendar, None, f"{scratch}/ck", publish=publish).awaitTermination()
+    assert [count for _, count in plans] == [12]
+    assert "InMemoryRelation" not in plans[0][0]
+
+
 def test_restart_from_checkpoint_gives_the_same_table(spark, scratch):
     files = late_tick_files()
     one = f"{scratch}/one"
