@@ -9,6 +9,7 @@ from marketlens.operators.windows import window_stats
 from marketlens.schemas import QUOTE_RECORDS
 from marketlens.sinks.tables import ALERTS, read_partitioned
 from marketlens.sources.quotes import read_quote_records, rejects_from_records, ticks_from_records
+from marketlens.streaming import jobs
 from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream, run_gated_feed_stream,
                                        run_pair_score_stream, run_record_stream, run_tick_stream,
                                        run_window_stats_stream, windowed_tick_sets)
@@ -71,6 +72,16 @@ def test_open_windows_are_few_rows_on_disk(spark, scratch):
     assert 5 * 4 < windowed_tick_sets(copies).count() <= 5 * 8
 
 
+def test_scoring_sends_no_statistics_to_every_executor(spark, scratch):
+    src = f"{scratch}/landed"
+    land(spark, src, late_tick_files()[:1])
+    pairs = jobs.closed_window_pairs(windowed_tick_sets(ticks_from_records(spark.read.parquet(src))))
+    for rows, count in ((pairs, 60),):
+        assert rows.count() == count
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_text_of_records_is_not_cached(spark, scratch):
     src, plans = f"{scratch}/landed", []
     land(spark, src, late_tick_files()[:1])
