@@ -72,6 +72,19 @@ def test_open_windows_are_few_rows_on_disk(spark, scratch):
     assert 5 * 4 < windowed_tick_sets(copies).count() <= 5 * 8
 
 
+def test_open_windows_take_little_memory_beside_the_heap(spark, scratch, monkeypatch):
+    src, seen, name = f"{scratch}/landed", [], "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB"
+    land(spark, src, late_tick_files()[:1])
+
+    def write(rows, path, batch_id):
+        rows.count()
+        seen.append(rows.sparkSession.conf.get(name, "500"))
+
+    monkeypatch.setattr(jobs, "write_batch_part", write)
+    run_pair_score_stream(spark, src, f"{scratch}/pairs", f"{scratch}/ck").awaitTermination()
+    assert seen and all(int(mb) <= 250 for mb in seen)
+
+
 def test_scoring_sends_no_statistics_to_every_executor(spark, scratch):
     src = f"{scratch}/landed"
     land(spark, src, late_tick_files()[:1])
