@@ -89,7 +89,7 @@ def test_scoring_sends_no_statistics_to_every_executor(spark, scratch):
     src = f"{scratch}/landed"
     land(spark, src, late_tick_files()[:1])
     pairs = jobs.closed_window_pairs(windowed_tick_sets(ticks_from_records(spark.read.parquet(src))))
-    for rows, count in ((pairs, 60),):
+    for rows, count in ((pairs, 60), (jobs.any_window_rows(pairs), 12)):
         assert rows.count() == count
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
