@@ -1,5 +1,7 @@
 import datetime as dt
 import json
+import os
+import re
 import time
 
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from marketlens.operators.windows import window_stats
 from marketlens.schemas import QUOTE_RECORDS
 from marketlens.sinks.tables import ALERTS, read_partitioned
 from marketlens.sources.quotes import read_quote_records, rejects_from_records, ticks_from_records
-from marketlens.streaming import jobs
+from marketlens.streaming import jobs, source
 from marketlens.streaming.jobs import (dropped_by_watermark, read_batch_parts, run_anomaly_stream, run_gated_feed_stream,
                                        run_pair_score_stream, run_record_stream, run_tick_stream,
                                        run_window_stats_stream, windowed_tick_sets)
@@ -95,6 +97,22 @@ def test_scoring_sends_no_statistics_to_every_executor(spark, scratch):
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_records_are_dealt_out_by_the_size_of_the_input(spark, scratch, monkeypatch):
+    src, plans = f"{scratch}/landed", []
+    land(spark, src, late_tick_files()[:1])
+    file = next(f"{src}/{name}" for name in os.listdir(src) if name.endswith(".parquet"))
+    monkeypatch.setattr(source, "FILE_SHARE", os.path.getsize(file) // 99)
+
+    def write(new, path, batch_id):
+        plans.append((new._jdf.queryExecution().toString(), new.count()))
+
+    monkeypatch.setattr(jobs, "write_batch_part", write)
+    run_record_stream(spark, file, f"{scratch}/records", f"{scratch}/ck").awaitTermination()
+    assert [count for _, count in plans] == [12]
+    dealt = source.read_record_stream(spark, file)._jdf.queryExecution().logical().toString()
+    assert int(re.search(r"Repartition (\d+)", dealt)[1]) >= 99
+
+
 def test_text_of_records_is_not_cached(spark, scratch):
     src, plans = f"{scratch}/landed", []
     land(spark, src, late_tick_files()[:1])
