@@ -102,6 +102,7 @@ def test_records_are_dealt_out_by_the_size_of_the_input(spark, scratch, monkeypa
     land(spark, src, late_tick_files()[:1])
     file = next(f"{src}/{name}" for name in os.listdir(src) if name.endswith(".parquet"))
     monkeypatch.setattr(source, "FILE_SHARE", os.path.getsize(file) // 99)
+    monkeypatch.setattr(source, "RECORD_SHARE", 1)
 
     def write(new, path, batch_id):
         plans.append((new._jdf.queryExecution().toString(), new.count()))
@@ -109,6 +110,7 @@ def test_records_are_dealt_out_by_the_size_of_the_input(spark, scratch, monkeypa
     monkeypatch.setattr(jobs, "write_batch_part", write)
     run_record_stream(spark, file, f"{scratch}/records", f"{scratch}/ck").awaitTermination()
     assert [count for _, count in plans] == [12]
+    assert re.search(r"hashpartitioning\(msg_id#\d+L, 12\), REPARTITION_BY_NUM", plans[0][0])
     dealt = source.read_record_stream(spark, file)._jdf.queryExecution().logical().toString()
     assert int(re.search(r"Repartition (\d+)", dealt)[1]) >= 99
 
