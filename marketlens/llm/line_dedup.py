@@ -10,13 +10,15 @@ from marketlens.session import saved
 
 #: A shingle is up to 12 characters from the start of a word on, or from any character after a word's
 #: first 12, so that addresses and texts without spaces count whole. Each match takes what no shingle starts in.
-SHINGLE = r"(?=(\S.{0,11}))(?:(?<!\S)\S{1,12}|\S)"
+SHINGLE = r"(?=(\S.{0,11}+))(?:(?<!\S)\S{1,12}+|\S)"
 SIMILARITY = 0.8
 #: Every line has so many MinHashes. Each starts a band with the two that stand STEPS further on, around the end.
 #: Of pairs at SIMILARITY, 99.9 % agree on a whole band.
 HASHES, STEPS = 16, (2, 6)
 #: Where more lines than this share a band, most are first linked through two of them.
 CROWD = 16
+#: Numbers of 64 bits that sketch a line's shingles, one bit for each shingle.
+SKETCH = 4
 
 
 def found_shingles(line: Column) -> Column:
@@ -48,7 +50,7 @@ def line_bands(docs: DataFrame) -> DataFrame:
 def line_sets(docs: DataFrame, asked: DataFrame) -> DataFrame:
     """``(line_hash, set)``: the distinct shingles of the lines whose hashes are asked for."""
     texts = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"), "line")
-    return saved(texts.join(asked.select("line_hash").distinct(), "line_hash").groupBy("line_hash").agg(
+    return saved(texts.join(asked.select("line_hash").distinct().hint("shuffle_hash"), "line_hash").groupBy("line_hash").agg(
         F.first("line").alias("line")).select("line_hash", shingles(F.col("line")).alias("set")), "line-shingles")
 
 
@@ -69,28 +71,39 @@ def first_ones(size: Column) -> Column:
     return (size - F.ceil(SIMILARITY * size - 1e-6) + 1).cast("int")
 
 
+def sketch(shingle: Column) -> Column:
+    """The sketch of a group's shingles. Two sketches differ in no more bits than the groups differ in shingles."""
+    number, bit = F.pmod(F.shiftright(shingle, 6), F.lit(SKETCH)), F.pmod(shingle, F.lit(64)).cast("int")
+    marked = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return F.struct(*(F.bit_or(F.when(number == i, marked).otherwise(F.lit(0).cast("long"))).alias(f"bits_{i}")
+                      for i in range(SKETCH)))
+
+
 def unlinked_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs of lines in different ``groups`` (line_hash, component) that can be SIMILARITY alike.
 
     Two such lines share one of their first shingles, rare ones first, and from
-    there on both are long enough for all they must share. The largest component
+    there on both are long enough for all they must share. Nor do their sketches
+    differ in more bits than the lines may differ in shingles. The largest component
     at a shingle is only compared with the others, not with itself.
     """
     each = sets.select("line_hash", F.explode("set").alias("shingle"))
     rare_first = each.join(each.groupBy("shingle").count(), "shingle").groupBy("line_hash").agg(
-        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("set"))
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("set"), sketch(F.col("shingle")).alias("sketch"))
     size = F.size("set")
-    starts = rare_first.select("line_hash", size.alias("size"), F.posexplode(
+    starts = rare_first.select("line_hash", "sketch", size.alias("size"), F.posexplode(
         F.slice("set.shingle", F.lit(1), first_ones(size))).alias("at", "shingle"))
     starts = saved(starts.join(groups, "line_hash").select(
-        "shingle", "line_hash", "component", "size", (F.col("size") - F.col("at")).alias("rest")), "line-starts")
+        "shingle", "line_hash", "component", "sketch", "size", (F.col("size") - F.col("at")).alias("rest")), "line-starts")
     largest = starts.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
     others = starts.join(largest.where("components > 1"), "shingle").where("component <> largest").select(
-        "shingle", *(F.col(x).alias(f"other_{x}") for x in ("line_hash", "component", "size", "rest")))
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+        "shingle", *(F.col(x).alias(f"other_{x}") for x in ("line_hash", "component", "sketch", "size", "rest")))
+    both = F.col("size") + F.col("other_size")
+    needed = SIMILARITY / (1 + SIMILARITY) * both - 1e-6
+    differing = sum(F.bit_count(F.col(f"sketch.bits_{i}").bitwiseXOR(F.col(f"other_sketch.bits_{i}"))) for i in range(SKETCH))
     return (starts.join(others, "shingle").where("component <> other_component")
-            .where(F.least("rest", "other_rest") >= needed).select(*in_order("line_hash", "other_line_hash")))
+            .where((F.least("rest", "other_rest") >= needed) & (differing <= both - 2 * needed)).select(*in_order("line_hash", "other_line_hash")))
 
 
 def resembling_lines(docs: DataFrame) -> DataFrame:
@@ -104,7 +117,7 @@ def resembling_lines(docs: DataFrame) -> DataFrame:
     bands = line_bands(docs)
     met = saved(bands.groupBy("band").agg(F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"),
                                           F.max("line_hash").alias("right")).where("lines > 1"), "line-meetings")
-    more = saved(bands.join(met.where("lines > 2"), "band"), "line-crowds")
+    more = saved(bands.join(met.where("lines > 2").hint("shuffle_hash"), "band"), "line-crowds")
     few, crowds = more.where(F.col("lines") <= CROWD), more.where(F.col("lines") > CROWD)
     within = few.select("band", "line_hash").join(few.select("band", F.col("line_hash").alias("other")), "band")
     ends = crowds.select("line_hash", F.explode(F.array("left", "right")).alias("end")).where("line_hash <> end")
@@ -122,7 +135,11 @@ def resembling_lines(docs: DataFrame) -> DataFrame:
     if groups.isEmpty():
         return linked
     links = alike(sets, unlinked_pairs(sets.join(groups, "line_hash", "left_semi"), groups))
-    return connected_components(linked.select("node", "component").union(links), "node", "component")
+    group = {end: groups.select(F.col("line_hash").alias(end), F.col("component").alias(f"{end}_group")) for end in ("left", "right")}
+    merged = connected_components(links.join(group["left"], "left").join(group["right"], "right"), "left_group", "right_group")
+    moved = linked.join(merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+    return moved.select("node", F.coalesce("whole", "component").alias("component")).union(
+        merged.join(linked, "node", "left_anti").select("node", "component"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,10 +161,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     linked = resembling_lines(docs)
 
     at = F.struct("doc_id", "version", "place")
-    grouped = places.join(linked, places.line_hash == linked.node, "left").select(
+    grouped = places.join(linked.hint("shuffle_hash"), places.line_hash == linked.node, "left").select(
         at.alias("at"), F.coalesce("component", "line_hash").alias("group"))
-    first = grouped.where("group is not null").groupBy("group").agg(F.min("at").alias("first"))
-    stays = F.col("group").isNull() | (F.col("at") == F.col("first"))
+    first = grouped.where("group is not null").groupBy("group").agg(
+        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1").select("group", "first")
+    stays = F.col("first").isNull() | (F.col("at") == F.col("first"))
     kept = (grouped.join(first, "group", "left").groupBy("at.doc_id", "at.version")
             .agg(F.array_sort(F.collect_set(F.struct("at.place", stays.alias("stays")))).alias("lines")))
     left = F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), F.col("lines.stays").alias("stays")),

@@ -131,6 +131,17 @@ def test_line_dedup_loses_no_short_pair_at_the_limit(spark):
     assert {x.doc_id for x in found} == set(range(1, 600, 2))
 
 
+def test_line_dedup_pairs_few_lines_that_only_share_some_shingles(spark):
+    rng = random.Random(4)
+    sets = [rng.sample(range(60), 20) for _ in range(300)]
+    sets += [[*x[:19], 60] for x in sets[:20]]
+    rows = spark.createDataFrame(list(enumerate(sets)), "line_hash long, set array<long>").select(
+        "line_hash", F.transform("set", lambda x: F.xxhash64(x)).alias("set"))
+    groups = rows.select("line_hash", F.col("line_hash").alias("component"))
+    found = {tuple(x) for x in line_dedup.unlinked_pairs(rows, groups).collect()}
+    assert {(i, 300 + i) for i in range(20)} <= found and len(found) < 100
+
+
 def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
     item = [f"w{i}" for i in range(40)]
     fifth = " ".join("changed" if i % 6 == 5 else x for i, x in enumerate(item))
