@@ -1,5 +1,8 @@
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketlens.sinks.messages import encode_quotes
 from marketlens.sources.quotes import (classify_elements, exploded_quotes, parse_envelopes,
                                        project_ticks, rejects_from_records, ticks_from_records)
@@ -121,6 +124,19 @@ def test_classify_is_partition_independent(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_large_topics_get_more_tasks(spark, scratch, monkeypatch):
+    # Quotes are made up for the test.
+    from marketlens.plans.quotes import sliding_price_stats
+    rows = spark.createDataFrame([(i, envelope(quote(f"S{i % 7}", i + 0.5, T0 + 20 * i))) for i in range(400)] * 2,
+                                 "msg_id long, value string")
+    rows.write.parquet(f"{scratch}/quote_messages.parquet")
+    usual = {x[:3]: x[3:] for x in map(tuple, sliding_price_stats(spark, scratch).collect())}
+    monkeypatch.setattr("marketlens.sources.quotes.RECORD_SHARE", 20)
+    more = sliding_price_stats(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert len({x.task for x in more}) > 20
+    assert {tuple(x)[:3]: pytest.approx(tuple(x)[3:5]) for x in more} == usual and len(more) == len(usual)
+
+
 def test_column_pruning_reaches_the_scan(spark, sf001):
     from marketlens.plans.quotes import quote_ticks
     plan = quote_ticks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
