@@ -9,8 +9,8 @@ from marketlens.llm.components import connected_components
 from marketlens.session import saved
 
 #: A shingle is up to 12 characters from the start of a word on, or from any character after a word's
-#: first 12, so that addresses and texts without spaces count whole. Each match takes what no shingle starts in.
-SHINGLE = r"(?=(\S.{0,11}+))(?:(?<!\S)\S{1,12}+|\S)"
+#: first 12, so that addresses and texts without spaces count whole. Each match takes all up to the next start.
+SHINGLE = r"(?=(\S.{0,11}+))(?:(?<!\S)\S{1,12}+|\S)\s*+"
 SIMILARITY = 0.8
 #: Every line has so many MinHashes. Each starts a band with the two that stand STEPS further on, around the end.
 #: Of pairs at SIMILARITY, 99.9 % agree on a whole band.
@@ -18,7 +18,7 @@ HASHES, STEPS = 16, (2, 6)
 #: Where more lines than this share a band, most are first linked through two of them.
 CROWD = 16
 #: Numbers of 64 bits that sketch a line's shingles, one bit for each shingle.
-SKETCH = 4
+SKETCH = 8
 
 
 def found_shingles(line: Column) -> Column:
@@ -40,9 +40,12 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
 def line_bands(docs: DataFrame) -> DataFrame:
     """``(line_hash, band)``: the bands of every distinct line that has shingles."""
     each = numbered_lines(docs).select(F.xxhash64("line").alias("line_hash"),
-                                       F.explode(found_shingles(F.col("line"))).alias("shingle"))
-    signed = saved(each.select("line_hash", F.xxhash64("shingle").alias("shingle")).groupBy("line_hash").agg(
-        *(F.min(F.hash("shingle", F.lit(i))).alias(f"least_{i}") for i in range(HASHES))), "line-minhashes")
+                                       F.explode(found_shingles(F.col("line"))).alias("shingle")).select(
+        "line_hash", F.xxhash64("shingle").alias("shingle"))
+    halves = [half for i in range(HASHES // 2) for half in (
+        F.shiftright(f"hash_{i}", 32), F.shiftright(F.shiftleft(f"hash_{i}", 32), 32))]
+    signed = each.select("line_hash", *(F.xxhash64("shingle", F.lit(i)).alias(f"hash_{i}") for i in range(HASHES // 2))).groupBy(
+        "line_hash").agg(*(F.min(half.cast("int")).alias(f"least_{i}") for i, half in enumerate(halves)))
     bands = [F.xxhash64(F.lit(i), *(f"least_{(i + step) % HASHES}" for step in (0, *STEPS))) for i in range(HASHES)]
     return signed.select("line_hash", F.explode(F.array(*bands)).alias("band"))
 
@@ -85,25 +88,30 @@ def unlinked_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     Two such lines share one of their first shingles, rare ones first, and from
     there on both are long enough for all they must share. Nor do their sketches
     differ in more bits than the lines may differ in shingles. The largest component
-    at a shingle is only compared with the others, not with itself.
+    at a shingle is only compared with the others, not with itself. A pair is made
+    once, at the rarest of the first shingles that both lines have.
     """
     each = sets.select("line_hash", F.explode("set").alias("shingle"))
     rare_first = each.join(each.groupBy("shingle").count(), "shingle").groupBy("line_hash").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("set"), sketch(F.col("shingle")).alias("sketch"))
     size = F.size("set")
-    starts = rare_first.select("line_hash", "sketch", size.alias("size"), F.posexplode(
+    starts = rare_first.select("line_hash", "sketch", size.alias("size"), "set", F.posexplode(
         F.slice("set.shingle", F.lit(1), first_ones(size))).alias("at", "shingle"))
     starts = saved(starts.join(groups, "line_hash").select(
-        "shingle", "line_hash", "component", "sketch", "size", (F.col("size") - F.col("at")).alias("rest")), "line-starts")
+        "shingle", "line_hash", "component", "sketch", "size", (F.col("size") - F.col("at")).alias("rest"),
+        F.slice("set.shingle", F.lit(1), F.col("at")).alias("before")), "line-starts")
     largest = starts.groupBy("shingle", "component").count().groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
     others = starts.join(largest.where("components > 1"), "shingle").where("component <> largest").select(
-        "shingle", *(F.col(x).alias(f"other_{x}") for x in ("line_hash", "component", "sketch", "size", "rest")))
+        "shingle", "largest", *(F.col(x).alias(f"other_{x}") for x in ("line_hash", "component", "sketch", "size", "rest", "before")))
+    once = ((F.col("component") == F.col("largest")) | (F.col("line_hash") < F.col("other_line_hash"))) & ~F.arrays_overlap(
+        "before", "other_before")
     both = F.col("size") + F.col("other_size")
     needed = SIMILARITY / (1 + SIMILARITY) * both - 1e-6
     differing = sum(F.bit_count(F.col(f"sketch.bits_{i}").bitwiseXOR(F.col(f"other_sketch.bits_{i}"))) for i in range(SKETCH))
     return (starts.join(others, "shingle").where("component <> other_component")
-            .where((F.least("rest", "other_rest") >= needed) & (differing <= both - 2 * needed)).select(*in_order("line_hash", "other_line_hash")))
+            .where((F.least("rest", "other_rest") >= needed) & (differing <= both - 2 * needed) & once)
+            .select(*in_order("line_hash", "other_line_hash")))
 
 
 def resembling_lines(docs: DataFrame) -> DataFrame:
@@ -114,14 +122,15 @@ def resembling_lines(docs: DataFrame) -> DataFrame:
     lines of crowds that this leaves unconnected are then compared by their
     rarest shingles, which loses no pair.
     """
-    bands = line_bands(docs)
-    met = saved(bands.groupBy("band").agg(F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"),
-                                          F.max("line_hash").alias("right")).where("lines > 1"), "line-meetings")
-    more = saved(bands.join(met.where("lines > 2").hint("shuffle_hash"), "band"), "line-crowds")
+    bands = line_bands(docs).repartition("band")
+    met = bands.groupBy("band").agg(F.count(F.lit(1)).alias("lines"), F.min("line_hash").alias("left"),
+                                    F.max("line_hash").alias("right")).where("lines > 1")
+    met = saved(bands.join(met.hint("shuffle_hash"), "band"), "line-meetings")
+    more = met.where("lines > 2")
     few, crowds = more.where(F.col("lines") <= CROWD), more.where(F.col("lines") > CROWD)
     within = few.select("band", "line_hash").join(few.select("band", F.col("line_hash").alias("other")), "band")
     ends = crowds.select("line_hash", F.explode(F.array("left", "right")).alias("end")).where("line_hash <> end")
-    pairs = saved(met.where("lines = 2").select("left", "right")
+    pairs = saved(met.where("lines = 2 and line_hash = left").select("left", "right")
                   .union(within.where("line_hash < other").select("line_hash", "other"))
                   .union(ends.select(*in_order("line_hash", "end"))).distinct(), "line-pairs")
     sets = line_sets(docs, pairs.select(F.explode(F.array("left", "right")).alias("line_hash")))
@@ -155,22 +164,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     nothing.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    blank = F.trim("line") == ""
-    line_hash = F.when(~blank, F.xxhash64("line")).alias("line_hash")
-    places = saved(numbered_lines(docs).select("doc_id", "version", "place", line_hash), "line-places")
+    at = F.struct("doc_id", "version", "place").alias("at")
+    places = numbered_lines(docs).where(F.trim("line") != "").select(at, F.xxhash64("line").alias("line_hash"))
     linked = resembling_lines(docs)
 
-    at = F.struct("doc_id", "version", "place")
-    grouped = places.join(linked.hint("shuffle_hash"), places.line_hash == linked.node, "left").select(
-        at.alias("at"), F.coalesce("component", "line_hash").alias("group"))
-    first = grouped.where("group is not null").groupBy("group").agg(
-        F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1").select("group", "first")
-    stays = F.col("first").isNull() | (F.col("at") == F.col("first"))
-    kept = (grouped.join(first, "group", "left").groupBy("at.doc_id", "at.version")
-            .agg(F.array_sort(F.collect_set(F.struct("at.place", stays.alias("stays")))).alias("lines")))
-    left = F.filter(F.arrays_zip(F.split("text", "\n").alias("line"), F.col("lines.stays").alias("stays")),
-                    lambda x: x["stays"])
-    return docs.withColumn("version", F.xxhash64("text")).join(kept, ["doc_id", "version"], "left").select(
-        "doc_id", F.array_join(F.transform(left, lambda x: x["line"]), "\n").alias("text"),
-        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("lines") - F.size(left), F.lit(0)).alias("n_dropped"))
+    grouped = saved(places.join(linked.hint("shuffle_hash"), places.line_hash == linked.node, "left").select(
+        "at", F.coalesce("component", "line_hash").alias("group")), "line-places")
+    first = grouped.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first <> last")
+    dropped = (grouped.join(first.select("group", "first").hint("shuffle_hash"), "group").where("at <> first")
+               .groupBy("at.doc_id", "at.version").agg(F.collect_set("at.place").alias("dropped")))
+    lines = F.split("text", "\n")
+    left = F.filter(F.transform(lines, lambda line, place: F.when(~F.array_contains("dropped", place), line)), F.isnotnull)
+    return docs.withColumn("version", F.xxhash64("text")).join(dropped, ["doc_id", "version"], "left").select(
+        "doc_id", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).alias("n_dropped"))

@@ -138,8 +138,10 @@ def test_line_dedup_pairs_few_lines_that_only_share_some_shingles(spark):
     rows = spark.createDataFrame(list(enumerate(sets)), "line_hash long, set array<long>").select(
         "line_hash", F.transform("set", lambda x: F.xxhash64(x)).alias("set"))
     groups = rows.select("line_hash", F.col("line_hash").alias("component"))
-    found = {tuple(x) for x in line_dedup.unlinked_pairs(rows, groups).collect()}
+    pairs = line_dedup.unlinked_pairs(rows, groups).collect()
+    found = {tuple(x) for x in pairs}
     assert {(i, 300 + i) for i in range(20)} <= found and len(found) < 100
+    assert len(pairs) == len(found)
 
 
 def test_benchmark_overlap_tolerates_changed_words_only_so_far(spark):
